@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)`` plus optional parameters, stages the
 tables, runs the operators and returns a lazy DataFrame; nothing is collected
-to the driver.
+to the driver. ``as_of`` defaults to the moment the job is called.
 """
 
 from __future__ import annotations
@@ -11,20 +11,140 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saaspulse.operators import activity, retention
+from saaspulse.operators import activity, productivity, retention, scorecard
 from saaspulse.plans.model import Model
 
 
-def user_activity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly engagement mart by plan tier, region and role."""
-    return activity.user_activity_weekly(Model.from_folder(spark, data_dir).user_weeks)
+def _model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
+    return Model.from_folder(spark, data_dir, as_of)
+
+
+# Staging and enrichment -------------------------------------------------------------------------
+
+
+def stage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accounts: trimmed id, blank text as NULL, every row kept."""
+    return _model(spark, data_dir).accounts
+
+
+def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned users."""
+    return _model(spark, data_dir).users
+
+
+def stage_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned projects."""
+    return _model(spark, data_dir).projects
+
+
+def stage_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tasks; a blank assignee becomes NULL."""
+    return _model(spark, data_dir).tasks
+
+
+def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned product events, re-deliveries kept."""
+    return _model(spark, data_dir).events
+
+
+def enrich_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with account attributes, lifecycle weeks, activation lag and tenure."""
+    return _model(spark, data_dir).users_enriched
+
+
+def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with actor and account attributes, time buckets, lag, late and key flags."""
+    return _model(spark, data_dir).events_enriched
+
+
+def enrich_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Tasks with project, account and assignee attributes and derived flags at ``as_of``."""
+    return _model(spark, data_dir, as_of).tasks_enriched
+
+
+# Engagement and retention -----------------------------------------------------------------------
 
 
 def user_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, event account, segment and event week: counts, lateness, post-deactivation flag."""
-    return Model.from_folder(spark, data_dir).user_weeks
+    return _model(spark, data_dir).user_weeks
+
+
+def user_activity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly engagement mart by plan tier, region and role."""
+    return activity.user_activity_weekly(_model(spark, data_dir).user_weeks)
+
+
+def approx_wau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated WAU and engaged users per week and segment, for very large event volumes."""
+    return activity.approx_wau_by_segment(_model(spark, data_dir).user_weeks)
+
+
+def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first clean active week, with its account and segment."""
+    return _model(spark, data_dir).cohorts
+
+
+def user_retention_w4_users(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per mature cohort user: active again exactly four weeks later?"""
+    return _model(spark, data_dir, as_of).retention_users
 
 
 def cohort_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Week-4 retention mart by cohort week and segment."""
-    return retention.cohort_retention(Model.from_folder(spark, data_dir, as_of).retention_users)
+    return retention.cohort_retention(_model(spark, data_dir, as_of).retention_users)
+
+
+# Tasks ------------------------------------------------------------------------------------------
+
+
+def task_productivity_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Weekly task-flow mart by plan tier and region."""
+    return productivity.task_productivity_weekly(_model(spark, data_dir, as_of).tasks_enriched)
+
+
+def approx_median_cycle_time(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Estimated median and p90 cycle time per completion week."""
+    return productivity.approx_median_cycle_time(_model(spark, data_dir, as_of).tasks_enriched)
+
+
+def task_cycle_time_by_priority(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Weekly done tasks by priority with median and p90 cycle time and on-time share."""
+    return productivity.task_cycle_time_by_priority(_model(spark, data_dir, as_of).tasks_enriched)
+
+
+def overdue_open_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Open tasks past due at ``as_of``, per account and project."""
+    m = _model(spark, data_dir, as_of)
+    return productivity.overdue_open_tasks(m.tasks_enriched, m.as_of)
+
+
+def assignee_workload(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Open workload per assignee and account."""
+    return productivity.assignee_workload(_model(spark, data_dir, as_of).tasks_enriched)
+
+
+def project_delivery_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per project: task totals, flags, done share, median cycle time and last completion."""
+    m = _model(spark, data_dir, as_of)
+    return productivity.project_delivery_summary(m.projects, m.tasks_enriched)
+
+
+def task_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current task rows per account, status and priority."""
+    return productivity.task_status_snapshot(_model(spark, data_dir).tasks)
+
+
+# Scorecards -------------------------------------------------------------------------------------
+
+
+def exec_scorecard_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """One row per week: WAU and its change, engagement, lateness, retention and task flow."""
+    m = _model(spark, data_dir, as_of)
+    return scorecard.exec_scorecard_weekly(m.user_weeks, m.retention_users, m.tasks_enriched)
+
+
+def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The weekly scorecard per plan tier, region and role."""
+    m = _model(spark, data_dir, as_of)
+    return scorecard.scorecard_by_segment(m.user_weeks, m.retention_users, m.tasks_enriched)

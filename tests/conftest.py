@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from saaspulse.session import local_session
@@ -51,19 +52,23 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc)
         return v.replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, Decimal):
+        return float(v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in pdf.astype(object).itertuples(index=False, name=None)]
+def arrow_rows(table: pa.Table) -> list[tuple]:
+    cols = [c.to_pylist() for c in table.columns]
+    return [tuple(_norm(v) for v in row) for row in zip(*cols)]
+
+
+def rows_of(result) -> list[tuple]:
+    """Rows of a DuckDB result as Python tuples."""
+    return arrow_rows(result.to_arrow_table())
 
 
 def _sort_key(row):
@@ -95,4 +100,4 @@ def assert_same_rows(
 
 
 def spark_rows(df) -> list[tuple]:
-    return rows_of(df.toPandas())
+    return arrow_rows(df.toArrow())

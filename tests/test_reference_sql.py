@@ -17,7 +17,8 @@ def test_matches_reference_sql(spark, query, folder):
     path = data_dir(folder)
     job = getattr(jobs, query)
     result = job(spark, path)
-    expected = duck(path).execute(reference_sql(query)).fetchdf()
-    assert list(result.columns) == list(expected.columns)
-    ties = tuple(i for i, c in enumerate(expected.columns) if c in TIE_COLUMNS)
+    expected = duck(path).execute(reference_sql(query))
+    names = [d[0] for d in expected.description]
+    assert list(result.columns) == names
+    ties = tuple(i for i, c in enumerate(names) if c in TIE_COLUMNS)
     assert_same_rows(spark_rows(result), rows_of(expected), tie_cols=ties)
