@@ -1,0 +1,17 @@
+, account_weeks AS (
+    SELECT DISTINCT account_id, activity_week_start_utc AS week
+    FROM clean_active_weeks WHERE account_id IS NOT NULL
+), cohorts AS (
+    SELECT account_id, min(week) AS cohort_week_start_utc FROM account_weeks GROUP BY 1
+), marked AS (
+    SELECT c.cohort_week_start_utc,
+           EXISTS (SELECT 1 FROM account_weeks w
+                   WHERE w.account_id = c.account_id AND w.week = c.cohort_week_start_utc + INTERVAL 28 DAY) AS kept
+    FROM cohorts c
+    WHERE c.cohort_week_start_utc + INTERVAL 35 DAY <= (SELECT as_of FROM params)
+)
+SELECT cohort_week_start_utc, count(*) AS cohort_accounts,
+       count(*) FILTER (WHERE kept) AS retained_accounts,
+       count(*) FILTER (WHERE NOT kept) AS churned_accounts,
+       round(100.0 * count(*) FILTER (WHERE kept) / count(*), 2)::DOUBLE AS retention_rate_pct
+FROM marked GROUP BY 1

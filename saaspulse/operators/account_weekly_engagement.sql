@@ -1,0 +1,13 @@
+, per AS (
+    SELECT account_id, activity_week_start_utc AS week_start_utc,
+           count(DISTINCT user_id) FILTER (WHERE is_active_week) AS active_users,
+           count(DISTINCT user_id) AS engaged_users,
+           sum(total_event_count)::BIGINT AS total_event_count,
+           sum(key_event_count)::BIGINT AS key_event_count
+    FROM clean_weeks
+    WHERE account_id IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT p.*, a.seats_purchased,
+       round(100.0 * p.active_users / nullif(a.seats_purchased, 0), 2)::DOUBLE AS seat_utilization_pct
+FROM per p LEFT JOIN stg_accounts a ON p.account_id = a.account_id

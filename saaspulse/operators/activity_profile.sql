@@ -1,0 +1,24 @@
+, names AS (
+    SELECT 'event_name' AS profile, event_name AS item, count(*) AS event_count,
+           round(100.0 * count(*) / sum(count(*)) OVER (), 2)::DOUBLE AS share_pct,
+           CAST(NULL AS DOUBLE) AS mean_per_period, CAST(NULL AS DOUBLE) AS stddev_per_period
+    FROM int_events
+    GROUP BY 2
+), days AS (
+    SELECT d.day, count(e.event_id) AS n
+    FROM (SELECT unnest(generate_series(min(event_day_utc), max(event_day_utc), INTERVAL 1 DAY)) AS day
+          FROM int_events) d
+    LEFT JOIN int_events e ON e.event_day_utc = d.day
+    GROUP BY 1
+), weeks AS (
+    SELECT w.week, count(e.event_id) AS n
+    FROM (SELECT unnest(generate_series(min(event_week_start_utc), max(event_week_start_utc), INTERVAL 7 DAY)) AS week
+          FROM int_events) w
+    LEFT JOIN int_events e ON e.event_week_start_utc = w.week
+    GROUP BY 1
+)
+SELECT * FROM names
+UNION ALL
+SELECT 'daily', NULL, NULL, NULL, avg(n), stddev_samp(n) FROM days
+UNION ALL
+SELECT 'weekly', NULL, NULL, NULL, avg(n), stddev_samp(n) FROM weeks

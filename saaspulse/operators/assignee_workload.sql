@@ -1,0 +1,9 @@
+SELECT assignee_user_id, account_id, assignee_role,
+       count(*) AS open_tasks,
+       count(*) FILTER (WHERE is_blocked) AS blocked_open_tasks,
+       count(*) FILTER (WHERE is_overdue) AS overdue_open_tasks,
+       count(*) FILTER (WHERE priority = 'critical') AS critical_open_tasks
+FROM int_tasks
+WHERE coalesce(is_completed, false) = false AND coalesce(is_cancelled, false) = false
+  AND assignee_user_id IS NOT NULL
+GROUP BY 1, 2, 3

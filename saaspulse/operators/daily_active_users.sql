@@ -1,0 +1,17 @@
+, flagged AS (
+    SELECT * FROM int_user_weeks WHERE has_post_deactivation_activity
+)
+SELECT
+    e.event_day_utc AS day_start_utc,
+    count(DISTINCT e.user_id) FILTER (WHERE e.is_key_event) AS daily_active_users,
+    count(DISTINCT e.user_id) AS users_with_any_activity,
+    count(*) AS total_event_count,
+    count(*) FILTER (WHERE e.is_key_event) AS key_event_count
+FROM int_events e
+WHERE NOT EXISTS (
+    SELECT 1 FROM flagged f
+    WHERE f.user_id IS NOT DISTINCT FROM e.user_id AND f.account_id IS NOT DISTINCT FROM e.account_id
+      AND f.plan_tier IS NOT DISTINCT FROM e.plan_tier AND f.region IS NOT DISTINCT FROM e.region
+      AND f.role_type IS NOT DISTINCT FROM e.role_type AND f.activity_week_start_utc = e.event_week_start_utc
+)
+GROUP BY 1

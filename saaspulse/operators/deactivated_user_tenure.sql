@@ -1,0 +1,10 @@
+SELECT
+    plan_tier, role_type,
+    count(*) AS deactivated_users,
+    count(deactivated_at_utc) AS with_deactivation_time,
+    round(avg(active_days), 2) AS avg_active_days,
+    min(active_days) AS min_active_days,
+    max(active_days) AS max_active_days
+FROM int_users
+WHERE is_deactivated
+GROUP BY 1, 2

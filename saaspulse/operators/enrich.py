@@ -124,3 +124,22 @@ def enrich_tasks(
         .join(usr, "assignee_user_id", "left")
     )
     return t.select(*ENRICHED_TASK_COLUMNS)
+
+
+def row_multiplicity(per_key: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``m``: how many rows each event row becomes in ``enrich_events``.
+
+    ``per_key`` holds event rows or pre-aggregated event counts with
+    ``user_id`` and ``account_id``. An event repeats once per matching user row
+    and once per matching account row; an unmatched side counts once. Joining
+    pre-aggregated counts to per-key row counts keeps event-row measures exact
+    without joining every event row to the dimensions.
+    """
+    user_rows = users.groupBy("user_id").agg(F.count("*").alias("__user_rows"))
+    account_rows = accounts.groupBy("account_id").agg(F.count("*").alias("__account_rows"))
+    return (
+        per_key.join(user_rows, "user_id", "left")
+        .join(account_rows, "account_id", "left")
+        .withColumn("m", F.coalesce("__user_rows", F.lit(1)) * F.coalesce("__account_rows", F.lit(1)))
+        .drop("__user_rows", "__account_rows")
+    )

@@ -1,0 +1,8 @@
+SELECT
+    event_week_start_utc AS week_start_utc, event_name,
+    count(*) AS event_count,
+    count(DISTINCT user_id) AS distinct_users,
+    any_value(is_key_event) AS is_key_event,
+    round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY event_week_start_utc), 2)::DOUBLE AS share_pct
+FROM int_events
+GROUP BY 1, 2

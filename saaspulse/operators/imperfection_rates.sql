@@ -1,0 +1,17 @@
+, parts AS (
+    SELECT 'missing_assignee' AS measure, count(*) FILTER (WHERE assignee_user_id IS NULL) AS numerator,
+           count(*) AS denominator, 4.0 AS target_pct FROM int_tasks
+    UNION ALL SELECT 'outlier_due_date', count(*) FILTER (WHERE is_outlier_due_date),
+           count(is_outlier_due_date), 1.0 FROM int_tasks
+    UNION ALL SELECT 'late_event', count(*) FILTER (WHERE ingestion_lag_days > 0),
+           count(ingestion_lag_days), 20.0 FROM int_events
+    UNION ALL SELECT 'late_1_3_days', count(*) FILTER (WHERE ingestion_lag_days BETWEEN 1 AND 3),
+           count(ingestion_lag_days), 18.0 FROM int_events
+    UNION ALL SELECT 'late_4_7_days', count(*) FILTER (WHERE ingestion_lag_days BETWEEN 4 AND 7),
+           count(ingestion_lag_days), 2.0 FROM int_events
+    UNION ALL SELECT 'deactivated_user', count(*) FILTER (WHERE user_status = 'deactivated'),
+           count(*), 7.0 FROM stg_users
+)
+SELECT measure, numerator, denominator,
+       round(100.0 * numerator / nullif(denominator, 0), 2)::DOUBLE AS observed_pct, target_pct::DOUBLE AS target_pct
+FROM parts

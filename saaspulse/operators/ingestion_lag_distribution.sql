@@ -1,0 +1,9 @@
+SELECT
+    event_week_start_utc AS week_start_utc,
+    CASE WHEN ingestion_lag_days IS NULL THEN 'missing' WHEN ingestion_lag_days < 0 THEN 'negative'
+         WHEN ingestion_lag_days = 0 THEN '0' WHEN ingestion_lag_days <= 3 THEN '1-3'
+         WHEN ingestion_lag_days <= 7 THEN '4-7' ELSE '8+' END AS lag_bucket,
+    count(*) AS event_count,
+    round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY event_week_start_utc), 2)::DOUBLE AS share_pct
+FROM int_events
+GROUP BY 1, 2

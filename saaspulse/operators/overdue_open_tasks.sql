@@ -1,0 +1,9 @@
+SELECT account_id, project_id,
+       count(*) AS overdue_tasks,
+       count(*) FILTER (WHERE is_unassigned) AS unassigned_overdue_tasks,
+       max(days_past_due) AS max_days_past_due,
+       round(avg(days_past_due), 2) AS avg_days_past_due
+FROM int_tasks
+WHERE coalesce(is_completed, false) = false AND coalesce(is_cancelled, false) = false
+  AND completed_at_utc IS NULL AND due_at_utc < (SELECT as_of FROM params)
+GROUP BY 1, 2

@@ -1,0 +1,11 @@
+SELECT
+    activity_week_start_utc AS week_start_utc,
+    count(*) FILTER (WHERE has_post_deactivation_activity) AS flagged_user_weeks,
+    count(DISTINCT user_id) FILTER (WHERE has_post_deactivation_activity) AS flagged_users,
+    coalesce(sum(total_event_count) FILTER (WHERE has_post_deactivation_activity), 0)::BIGINT AS dropped_events,
+    coalesce(sum(key_event_count) FILTER (WHERE has_post_deactivation_activity), 0)::BIGINT AS dropped_key_events,
+    round(100.0 * coalesce(sum(total_event_count) FILTER (WHERE has_post_deactivation_activity), 0)
+          / nullif(sum(total_event_count), 0), 2)::DOUBLE AS share_dropped_pct
+FROM int_user_weeks
+GROUP BY 1
+HAVING count(*) FILTER (WHERE has_post_deactivation_activity) > 0

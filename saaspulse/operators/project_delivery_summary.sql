@@ -1,0 +1,13 @@
+SELECT p.project_id, p.account_id, p.project_status,
+       count(t.project_id) AS tasks_total,
+       count(*) FILTER (WHERE t.is_completed) AS tasks_done,
+       count(*) FILTER (WHERE t.is_cancelled) AS tasks_cancelled,
+       count(*) FILTER (WHERE t.is_blocked) AS tasks_blocked,
+       count(*) FILTER (WHERE t.is_overdue) AS tasks_overdue,
+       round(100.0 * count(*) FILTER (WHERE t.is_completed) / nullif(count(t.project_id), 0), 2)::DOUBLE AS done_pct,
+       round(median(t.cycle_days) FILTER (WHERE t.is_completed AND t.is_outlier_due_date = false), 2)::DOUBLE
+           AS median_cycle_time_days,
+       max(t.completed_at_utc) FILTER (WHERE t.is_completed) AS last_completed_at_utc
+FROM (SELECT *, row_number() OVER () AS project_row FROM stg_projects) p
+LEFT JOIN int_tasks t ON t.project_id = p.project_id
+GROUP BY p.project_row, p.project_id, p.account_id, p.project_status

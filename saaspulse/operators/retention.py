@@ -93,3 +93,63 @@ def cohort_retention(retention_users: DataFrame) -> DataFrame:
         round2("avg_key_retained").alias("avg_key_events_retained"),
     )
     return sort_nulls_last(out, keys)
+
+
+def retention_curve_by_offset(
+    cohorts: DataFrame, user_weeks: DataFrame, as_of: datetime, max_offset: int = 8
+) -> DataFrame:
+    """Cohort retention at offsets of 1 to ``max_offset`` weeks, one curve per cohort week.
+
+    Each cohort row fans out to a fixed number of offsets; returning users are
+    matched on (user, week) against distinct clean active user-weeks.
+    """
+    offsets = F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("offset_weeks")
+    fanned = cohorts.select("user_id", "cohort_week_start_utc", offsets)
+    mature = fanned.filter(
+        F.col("cohort_week_start_utc") + F.make_dt_interval(7 * (F.col("offset_weeks") + 1)) <= instant(as_of)
+    ).withColumn("target_week", F.col("cohort_week_start_utc") + F.make_dt_interval(7 * F.col("offset_weeks")))
+    returns = (
+        clean_active_user_weeks(user_weeks)
+        .filter(F.col("user_id").isNotNull())
+        .select(F.col("user_id").alias("r_user_id"), F.col("activity_week_start_utc").alias("target_week"))
+        .distinct()
+        .withColumn("returned", F.lit(True))
+    )
+    joined = mature.join(
+        returns, (F.col("user_id") == F.col("r_user_id")) & (mature["target_week"] == returns["target_week"]), "left"
+    )
+    per = joined.groupBy("cohort_week_start_utc", F.col("offset_weeks").cast("int").alias("offset_weeks")).agg(
+        F.count("*").alias("cohort_size"),
+        F.count_distinct(F.when(F.col("returned"), F.col("user_id"))).alias("retained_users"),
+    )
+    return per.select(
+        "cohort_week_start_utc", "offset_weeks", "cohort_size", "retained_users",
+        pct("retained_users", "cohort_size").alias("retention_rate_pct"),
+    )
+
+
+def account_retention(user_weeks: DataFrame, as_of: datetime, weeks: int = 4) -> DataFrame:
+    """Week-N retention of accounts by the first week each account had a clean active user."""
+    account_weeks = (
+        clean_active_user_weeks(user_weeks)
+        .filter(F.col("account_id").isNotNull())
+        .select("account_id", F.col("activity_week_start_utc").alias("week"))
+        .distinct()
+    )
+    cohorts = account_weeks.groupBy("account_id").agg(F.min("week").alias("cohort_week_start_utc"))
+    mature = cohorts.filter(plus_days("cohort_week_start_utc", 7 * (weeks + 1)) <= instant(as_of))
+    back = account_weeks.select(F.col("account_id").alias("b_account_id"), F.col("week").alias("b_week"))
+    joined = mature.join(
+        back,
+        (F.col("account_id") == F.col("b_account_id"))
+        & (plus_days("cohort_week_start_utc", 7 * weeks) == F.col("b_week")),
+        "left",
+    )
+    per = joined.groupBy("cohort_week_start_utc").agg(
+        F.count("*").alias("cohort_accounts"), F.count("b_week").alias("retained_accounts")
+    )
+    return per.select(
+        "cohort_week_start_utc", "cohort_accounts", "retained_accounts",
+        (F.col("cohort_accounts") - F.col("retained_accounts")).alias("churned_accounts"),
+        pct("retained_accounts", "cohort_accounts").alias("retention_rate_pct"),
+    )

@@ -1,0 +1,22 @@
+, offsets AS (
+    SELECT unnest(range(1, 9)) AS k
+), fanned AS (
+    SELECT c.user_id, c.cohort_week_start_utc, o.k
+    FROM int_cohorts c, offsets o
+    WHERE c.cohort_week_start_utc + to_days(CAST(7 * (o.k + 1) AS INTEGER)) <= (SELECT as_of FROM params)
+)
+SELECT
+    f.cohort_week_start_utc, CAST(f.k AS INTEGER) AS offset_weeks,
+    count(*) AS cohort_size,
+    count(DISTINCT f.user_id) FILTER (WHERE EXISTS (
+        SELECT 1 FROM clean_active_weeks w
+        WHERE w.user_id = f.user_id
+          AND w.activity_week_start_utc = f.cohort_week_start_utc + to_days(CAST(7 * f.k AS INTEGER))
+    )) AS retained_users,
+    round(100.0 * count(DISTINCT f.user_id) FILTER (WHERE EXISTS (
+        SELECT 1 FROM clean_active_weeks w
+        WHERE w.user_id = f.user_id
+          AND w.activity_week_start_utc = f.cohort_week_start_utc + to_days(CAST(7 * f.k AS INTEGER))
+    )) / count(*), 2)::DOUBLE AS retention_rate_pct
+FROM fanned f
+GROUP BY 1, 2

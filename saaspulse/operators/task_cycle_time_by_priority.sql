@@ -1,0 +1,8 @@
+SELECT completed_week_start_utc AS week_start_utc, priority,
+       count(*) AS tasks_completed,
+       round(median(cycle_days) FILTER (WHERE is_outlier_due_date = false), 2)::DOUBLE AS median_cycle_time_days,
+       round(quantile_cont(cycle_days, 0.9) FILTER (WHERE is_outlier_due_date = false), 2)::DOUBLE AS p90_cycle_time_days,
+       round(avg(CAST(days_past_due <= 0 AS DOUBLE)) * 100, 2) AS on_time_completion_rate_pct
+FROM int_tasks
+WHERE is_completed AND completed_week_start_utc IS NOT NULL
+GROUP BY 1, 2

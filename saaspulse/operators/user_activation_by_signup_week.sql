@@ -1,0 +1,9 @@
+SELECT
+    created_week_start_utc, plan_tier,
+    count(*) AS users_created,
+    count(activated_at_utc) AS users_activated,
+    median(activation_lag_days) FILTER (WHERE activated_at_utc IS NOT NULL)::DOUBLE AS median_activation_lag_days,
+    count(*) FILTER (WHERE is_deactivated) AS users_deactivated,
+    round(100.0 * count(*) FILTER (WHERE is_deactivated) / count(*), 2)::DOUBLE AS deactivated_pct
+FROM int_users
+GROUP BY 1, 2

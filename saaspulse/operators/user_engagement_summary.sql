@@ -1,0 +1,17 @@
+, ev AS (
+    SELECT user_id, min(event_at_utc) AS first_event_at_utc, max(event_at_utc) AS last_event_at_utc,
+           count(*) AS total_events,
+           count(*) FILTER (WHERE is_key_event) AS key_events,
+           count(*) FILTER (WHERE is_late_event) AS late_events
+    FROM int_events
+    WHERE user_id IS NOT NULL
+    GROUP BY 1
+), act AS (
+    SELECT user_id, count(DISTINCT activity_week_start_utc) AS active_weeks,
+           max(activity_week_start_utc) AS last_active_week_start_utc
+    FROM clean_active_weeks
+    GROUP BY 1
+)
+SELECT ev.user_id, first_event_at_utc, last_event_at_utc, total_events, key_events, late_events,
+       coalesce(active_weeks, 0) AS active_weeks, last_active_week_start_utc
+FROM ev LEFT JOIN act USING (user_id)

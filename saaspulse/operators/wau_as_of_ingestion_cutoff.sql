@@ -1,0 +1,27 @@
+, cutoff AS (
+    SELECT max(date_trunc('week', event_at_utc)) AS c FROM stg_events
+), known_events AS (
+    SELECT e.* FROM int_events e WHERE e.ingested_at_utc <= (SELECT c FROM cutoff)
+), known_weeks AS (
+    SELECT e.user_id, e.account_id, e.plan_tier, e.region, e.role_type,
+           e.event_week_start_utc AS week_start_utc,
+           count(*) AS total_event_count,
+           count(*) FILTER (WHERE e.is_key_event) > 0 AS is_active_week,
+           coalesce(bool_or(e.event_at_utc > u.deactivated_at_utc), false) AS flagged
+    FROM known_events e LEFT JOIN stg_users u ON e.user_id = u.user_id
+    GROUP BY 1, 2, 3, 4, 5, 6
+), at_cutoff AS (
+    SELECT week_start_utc, count(DISTINCT user_id) FILTER (WHERE is_active_week) AS wau,
+           sum(total_event_count) AS events
+    FROM known_weeks WHERE NOT flagged GROUP BY 1
+), final AS (
+    SELECT activity_week_start_utc AS week_start_utc,
+           count(DISTINCT user_id) FILTER (WHERE is_active_week) AS wau,
+           sum(total_event_count) AS events
+    FROM clean_weeks GROUP BY 1
+)
+SELECT coalesce(a.week_start_utc, f.week_start_utc) AS week_start_utc,
+       coalesce(a.wau, 0) AS wau_at_cutoff, coalesce(a.events, 0)::BIGINT AS events_at_cutoff,
+       coalesce(f.wau, 0) AS wau_final, coalesce(f.events, 0)::BIGINT AS events_final,
+       coalesce(f.wau, 0) - coalesce(a.wau, 0) AS restated_users
+FROM at_cutoff a FULL OUTER JOIN final f ON a.week_start_utc = f.week_start_utc

@@ -7,11 +7,23 @@ to the driver. ``as_of`` defaults to the moment the job is called.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saaspulse.operators import activity, productivity, retention, scorecard
+from pyspark.sql import functions as F
+
+from saaspulse.operators import (
+    activity,
+    engagement,
+    lateness,
+    lifecycle,
+    productivity,
+    quality,
+    retention,
+    scorecard,
+)
+from saaspulse.operators.enrich import event_time_columns, row_multiplicity
 from saaspulse.plans.model import Model
 
 
@@ -148,3 +160,158 @@ def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | N
     """The weekly scorecard per plan tier, region and role."""
     m = _model(spark, data_dir, as_of)
     return scorecard.scorecard_by_segment(m.user_weeks, m.retention_users, m.tasks_enriched)
+
+
+# Engagement views -------------------------------------------------------------------------------
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users and events per UTC day, without flagged user-weeks."""
+    m = _model(spark, data_dir)
+    return engagement.daily_active_users(m.events, m.users, m.accounts, m.user_weeks)
+
+
+def account_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and engaged users, events and seat use per account and week."""
+    m = _model(spark, data_dir)
+    return engagement.account_weekly_engagement(m.user_weeks, m.accounts)
+
+
+def event_name_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, users, key flag and share of the week per event week and name."""
+    m = _model(spark, data_dir)
+    return engagement.event_name_mix_weekly(m.events, m.users, m.accounts)
+
+
+def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: first and last event, counts and clean active weeks."""
+    m = _model(spark, data_dir)
+    return engagement.user_engagement_summary(m.events, m.users, m.accounts, m.user_weeks)
+
+
+def post_deactivation_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week: user-weeks and events dropped for activity after deactivation."""
+    return engagement.post_deactivation_activity(_model(spark, data_dir).user_weeks)
+
+
+def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event mix by name and the spread of daily and weekly volume."""
+    m = _model(spark, data_dir)
+    return engagement.activity_profile(m.events, m.users, m.accounts)
+
+
+def wau_as_of_ingestion_cutoff(spark: SparkSession, data_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """WAU per week as known at an ingestion cutoff against the final figure.
+
+    Without a cutoff, the latest event week's Monday is used: the figures as
+    they stood when the last week opened.
+    """
+    m = _model(spark, data_dir)
+    if cutoff is None:
+        micros = m.events.agg(F.unix_micros(F.max(F.date_trunc("week", "event_at_utc")))).first()[0]
+        cutoff = datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+    return engagement.wau_as_of_ingestion_cutoff(m.events, m.users, m.accounts, cutoff)
+
+
+def retention_curve_by_offset(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Cohort retention at offsets of one to eight weeks."""
+    m = _model(spark, data_dir, as_of)
+    return retention.retention_curve_by_offset(m.cohorts, m.user_weeks, m.as_of)
+
+
+def account_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Week-4 retention of accounts by cohort week."""
+    m = _model(spark, data_dir, as_of)
+    return retention.account_retention(m.user_weeks, m.as_of, m.settings.retention_weeks)
+
+
+# Late data --------------------------------------------------------------------------------------
+
+
+def ingestion_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event week, the spread of events over ingestion-lag buckets."""
+    m = _model(spark, data_dir)
+    return lateness.ingestion_lag_distribution(m.events, m.users, m.accounts)
+
+
+def approx_ingestion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50th, 90th and 99th percentile ingestion lag per event week."""
+    m = _model(spark, data_dir)
+    return lateness.lag_quantiles(m.events, m.users, m.accounts)
+
+
+def late_arrivals_after_week_close(spark: SparkSession, data_dir: str, grace_days: int = 0) -> DataFrame:
+    """Per event week, events that arrived after the week closed."""
+    return lateness.late_arrivals_after_week_close(_model(spark, data_dir).events, grace_days)
+
+
+def ingestion_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per UTC ingestion day."""
+    return lateness.ingestion_volume_daily(_model(spark, data_dir).events)
+
+
+# User lifecycle ---------------------------------------------------------------------------------
+
+
+def user_activation_by_signup_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-up cohorts by week and plan tier."""
+    return lifecycle.user_activation_by_signup_week(_model(spark, data_dir).users_enriched)
+
+
+def deactivated_user_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure of deactivated users by plan tier and role."""
+    return lifecycle.deactivated_user_tenure(_model(spark, data_dir).users_enriched)
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+
+def _staged(m: Model) -> dict[str, DataFrame]:
+    return {
+        "accounts": m.accounts,
+        "users": m.users,
+        "projects": m.projects,
+        "tasks": m.tasks,
+        "product_events": m.events,
+    }
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, empty and duplicate primary keys per table."""
+    return quality.check_primary_keys(_staged(_model(spark, data_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan references per relationship."""
+    return quality.check_foreign_keys(_staged(_model(spark, data_dir)))
+
+
+def check_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the lifecycle order rules."""
+    return quality.check_lifecycle(_staged(_model(spark, data_dir)))
+
+
+def check_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion events whose task is not done."""
+    m = _model(spark, data_dir)
+    return quality.check_completion_events(m.events, m.tasks)
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside each enumerated column's list."""
+    return quality.check_domains(_staged(_model(spark, data_dir)))
+
+
+def imperfection_rates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Observed against target rates of planted imperfections."""
+    m = _model(spark, data_dir, as_of)
+    per = event_time_columns(m.events).groupBy("user_id", "account_id", F.col("ingestion_lag_days").alias("lag")).agg(
+        F.count("*").alias("n")
+    )
+    lags = row_multiplicity(per, m.users, m.accounts).groupBy("lag").agg(F.sum(F.col("n") * F.col("m")).alias("n"))
+    return quality.imperfection_rates(m.users, m.tasks_enriched, lags)
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of each raw table."""
+    return quality.table_shapes(_model(spark, data_dir).raw)
