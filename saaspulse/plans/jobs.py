@@ -24,7 +24,10 @@ from saaspulse.operators import (
     scorecard,
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
+from saaspulse.plans import marts
 from saaspulse.plans.model import Model
+from saaspulse.session import run_folder, use_utc
+from saaspulse.sources import csv, read_raw_tables
 
 
 def _model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
@@ -315,3 +318,27 @@ def imperfection_rates(spark: SparkSession, data_dir: str, as_of: datetime | Non
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column count of each raw table."""
     return quality.table_shapes(_model(spark, data_dir).raw)
+
+
+# Input, output and the full refresh -------------------------------------------------------------
+
+
+def build_marts_full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Rebuild and replace the four stored marts; rows written per mart.
+
+    Without ``out_dir`` the marts go to a new folder under the shared work folder.
+    """
+    use_utc(spark)
+    target = out_dir or run_folder(spark, "marts")
+    return marts.build_marts_full_refresh(spark, read_raw_tables(spark, data_dir), target, as_of)
+
+
+def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each raw table as a headered CSV folder; rows written per table.
+
+    Without ``out_dir`` the folders go to a new folder under the shared work folder.
+    """
+    use_utc(spark)
+    return csv.export_raw_csv(read_raw_tables(spark, data_dir), out_dir or run_folder(spark, "raw_csv"))
