@@ -44,6 +44,32 @@ def user_week_activity(
         F.count(lag).alias("lag_n"),
         F.max("event_at_utc").alias("last_event_at"),
     )
+    return user_weeks_from_stats(per_week, users, accounts)
+
+
+def event_stats(events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS) -> DataFrame:
+    """One statistics row per event, in the shape ``user_weeks_from_stats`` takes.
+
+    Streams use this form: a stream cannot aggregate twice, so events meet the
+    dimensions one by one and are aggregated once, into the state store.
+    """
+    ev = event_time_columns(events, key_events)
+    is_key, lag = F.col("is_key_event"), F.col("ingestion_lag_days")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    return ev.select(
+        "user_id", "account_id", F.col("event_week_start_utc").alias("activity_week_start_utc"),
+        one.alias("n_events"),
+        F.when(is_key, one).otherwise(zero).alias("n_key"),
+        F.when(~is_key, one).otherwise(zero).alias("n_supporting"),
+        F.when(F.col("is_late_event"), one).otherwise(zero).alias("n_late"),
+        lag.alias("lag_sum"),
+        F.when(lag.isNotNull(), one).otherwise(zero).alias("lag_n"),
+        F.col("event_at_utc").alias("last_event_at"),
+    )
+
+
+def user_weeks_from_stats(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Attach role, deactivation time, tier and region to event statistics and aggregate to user-weeks."""
     roles = users.select("user_id", "role_type")
     # The deactivation lookup is a second join on user_id: every matching user
     # row multiplies the events again, and any of their deactivation times can
@@ -53,7 +79,7 @@ def user_week_activity(
     )
     acc = accounts.select("account_id", "plan_tier", "region")
     joined = (
-        per_week.join(roles, "user_id", "left")
+        stats.join(roles, "user_id", "left")
         .join(deactivation, "user_id", "left")
         .join(acc, "account_id", "left")
     )

@@ -1,0 +1,6 @@
+SELECT activity_week_start_utc AS week_start_utc,
+       count(DISTINCT user_id) FILTER (WHERE is_active_week) AS weekly_active_users,
+       count(DISTINCT user_id) AS users_with_any_activity,
+       sum(total_event_count)::BIGINT AS total_event_count
+FROM clean_weeks
+GROUP BY 1

@@ -28,6 +28,7 @@ from saaspulse.plans import marts
 from saaspulse.plans.model import Model
 from saaspulse.session import run_folder, use_utc
 from saaspulse.sources import csv, read_raw_tables
+from saaspulse.streaming import events as streaming
 
 
 def _model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
@@ -342,3 +343,46 @@ def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     use_utc(spark)
     return csv.export_raw_csv(read_raw_tables(spark, data_dir), out_dir or run_folder(spark, "raw_csv"))
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+
+def event_source(data_dir: str) -> str:
+    """The product events of a folder as a file-stream source: a glob naming the one table."""
+    return f"{data_dir.rstrip('/')}/{{product_events.parquet}}"
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the product events into a table partitioned by event week; the table's rows."""
+    out = run_folder(spark, "stream_ingest_events")
+    streaming.stream_ingest_events(spark, event_source(data_dir), f"{out}/table", f"{out}/checkpoint")
+    return streaming.read_ingested_events(spark, f"{out}/table")
+
+
+def stream_user_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-week activity maintained from the event stream; the stored user-weeks."""
+    m = _model(spark, data_dir)
+    out = run_folder(spark, "stream_user_week_activity")
+    streaming.stream_user_week_activity(
+        spark, event_source(data_dir), m.users, m.accounts, f"{out}/table", f"{out}/checkpoint"
+    )
+    return streaming.read_user_weeks(spark, f"{out}/table")
+
+
+def stream_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly active and engaged users maintained from the event stream."""
+    m = _model(spark, data_dir)
+    out = run_folder(spark, "stream_weekly_active_users")
+    streaming.stream_user_week_activity(
+        spark, event_source(data_dir), m.users, m.accounts, f"{out}/user_weeks", f"{out}/checkpoint",
+        weekly_path=f"{out}/weekly",
+    )
+    return streaming.read_weekly_active_users(spark, f"{out}/weekly")
+
+
+def stream_late_event_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and missing-arrival counts per event week, maintained from the raw event stream."""
+    out = run_folder(spark, "stream_late_event_monitor")
+    streaming.stream_late_event_monitor(spark, event_source(data_dir), f"{out}/table", f"{out}/checkpoint")
+    return streaming.read_monitor(spark, f"{out}/table")
