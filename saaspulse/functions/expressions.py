@@ -6,13 +6,16 @@ code generation. The session must be in UTC (see ``saaspulse.session.use_utc``).
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode space separators (ordinary, no-break, ...); tabs stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# Every Unicode space separator (category Zs: ordinary, no-break, em, ideographic, ...).
+# Tabs and line breaks are not in the category, so trimming keeps them.
+SPACE_SEPARATORS = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Zs")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,8 +23,11 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_id(c: Column | str) -> Column:
-    """Trim Unicode spaces at both ends; an id of spaces only becomes ''."""
-    return F.regexp_replace(_col(c), _EDGE_SPACES, "")
+    """Trim Unicode space separators at both ends; an id of spaces only becomes ''.
+
+    A character-set trim, which Spark evaluates without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def clean_text(c: Column | str) -> Column:

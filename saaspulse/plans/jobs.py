@@ -104,12 +104,12 @@ def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_retention_w4_users(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Per mature cohort user: active again exactly four weeks later?"""
-    return _model(spark, data_dir, as_of).retention_users
+    return _model(spark, data_dir, as_of).materialize("user_weeks").retention_users
 
 
 def cohort_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Week-4 retention mart by cohort week and segment."""
-    return retention.cohort_retention(_model(spark, data_dir, as_of).retention_users)
+    return retention.cohort_retention(_model(spark, data_dir, as_of).materialize("user_weeks").retention_users)
 
 
 # Tasks ------------------------------------------------------------------------------------------
@@ -157,13 +157,13 @@ def task_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exec_scorecard_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """One row per week: WAU and its change, engagement, lateness, retention and task flow."""
-    m = _model(spark, data_dir, as_of)
+    m = _model(spark, data_dir, as_of).materialize("user_weeks", "tasks_enriched")
     return scorecard.exec_scorecard_weekly(m.user_weeks, m.retention_users, m.tasks_enriched)
 
 
 def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The weekly scorecard per plan tier, region and role."""
-    m = _model(spark, data_dir, as_of)
+    m = _model(spark, data_dir, as_of).materialize("user_weeks", "tasks_enriched")
     return scorecard.scorecard_by_segment(m.user_weeks, m.retention_users, m.tasks_enriched)
 
 
@@ -220,13 +220,13 @@ def wau_as_of_ingestion_cutoff(spark: SparkSession, data_dir: str, cutoff: datet
 
 def retention_curve_by_offset(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Cohort retention at offsets of one to eight weeks."""
-    m = _model(spark, data_dir, as_of)
+    m = _model(spark, data_dir, as_of).materialize("user_weeks")
     return retention.retention_curve_by_offset(m.cohorts, m.user_weeks, m.as_of)
 
 
 def account_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Week-4 retention of accounts by cohort week."""
-    m = _model(spark, data_dir, as_of)
+    m = _model(spark, data_dir, as_of).materialize("user_weeks")
     return retention.account_retention(m.user_weeks, m.as_of, m.settings.retention_weeks)
 
 

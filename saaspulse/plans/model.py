@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saaspulse.operators import activity, enrich, retention, staging
-from saaspulse.session import use_utc
+from saaspulse.session import run_folder, use_utc
 from saaspulse.settings import DEFAULT, Settings, resolve_as_of
 from saaspulse.sources import RawTables, read_raw_tables
 
@@ -32,6 +32,23 @@ class Model:
         use_utc(spark)
         return cls(read_raw_tables(spark, data_dir), resolve_as_of(as_of), settings)
 
+    def materialize(self, *names: str) -> Model:
+        """Write the named intermediates once and read them back, in the order given.
+
+        Use this when a job reads an intermediate more than once: column
+        pruning makes each use a different plan, so Spark would otherwise
+        rebuild it (and rescan the events) for every use. The tables go to a
+        new folder under the shared work folder (``spark.checkpoint.dir``),
+        which also cuts their lineage.
+        """
+        spark = self.raw.accounts.sparkSession
+        folder = run_folder(spark, "model")
+        for name in names:
+            path = f"{folder}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = spark.read.parquet(path)
+        return self
+
     @cached_property
     def accounts(self) -> DataFrame:
         return staging.stage_accounts(self.raw.accounts)
