@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saaspulse.functions import pct
@@ -238,3 +238,30 @@ def table_shapes(raw_tables) -> DataFrame:
             for name, df in raw_tables.items()
         ]
     )
+
+
+def duplicate_event_deliveries(events: DataFrame) -> DataFrame:
+    """Per event week: rows, ids, ids delivered more than once, identical copies and later re-deliveries.
+
+    ``identical_copies`` counts rows that repeat another row in every column;
+    ``later_redeliveries`` counts rows of an id that arrived after the id's
+    first arrival. Identical rows are collapsed map-side first, so the window
+    over each id sees only its distinct variants.
+    """
+    week = F.date_trunc("week", "event_at_utc").alias("week_start_utc")
+    copies = events.groupBy(week, *events.columns).agg(F.count("*").alias("n"))
+    per_id = Window.partitionBy("week_start_utc", "event_id")
+    marked = copies.select(
+        "week_start_utc", "event_id", "ingested_at_utc", "n",
+        F.min("ingested_at_utc").over(per_id).alias("first_arrival"),
+        F.sum("n").over(per_id).alias("id_rows"),
+    )
+    return marked.groupBy("week_start_utc").agg(
+        F.sum("n").alias("event_rows"),
+        F.count_distinct("event_id").alias("distinct_event_ids"),
+        F.count_distinct(F.when(F.col("id_rows") > 1, F.col("event_id"))).alias("repeated_event_ids"),
+        F.sum(F.col("n") - 1).alias("identical_copies"),
+        F.sum(F.when(F.col("ingested_at_utc") > F.col("first_arrival"), F.col("n")).otherwise(0)).alias(
+            "later_redeliveries"
+        ),
+    )

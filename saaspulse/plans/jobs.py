@@ -317,6 +317,11 @@ def imperfection_rates(spark: SparkSession, data_dir: str, as_of: datetime | Non
     return quality.imperfection_rates(m.users, m.tasks_enriched, lags)
 
 
+def duplicate_event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event week: ids delivered more than once, identical copies and later re-deliveries."""
+    return quality.duplicate_event_deliveries(_model(spark, data_dir).events)
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column count of each raw table."""
     return quality.table_shapes(_model(spark, data_dir).raw)
