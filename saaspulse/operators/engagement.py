@@ -24,24 +24,37 @@ from saaspulse.operators.enrich import event_time_columns, row_multiplicity
 from saaspulse.operators.productivity import full_join_on
 
 
-def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame, user_weeks: DataFrame) -> DataFrame:
+def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Daily active users and event volume per UTC day, without flagged user-weeks.
 
-    Events are counted per user, account and day first; the day rows then pick
-    up role, tier and region and lose those whose user-week is flagged.
+    One scan: events are reduced to per user, account and day statistics,
+    which both decide each user-week's post-deactivation flag (a window over
+    the at most seven day rows of a user-week) and give the daily counts.
     """
-    per_day = event_time_columns(events).groupBy(
+    ev = event_time_columns(events)
+    is_key, lag = F.col("is_key_event"), F.col("ingestion_lag_days")
+    per_day = ev.groupBy(
         "user_id", "account_id", F.col("event_week_start_utc").alias("activity_week_start_utc"), "event_day_utc"
-    ).agg(F.count("*").alias("n"), F.count_if("is_key_event").alias("k"))
+    ).agg(
+        F.count("*").alias("n"),
+        F.count_if(is_key).alias("k"),
+        F.max("event_at_utc").alias("last_event_at"),
+    )
     roles = users.select("user_id", "role_type")
-    acc = accounts.select("account_id", "plan_tier", "region")
-    rows = per_day.join(roles, "user_id", "left").join(acc, "account_id", "left")
-    flagged = user_weeks.filter(F.col("has_post_deactivation_activity")).select(
-        *[F.col(c).alias(f"f_{c}") for c in USER_WEEK_GRAIN]
-    ).distinct()
-    kept = rows.join(
-        flagged, [F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in USER_WEEK_GRAIN], "left_anti"
+    deactivation = users.groupBy("user_id").agg(
+        F.count("*").alias("user_rows"), F.min("deactivated_at_utc").alias("first_deactivated_at")
     )
+    acc = accounts.select("account_id", "plan_tier", "region")
+    rows = (
+        per_day.join(roles, "user_id", "left")
+        .join(deactivation, "user_id", "left")
+        .join(acc, "account_id", "left")
+    )
+    user_week = Window.partitionBy(*USER_WEEK_GRAIN)
+    flagged = F.max(F.col("last_event_at") > F.col("first_deactivated_at")).over(user_week)
+    kept = rows.withColumn("__flagged", F.coalesce(flagged, F.lit(False))).filter(~F.col("__flagged"))
+    # Events of an enriched row repeat once per matching user row (the role lookup);
+    # the deactivation lookup does not repeat them here.
     return kept.groupBy(F.col("event_day_utc").alias("day_start_utc")).agg(
         F.count_distinct(F.when(F.col("k") > 0, F.col("user_id"))).alias("daily_active_users"),
         F.count_distinct("user_id").alias("users_with_any_activity"),

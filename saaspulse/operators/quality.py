@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saaspulse.functions import pct
@@ -245,16 +245,17 @@ def duplicate_event_deliveries(events: DataFrame) -> DataFrame:
 
     ``identical_copies`` counts rows that repeat another row in every column;
     ``later_redeliveries`` counts rows of an id that arrived after the id's
-    first arrival. Identical rows are collapsed map-side first, so the window
-    over each id sees only its distinct variants.
+    first arrival. Identical rows are collapsed map-side, each id's first
+    arrival is an aggregate (combined map-side too), and the two meet in an
+    equi-join, so an id delivered very many times never lands whole in one task.
     """
     week = F.date_trunc("week", "event_at_utc").alias("week_start_utc")
     copies = events.groupBy(week, *events.columns).agg(F.count("*").alias("n"))
-    per_id = Window.partitionBy("week_start_utc", "event_id")
-    marked = copies.select(
-        "week_start_utc", "event_id", "ingested_at_utc", "n",
-        F.min("ingested_at_utc").over(per_id).alias("first_arrival"),
-        F.sum("n").over(per_id).alias("id_rows"),
+    per_id = copies.groupBy("week_start_utc", "event_id").agg(
+        F.min("ingested_at_utc").alias("first_arrival"), F.sum("n").alias("id_rows")
+    )
+    marked = copies.select("week_start_utc", "event_id", "ingested_at_utc", "n").join(
+        per_id, ["week_start_utc", "event_id"]
     )
     return marked.groupBy("week_start_utc").agg(
         F.sum("n").alias("event_rows"),

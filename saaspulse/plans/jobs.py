@@ -173,7 +173,7 @@ def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | N
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users and events per UTC day, without flagged user-weeks."""
     m = _model(spark, data_dir)
-    return engagement.daily_active_users(m.events, m.users, m.accounts, m.user_weeks)
+    return engagement.daily_active_users(m.events, m.users, m.accounts)
 
 
 def account_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

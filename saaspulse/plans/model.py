@@ -49,6 +49,30 @@ class Model:
             self.__dict__[name] = spark.read.parquet(path)
         return self
 
+    VIEWS = {
+        "stage_accounts": "accounts",
+        "stage_users": "users",
+        "stage_projects": "projects",
+        "stage_tasks": "tasks",
+        "stage_events": "events",
+        "enrich_users": "users_enriched",
+        "enrich_events": "events_enriched",
+        "enrich_tasks": "tasks_enriched",
+        "user_week_activity": "user_weeks",
+        "user_cohorts": "cohorts",
+        "user_retention_w4_users": "retention_users",
+    }
+
+    def register_views(self) -> Model:
+        """Make the staged and intermediate models queryable by name with ``spark.sql``.
+
+        Views are lazy: each query over them is planned together with the
+        steps it reads, so Catalyst prunes and pushes down across them.
+        """
+        for view, attribute in self.VIEWS.items():
+            getattr(self, attribute).createOrReplaceTempView(view)
+        return self
+
     @cached_property
     def accounts(self) -> DataFrame:
         return staging.stage_accounts(self.raw.accounts)

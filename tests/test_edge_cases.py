@@ -215,3 +215,10 @@ def test_empty_tables_give_empty_marts(spark):
     widths = {"user_activity_weekly": 17, "cohort_retention_w4": 9, "task_productivity_weekly": 10, "exec_scorecard_weekly": 23}
     for name, df in marts.items():
         assert df.count() == 0 and len(df.columns) == widths[name], name
+
+
+def test_models_are_queryable_by_name(spark):
+    m = model(spark, product_events=[dict(), dict(event_name="login_succeeded")]).register_views()
+    got = spark.sql("SELECT sum(total_event_count) AS n, sum(key_event_count) AS k FROM user_week_activity").first()
+    assert (got.n, got.k) == (2, 1)
+    assert spark.sql("SELECT count(*) FROM stage_events").first()[0] == 2
