@@ -49,18 +49,23 @@ def shared_dir(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not folder:
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        sc = None
+    if not folder and sc is not None:
         folder = sc.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        key = id(sc)
+        key = id(spark)
         if key not in _LOCAL_WORK_DIRS:
             _LOCAL_WORK_DIRS[key] = tempfile.mkdtemp(prefix="saaspulse-")
-            sc.setCheckpointDir(os.path.join(_LOCAL_WORK_DIRS[key], "checkpoints"))
+            if sc is not None:
+                sc.setCheckpointDir(os.path.join(_LOCAL_WORK_DIRS[key], "checkpoints"))
         folder = _LOCAL_WORK_DIRS[key]
-    elif sc.getCheckpointDir() is None:
+    elif sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -26,10 +26,7 @@ def data_root() -> str:
 
 def data_dir(name: str) -> str:
     """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or the odd-rows copy ``odd``."""
-    root = data_root()
-    if name == "odd":
-        return os.path.join(os.path.dirname(root), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    return os.path.join(data_root(), name)
 
 
 @pytest.fixture(scope="session")
