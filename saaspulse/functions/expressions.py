@@ -56,8 +56,13 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 
 
 def round2(x: Column | str) -> Column:
-    """Round a double to two places, halves away from zero."""
-    return F.round(_col(x).cast("double"), 2)
+    """Round a double to two places, halves away from zero.
+
+    Scaling by 100 and rounding to a whole number rounds the binary value as
+    it is: 174 / 80 is stored just below 2.175 and gives 2.17, as most SQL
+    engines do, where rounding the shortest decimal text of the double would give 2.18.
+    """
+    return F.round(_col(x).cast("double") * 100.0, 0) / 100.0
 
 
 def ratio(n: Column | str, d: Column | str) -> Column:

@@ -79,6 +79,16 @@ def test_orphan_events_are_kept_with_null_segments(spark):
     assert (w.plan_tier, w.region, w.role_type, w.total_event_count) == (None, None, None, 1)
 
 
+def test_rounding_follows_the_binary_value(spark):
+    from saaspulse.functions import pct, ratio
+
+    row = spark.range(1).select(
+        ratio(F.lit(174), F.lit(80)).alias("a"), ratio(F.lit(201), F.lit(200)).alias("b"),
+        pct(F.lit(1), F.lit(8)).alias("c"), ratio(F.lit(1), F.lit(0)).alias("d"),
+    ).first()
+    assert (row.a, row.b, row.c, row.d) == (2.17, 1.0, 12.5, None)
+
+
 def test_inactive_users_count_as_engaged_and_their_events_per_active_user(spark):
     m = model(
         spark,
@@ -200,7 +210,9 @@ def test_moving_average_skips_nulls(spark):
     from pyspark.sql import Window
 
     w = Window.orderBy("week_start_utc").rowsBetween(-3, 0)
-    got = [r.ma for r in df.select(F.round(F.avg(F.col("rate").cast("decimal(12,2)")).over(w), 2).cast("double").alias("ma")).collect()]
+    from saaspulse.functions import round2
+
+    got = [r.ma for r in df.select(round2(F.avg("rate").over(w)).alias("ma")).collect()]
     assert got == [50.0, 50.0, 35.0, 35.0, 20.0, 20.0, None]
 
 
