@@ -68,22 +68,28 @@ def event_stats(events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS) ->
     )
 
 
-def user_weeks_from_stats(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Attach role, deactivation time, tier and region to event statistics and aggregate to user-weeks."""
-    roles = users.select("user_id", "role_type")
-    # The deactivation lookup is a second join on user_id: every matching user
-    # row multiplies the events again, and any of their deactivation times can
-    # flag the week.
-    deactivation = users.groupBy("user_id").agg(
+def user_lookup(users: DataFrame) -> DataFrame:
+    """One row per (user, role) with what the user-week aggregation needs from users.
+
+    ``role_rows`` counts user rows with that role (the role lookup repeats
+    events once per matching row); ``user_rows`` counts all rows of the user and
+    ``first_deactivated_at`` is the earliest deactivation among them (the
+    deactivation lookup is a second join on the user, so it repeats events
+    again, and any of its times can flag a week). Both lookups become one small
+    frame, so the large side is joined once.
+    """
+    per_role = users.groupBy("user_id", "role_type").agg(F.count("*").alias("role_rows"))
+    per_user = users.groupBy("user_id").agg(
         F.count("*").alias("user_rows"), F.min("deactivated_at_utc").alias("first_deactivated_at")
     )
+    return per_role.join(per_user, "user_id")
+
+
+def user_weeks_from_stats(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Attach role, deactivation time, tier and region to event statistics and aggregate to user-weeks."""
     acc = accounts.select("account_id", "plan_tier", "region")
-    joined = (
-        stats.join(roles, "user_id", "left")
-        .join(deactivation, "user_id", "left")
-        .join(acc, "account_id", "left")
-    )
-    m = F.coalesce(F.col("user_rows"), F.lit(1))
+    joined = stats.join(user_lookup(users), "user_id", "left").join(acc, "account_id", "left")
+    m = F.coalesce(F.col("role_rows") * F.col("user_rows"), F.lit(1))
     lag_rows = F.sum(F.col("lag_n") * m)
     return joined.groupBy(*USER_WEEK_GRAIN).agg(
         F.sum(F.col("n_events") * m).alias("total_event_count"),

@@ -18,6 +18,7 @@ from saaspulse.operators.activity import (
     activity_aggregates,
     clean_active_user_weeks,
     clean_user_weeks,
+    user_lookup,
     user_week_activity,
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
@@ -40,26 +41,19 @@ def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame)
         F.count_if(is_key).alias("k"),
         F.max("event_at_utc").alias("last_event_at"),
     )
-    roles = users.select("user_id", "role_type")
-    deactivation = users.groupBy("user_id").agg(
-        F.count("*").alias("user_rows"), F.min("deactivated_at_utc").alias("first_deactivated_at")
-    )
     acc = accounts.select("account_id", "plan_tier", "region")
-    rows = (
-        per_day.join(roles, "user_id", "left")
-        .join(deactivation, "user_id", "left")
-        .join(acc, "account_id", "left")
-    )
+    rows = per_day.join(user_lookup(users), "user_id", "left").join(acc, "account_id", "left")
     user_week = Window.partitionBy(*USER_WEEK_GRAIN)
     flagged = F.max(F.col("last_event_at") > F.col("first_deactivated_at")).over(user_week)
     kept = rows.withColumn("__flagged", F.coalesce(flagged, F.lit(False))).filter(~F.col("__flagged"))
-    # Events of an enriched row repeat once per matching user row (the role lookup);
-    # the deactivation lookup does not repeat them here.
+    # An enriched event row repeats once per user row with its role; the
+    # deactivation lookup does not repeat events here.
+    m = F.coalesce(F.col("role_rows"), F.lit(1))
     return kept.groupBy(F.col("event_day_utc").alias("day_start_utc")).agg(
         F.count_distinct(F.when(F.col("k") > 0, F.col("user_id"))).alias("daily_active_users"),
         F.count_distinct("user_id").alias("users_with_any_activity"),
-        F.sum("n").alias("total_event_count"),
-        F.sum("k").alias("key_event_count"),
+        F.sum(F.col("n") * m).alias("total_event_count"),
+        F.sum(F.col("k") * m).alias("key_event_count"),
     )
 
 
