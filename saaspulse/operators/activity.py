@@ -33,9 +33,23 @@ def user_week_activity(
     event's own account (tier, region). A user-week is flagged when any of its
     events is strictly later than the user's deactivation time.
     """
+    return user_weeks_from_stats(event_week_stats(events, key_events), users, accounts)
+
+
+def event_week_stats(
+    events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS, extra_keys: tuple = ()
+) -> DataFrame:
+    """Event statistics per user, event account and event week (and any ``extra_keys``).
+
+    This is the map-side reduction of the events; ``user_weeks_from_stats``
+    sums finer rows, so extra keys (such as an arrival flag) can split the
+    statistics without changing the user-weeks built from them.
+    """
     ev = event_time_columns(events, key_events)
     is_key, lag = F.col("is_key_event"), F.col("ingestion_lag_days")
-    per_week = ev.groupBy("user_id", "account_id", F.col("event_week_start_utc").alias("activity_week_start_utc")).agg(
+    return ev.groupBy(
+        "user_id", "account_id", F.col("event_week_start_utc").alias("activity_week_start_utc"), *extra_keys
+    ).agg(
         F.count("*").alias("n_events"),
         F.count_if(is_key).alias("n_key"),
         F.count_if(~is_key).alias("n_supporting"),
@@ -44,7 +58,6 @@ def user_week_activity(
         F.count(lag).alias("lag_n"),
         F.max("event_at_utc").alias("last_event_at"),
     )
-    return user_weeks_from_stats(per_week, users, accounts)
 
 
 def event_stats(events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS) -> DataFrame:

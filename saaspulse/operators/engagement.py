@@ -18,8 +18,9 @@ from saaspulse.operators.activity import (
     activity_aggregates,
     clean_active_user_weeks,
     clean_user_weeks,
+    event_week_stats,
     user_lookup,
-    user_week_activity,
+    user_weeks_from_stats,
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
 from saaspulse.operators.productivity import full_join_on
@@ -198,13 +199,16 @@ def wau_as_of_ingestion_cutoff(
     events: DataFrame, users: DataFrame, accounts: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """WAU and events per week as known at an ingestion cutoff, against the final figures."""
-    known = events.filter(F.col("ingested_at_utc") <= instant(cutoff))
-    at_cutoff = weekly_activity(user_week_activity(known, users, accounts)).select(
+    # One reduction of the events serves both figures: statistics carry a flag
+    # for "arrived by the cutoff", and the figures at the cutoff keep only those.
+    arrived = F.coalesce(F.col("ingested_at_utc") <= instant(cutoff), F.lit(False)).alias("arrived")
+    stats = event_week_stats(events.withColumn("arrived", arrived), extra_keys=("arrived",))
+    at_cutoff = weekly_activity(user_weeks_from_stats(stats.filter("arrived"), users, accounts)).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_at_cutoff"),
         F.col("total_event_count").alias("events_at_cutoff"),
     )
-    final = weekly_activity(user_week_activity(events, users, accounts)).select(
+    final = weekly_activity(user_weeks_from_stats(stats, users, accounts)).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_final"),
         F.col("total_event_count").alias("events_final"),

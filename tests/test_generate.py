@@ -73,3 +73,20 @@ def test_planted_rates(spark, tmp_path):
     assert 0.04 < deactivated < 0.09
     blocked = t.tasks.agg(F.avg(F.col("has_blocker").cast("double"))).first()[0]
     assert 0.08 < blocked < 0.12
+
+
+def test_member_picks_stay_in_the_account_across_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(G, "MEMBERS_PER_BUCKET", 4)
+    cfg = G.GeneratorConfig(n_accounts=6)
+    G.write_dataset(spark, cfg, str(tmp_path))
+    t = read_raw_tables(spark, str(tmp_path))
+    members, buckets = G.account_members(t.users)
+    assert buckets.agg(F.max("n_buckets")).first()[0] >= 3
+    users = t.users.select(F.col("user_id").alias("u_id"), F.col("account_id").alias("user_account"))
+    for df, col in ((t.projects, "owner_user_id"), (t.tasks, "created_by_user_id"), (t.product_events, "user_id")):
+        assert df.filter(F.col(col).isNull()).count() == 0
+        joined = df.join(users, F.col(col) == F.col("u_id"))
+        assert joined.count() == df.count()
+        assert joined.filter(F.col("account_id") != F.col("user_account")).count() == 0
+    used = t.product_events.select("user_id").distinct().count()
+    assert used >= 0.8 * t.users.count()
