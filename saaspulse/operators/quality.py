@@ -245,24 +245,39 @@ def duplicate_event_deliveries(events: DataFrame) -> DataFrame:
 
     ``identical_copies`` counts rows that repeat another row in every column;
     ``later_redeliveries`` counts rows of an id that arrived after the id's
-    first arrival. Identical rows are collapsed map-side, each id's first
-    arrival is an aggregate (combined map-side too), and the two meet in an
-    equi-join, so an id delivered very many times never lands whole in one task.
+    first arrival.
+
+    Events are first reduced to counts per (week, id, arrival time), which reads
+    three columns and combines map-side; that alone gives the id counts and
+    the later re-deliveries (``min_by`` picks the count at the first arrival).
+    Only rows of ids seen more than once are then compared in full, through a
+    semi-join, so the wide comparison touches the repeated rows rather than
+    shuffling the whole table.
     """
-    week = F.date_trunc("week", "event_at_utc").alias("week_start_utc")
-    copies = events.groupBy(week, *events.columns).agg(F.count("*").alias("n"))
-    per_id = copies.groupBy("week_start_utc", "event_id").agg(
-        F.min("ingested_at_utc").alias("first_arrival"), F.sum("n").alias("id_rows")
+    keyed = events.withColumn("week_start_utc", F.date_trunc("week", "event_at_utc"))
+    per_arrival = keyed.groupBy("week_start_utc", "event_id", "ingested_at_utc").agg(F.count("*").alias("n"))
+    per_id = per_arrival.groupBy("week_start_utc", "event_id").agg(
+        F.sum("n").alias("id_rows"),
+        F.sum(F.when(F.col("ingested_at_utc").isNotNull(), F.col("n")).otherwise(0)).alias("arrived_rows"),
+        F.min_by("n", "ingested_at_utc").alias("first_rows"),
     )
-    marked = copies.select("week_start_utc", "event_id", "ingested_at_utc", "n").join(
-        per_id, ["week_start_utc", "event_id"]
+    ids = per_id.groupBy("week_start_utc").agg(
+        F.sum("id_rows").alias("event_rows"),
+        F.count("*").alias("distinct_event_ids"),
+        F.count_if(F.col("id_rows") > 1).alias("repeated_event_ids"),
+        F.sum(F.col("arrived_rows") - F.coalesce(F.col("first_rows"), F.lit(0))).alias("later_redeliveries"),
     )
-    return marked.groupBy("week_start_utc").agg(
-        F.sum("n").alias("event_rows"),
-        F.count_distinct("event_id").alias("distinct_event_ids"),
-        F.count_distinct(F.when(F.col("id_rows") > 1, F.col("event_id"))).alias("repeated_event_ids"),
-        F.sum(F.col("n") - 1).alias("identical_copies"),
-        F.sum(F.when(F.col("ingested_at_utc") > F.col("first_arrival"), F.col("n")).otherwise(0)).alias(
-            "later_redeliveries"
-        ),
+    repeated = per_id.filter(F.col("id_rows") > 1).select("week_start_utc", "event_id")
+    copies = (
+        keyed.join(repeated, ["week_start_utc", "event_id"], "left_semi")
+        .groupBy(*keyed.columns)
+        .agg(F.count("*").alias("n"))
+        .groupBy("week_start_utc")
+        .agg(F.sum(F.col("n") - 1).alias("identical_copies"))
+    )
+    out = ids.join(copies, "week_start_utc", "left")
+    return out.select(
+        "week_start_utc", "event_rows", "distinct_event_ids", "repeated_event_ids",
+        F.coalesce(F.col("identical_copies"), F.lit(0).cast("long")).alias("identical_copies"),
+        "later_redeliveries",
     )
