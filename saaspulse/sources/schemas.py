@@ -66,7 +66,10 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     Empty text becomes NULL in non-string columns.
     """
     schema = schema or RAW_SCHEMAS[table]
-    present = {f.name: f.dataType for f in df.schema.fields}
+    actual = df.schema
+    if [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
+    present = {f.name: f.dataType for f in actual.fields}
     out = []
     for field in schema.fields:
         name, target = field.name, field.dataType
