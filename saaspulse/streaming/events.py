@@ -28,6 +28,19 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB (on local disk, checkpointed), not in executor memory.
+
+    The user-week state has no watermark, so it grows with the number of
+    user-weeks; RocksDB holds it off the JVM heap. The provider is recorded in
+    the checkpoint when a query first starts, so it must not change between runs.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def _run(query, until_done: bool):
     if until_done:
         query.awaitTermination()
@@ -126,6 +139,7 @@ def stream_user_week_activity(
     week-partitioned table; with ``weekly_path`` the weekly active users of the
     touched weeks are recomputed from that table too.
     """
+    use_rocksdb_state(spark)
     stats = event_stats(stage_events(event_stream(spark, source, max_files_per_trigger)))
     user_weeks = user_weeks_from_stats(stats, users, accounts)
     work = checkpoint.rstrip("/") + "/batches"
@@ -185,6 +199,7 @@ def stream_late_event_monitor(
     available_now: bool = True,
 ):
     """Per event week: total, late and missing-arrival counts, late rate and largest lag, from the raw stream."""
+    use_rocksdb_state(spark)
     monitor = late_event_monitor(stage_events(event_stream(spark, source, max_files_per_trigger)))
     work = checkpoint.rstrip("/") + "/batches"
 
