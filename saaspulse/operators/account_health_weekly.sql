@@ -1,0 +1,34 @@
+, engagement AS (
+    SELECT account_id, activity_week_start_utc AS week_start_utc,
+           count(DISTINCT user_id) FILTER (WHERE is_active_week) AS active_users,
+           sum(key_event_count) AS key_event_count
+    FROM clean_weeks WHERE account_id IS NOT NULL
+    GROUP BY 1, 2
+), created AS (
+    SELECT account_id, created_week_start_utc AS week_start_utc, count(*) AS tasks_created
+    FROM int_tasks WHERE account_id IS NOT NULL GROUP BY 1, 2
+), completed AS (
+    SELECT account_id, completed_week_start_utc AS week_start_utc,
+           count(*) FILTER (WHERE is_completed) AS tasks_completed
+    FROM int_tasks WHERE account_id IS NOT NULL AND completed_week_start_utc IS NOT NULL GROUP BY 1, 2
+), keys AS (
+    SELECT account_id, week_start_utc FROM engagement
+    UNION SELECT account_id, week_start_utc FROM created
+    UNION SELECT account_id, week_start_utc FROM completed
+), seats AS (
+    SELECT account_id, max(seats_purchased) AS seats_purchased FROM stg_accounts GROUP BY 1
+)
+SELECT k.account_id, k.week_start_utc,
+       coalesce(e.active_users, 0) AS active_users,
+       s.seats_purchased,
+       round(100.0 * coalesce(e.active_users, 0) / nullif(s.seats_purchased, 0), 2)::DOUBLE AS seat_utilization_pct,
+       coalesce(e.key_event_count, 0)::BIGINT AS key_event_count,
+       coalesce(c.tasks_created, 0) AS tasks_created,
+       coalesce(d.tasks_completed, 0) AS tasks_completed,
+       round(100.0 * coalesce(d.tasks_completed, 0) / nullif(coalesce(c.tasks_created, 0), 0), 2)::DOUBLE
+           AS completion_throughput_pct
+FROM keys k
+LEFT JOIN engagement e ON e.account_id = k.account_id AND e.week_start_utc = k.week_start_utc
+LEFT JOIN created c ON c.account_id = k.account_id AND c.week_start_utc = k.week_start_utc
+LEFT JOIN completed d ON d.account_id = k.account_id AND d.week_start_utc = k.week_start_utc
+LEFT JOIN seats s ON s.account_id = k.account_id

@@ -23,7 +23,7 @@ from saaspulse.operators.activity import (
     user_weeks_from_stats,
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
-from saaspulse.operators.productivity import full_join_on
+from saaspulse.operators.productivity import full_join_on, task_flow
 
 
 def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -221,3 +221,37 @@ def wau_as_of_ingestion_cutoff(
         (cols["wau_final"] - cols["wau_at_cutoff"]).alias("restated_users"),
     )
 
+
+
+def account_health_weekly(user_weeks: DataFrame, tasks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and week: active users against seats, key events, and task flow.
+
+    A row exists for each (non-NULL account, week) with clean user-weeks or
+    with tasks created or completed. Engagement comes from clean user-weeks
+    (the event's account); task flow from enriched tasks (the task's account).
+    Seats are the largest ``seats_purchased`` among the account's rows.
+    """
+    clean = clean_user_weeks(user_weeks).filter(F.col("account_id").isNotNull())
+    engagement = clean.groupBy("account_id", F.col("activity_week_start_utc").alias("week_start_utc")).agg(
+        F.count_distinct(F.when(F.col("is_active_week"), F.col("user_id"))).alias("active_users"),
+        F.sum("key_event_count").alias("key_event_count"),
+    )
+    flow = task_flow(tasks.filter(F.col("account_id").isNotNull()), ("account_id",), null_safe=False).select(
+        "account_id", "week_start_utc", "tasks_created", "tasks_completed"
+    )
+    both = full_join_on(engagement, flow, ("account_id", "week_start_utc"), null_safe=False)
+    seats = accounts.groupBy("account_id").agg(F.max("seats_purchased").alias("seats_purchased"))
+    zero = F.lit(0).cast("long")
+    active = F.coalesce(F.col("active_users"), zero)
+    created = F.coalesce(F.col("tasks_created"), zero)
+    completed = F.coalesce(F.col("tasks_completed"), zero)
+    return both.join(seats, "account_id", "left").select(
+        "account_id", "week_start_utc",
+        active.alias("active_users"),
+        "seats_purchased",
+        pct(active, "seats_purchased").alias("seat_utilization_pct"),
+        F.coalesce(F.col("key_event_count"), zero).alias("key_event_count"),
+        created.alias("tasks_created"),
+        completed.alias("tasks_completed"),
+        pct(completed, created).alias("completion_throughput_pct"),
+    )

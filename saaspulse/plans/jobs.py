@@ -182,6 +182,12 @@ def account_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.account_weekly_engagement(m.user_weeks, m.accounts)
 
 
+def account_health_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per account and week: active users against seats, key events and task flow."""
+    m = _model(spark, data_dir, as_of)
+    return engagement.account_health_weekly(m.user_weeks, m.tasks_enriched, m.accounts)
+
+
 def event_name_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users, key flag and share of the week per event week and name."""
     m = _model(spark, data_dir)
