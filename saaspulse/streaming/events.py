@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saaspulse.functions import week_start
-from saaspulse.operators.activity import USER_WEEK_GRAIN, clean_user_weeks, event_stats, user_weeks_from_stats
+from saaspulse.operators.activity import USER_WEEK_GRAIN, event_stats, user_weeks_from_stats
 from saaspulse.operators.lateness import late_event_monitor
 from saaspulse.operators.staging import stage_events
 from saaspulse.plans.upsert import read_table, replace_weeks, table_exists, upsert_weeks

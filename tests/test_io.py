@@ -127,6 +127,20 @@ def test_publish_replaces_tables_and_reconciles(spark, tmp_path):
         assert all(r.source_rows == r.target_rows for r in rows)
 
 
+def test_publish_to_two_databases_in_one_session(spark, tmp_path):
+    raw = read_raw_tables(spark, data_dir("sf0.001"))
+    marts.build_marts_full_refresh(spark, raw, str(tmp_path)).collect()
+    # Two embedded in-memory databases that only this JVM sees.
+    first = Connection(f"jdbc:derby:memory:a{uuid.uuid4().hex[:8]};create=true", "u", "p", "org.apache.derby.jdbc.EmbeddedDriver")
+    second = Connection(f"jdbc:derby:memory:b{uuid.uuid4().hex[:8]};create=true", "u", "p", "org.apache.derby.jdbc.EmbeddedDriver")
+    assert first.catalog_name() != second.catalog_name()
+    for conn in (first, second):
+        rows = marts.publish_marts_reporting(spark, str(tmp_path), conn).collect()
+        assert all(r.source_rows == r.target_rows for r in rows)
+        name = f"`{conn.catalog_name()}`.`reporting`.`exec_scorecard_weekly`"
+        assert spark.table(name).count() == marts.read_marts(spark, str(tmp_path))["exec_scorecard_weekly"].count()
+
+
 def test_publish_requires_credentials(monkeypatch):
     for var in ("SAASPULSE_JDBC_URL", "SAASPULSE_JDBC_USER", "SAASPULSE_JDBC_PASSWORD"):
         monkeypatch.delenv(var, raising=False)
