@@ -27,6 +27,14 @@ def lag_bucket(lag: str = "ingestion_lag_days"):
     )
 
 
+def lag_counts(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Enriched event rows per ingestion lag (``lag``, NULL included) as ``n``."""
+    per = event_time_columns(events).groupBy(
+        "user_id", "account_id", F.col("ingestion_lag_days").alias("lag")
+    ).agg(F.count("*").alias("n"))
+    return row_multiplicity(per, users, accounts).groupBy("lag").agg(F.sum(F.col("n") * F.col("m")).alias("n"))
+
+
 def ingestion_lag_distribution(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Share of each event week's enriched rows in each ingestion-lag bucket."""
     per = event_time_columns(events).groupBy(

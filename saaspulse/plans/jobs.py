@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from saaspulse.operators import (
@@ -24,7 +23,6 @@ from saaspulse.operators import (
     retention,
     scorecard,
 )
-from saaspulse.operators.enrich import event_time_columns, row_multiplicity
 from saaspulse.plans import marts
 from saaspulse.plans.model import Model
 from saaspulse.session import run_folder, use_utc
@@ -316,10 +314,7 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def imperfection_rates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Observed against target rates of planted imperfections."""
     m = _model(spark, data_dir, as_of)
-    per = event_time_columns(m.events).groupBy("user_id", "account_id", F.col("ingestion_lag_days").alias("lag")).agg(
-        F.count("*").alias("n")
-    )
-    lags = row_multiplicity(per, m.users, m.accounts).groupBy("lag").agg(F.sum(F.col("n") * F.col("m")).alias("n"))
+    lags = lateness.lag_counts(m.events, m.users, m.accounts)
     return quality.imperfection_rates(m.users, m.tasks_enriched, lags)
 
 
