@@ -19,7 +19,15 @@ from pyspark.sql import types as T
 
 from saaspulse.functions import instant, week_start
 from saaspulse.operators.activity import USER_ACTIVITY_WEEKLY_COLUMNS, USER_WEEK_GRAIN, user_activity_weekly, user_week_activity
-from saaspulse.plans.upsert import create_table, read_marker, read_table, replace_weeks, upsert_weeks, write_marker
+from saaspulse.plans.upsert import (
+    create_table,
+    read_marker,
+    read_table,
+    replace_weeks,
+    touched_weeks,
+    upsert_weeks,
+    write_marker,
+)
 from saaspulse.session import run_folder
 from saaspulse.settings import resolve_as_of
 
@@ -34,6 +42,20 @@ def _arrived_between(after_us: int, upto: datetime) -> Column:
     return (F.unix_micros(ingested) > F.lit(after_us)) & (ingested <= instant(upto))
 
 
+def _in_weeks(weeks: list) -> Column:
+    """Events in any of the given weeks, as time ranges Parquet can use to skip row groups.
+
+    ``weeks`` are values collected from a timestamp column; they go back to
+    Spark unchanged, so the instant round-trips whatever the local time zone.
+    """
+    at = F.col("event_at_utc")
+    cond = F.lit(False)
+    for w in weeks:
+        start = F.lit(w).cast("timestamp")
+        cond = cond | ((at >= start) & (at < start + F.make_dt_interval(F.lit(7))))
+    return cond
+
+
 def _micros(ts: datetime) -> int:
     ts = resolve_as_of(ts)
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
@@ -130,12 +152,14 @@ def incremental_activity_mart_refresh(
         return False
     work = (work_dir or run_folder(spark, "refresh_activity_mart")).rstrip("/")
     timed = events.withColumn("week_start_utc", week_start("event_at_utc"))
-    weeks = timed.filter(_arrived_between(reached, cutoff)).select("week_start_utc").distinct()
-    affected = timed.filter(_arrived_by(cutoff)).join(weeks, "week_start_utc", "left_semi").drop("week_start_utc")
-    mart = user_activity_weekly(user_week_activity(affected, users, accounts))
-    staged_path = f"{work}/weeks"
-    _mart_with_placeholders(mart, weeks).write.mode("overwrite").parquet(staged_path)
-    replace_weeks(spark.read.parquet(staged_path), mart_path, "week_start_utc")
+    weeks = touched_weeks(timed.filter(_arrived_between(reached, cutoff)), "week_start_utc")
+    if weeks:
+        affected = events.filter(_arrived_by(cutoff) & _in_weeks(weeks))
+        mart = user_activity_weekly(user_week_activity(affected, users, accounts))
+        spark_weeks = spark.createDataFrame([(w,) for w in weeks], "week_start_utc timestamp")
+        staged_path = f"{work}/weeks"
+        _mart_with_placeholders(mart, spark_weeks).write.mode("overwrite").parquet(staged_path)
+        replace_weeks(spark.read.parquet(staged_path), mart_path, "week_start_utc")
     write_marker(spark, state_path, "ingested_cutoff", resolve_as_of(cutoff))
     return True
 

@@ -53,9 +53,12 @@ def upsert_weeks(
     schema = updates.schema
     if not table_exists(spark, path):
         create_table(updates.limit(0), path, week_col)
+    weeks = touched_weeks(updates, week_col)
+    if not weeks:
+        return
     stored = read_table(spark, path, schema)
-    touched = updates.select(week_col).distinct()
-    stored_touched = stored.join(touched, week_col, "left_semi")
+    # A literal list of weeks prunes the stored table's partitions statically.
+    stored_touched = stored.filter(F.col(week_col).isin(weeks))
     kept = stored_touched.join(
         updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]),
         [F.col(k).eqNullSafe(F.col(f"__u_{k}")) for k in keys],
@@ -67,6 +70,11 @@ def upsert_weeks(
     replace_weeks(staged, path, week_col)
 
 
+def touched_weeks(df: DataFrame, week_col: str) -> list:
+    """The distinct weeks in ``df``: at most one value per calendar week, so a short list."""
+    return [r[0] for r in df.select(week_col).distinct().collect()]
+
+
 def replace_weeks(df: DataFrame, path: str, week_col: str) -> None:
     """Make ``df`` the whole content of each week it holds; other weeks stay."""
     (

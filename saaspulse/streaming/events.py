@@ -10,7 +10,7 @@ from saaspulse.functions import week_start
 from saaspulse.operators.activity import USER_WEEK_GRAIN, event_stats, user_weeks_from_stats
 from saaspulse.operators.lateness import late_event_monitor
 from saaspulse.operators.staging import stage_events
-from saaspulse.plans.upsert import read_table, replace_weeks, table_exists, upsert_weeks
+from saaspulse.plans.upsert import read_table, replace_weeks, table_exists, touched_weeks, upsert_weeks
 from saaspulse.session import use_utc
 from saaspulse.sources.schemas import RAW_SCHEMAS
 
@@ -150,9 +150,11 @@ def stream_user_week_activity(
         updates = spark.read.parquet(updates_path)
         upsert_weeks(spark, table_path, updates, USER_WEEK_GRAIN, "activity_week_start_utc", f"{work}/merged/batch={batch_id}")
         if weekly_path:
+            weeks = touched_weeks(updates, "activity_week_start_utc")
+            if not weeks:
+                return
             stored = read_table(spark, table_path, USER_WEEK_SCHEMA)
-            touched = updates.select("activity_week_start_utc").distinct()
-            weekly = weekly_from_user_weeks(stored.join(touched, "activity_week_start_utc", "left_semi"))
+            weekly = weekly_from_user_weeks(stored.filter(F.col("activity_week_start_utc").isin(weeks)))
             staged_path = f"{work}/weekly/batch={batch_id}"
             weekly.write.mode("overwrite").parquet(staged_path)
             replace_weeks(spark.read.parquet(staged_path), weekly_path, "week_start_utc")
