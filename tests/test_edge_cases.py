@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from saaspulse.operators import activity, productivity, retention, scorecard
 from tests.builders import empty_model, model, ts, wk
+from tests.conftest import spark_rows
 
 
 def rows(df, *cols):
-    return [tuple(r[c] for c in cols) for r in df.collect()]
+    """Rows of the chosen columns, timestamps as naive UTC whatever the host's zone."""
+    return spark_rows(df.select(*cols))
 
 
 def test_cleaning_trims_unicode_spaces_and_blanks(spark):
@@ -167,12 +169,14 @@ def test_throughput_and_null_blockers(spark):
     tasks += [dict(task_id=f"f{i}", created_at_utc=wk(2)) for i in range(2)]
     tasks += [dict(task_id=f"b{i}", created_at_utc=wk(5), has_blocker=b) for i, b in enumerate((True, False, None))]
     m = model(spark, tasks=tasks)
-    flow = {r.week_start_utc: r for r in productivity.task_productivity_weekly(m.tasks_enriched).collect()}
-    naive = lambda d: d.replace(tzinfo=None)
-    assert flow[naive(wk(0))].completion_throughput_pct == 300.0
-    assert flow[naive(wk(1))].completion_throughput_pct is None
-    assert flow[naive(wk(2))].completion_throughput_pct == 0.0
-    assert flow[naive(wk(5))].blocked_task_rate_created_pct == 50.0
+    flow = productivity.task_productivity_weekly(m.tasks_enriched)
+    got = {week: (rate, blocked) for week, rate, blocked in rows(
+        flow, "week_start_utc", "completion_throughput_pct", "blocked_task_rate_created_pct"
+    )}
+    assert got[wk(0).replace(tzinfo=None)][0] == 300.0
+    assert got[wk(1).replace(tzinfo=None)][0] is None
+    assert got[wk(2).replace(tzinfo=None)][0] == 0.0
+    assert got[wk(5).replace(tzinfo=None)][1] == 50.0
 
 
 def test_null_segment_splits_the_task_mart_but_not_the_scorecard(spark):
