@@ -57,6 +57,7 @@ def event_week_stats(
         F.sum(lag).alias("lag_sum"),
         F.count(lag).alias("lag_n"),
         F.max("event_at_utc").alias("last_event_at"),
+        F.min("event_at_utc").alias("first_event_at"),
     )
 
 
@@ -78,6 +79,7 @@ def event_stats(events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS) ->
         lag.alias("lag_sum"),
         F.when(lag.isNotNull(), one).otherwise(zero).alias("lag_n"),
         F.col("event_at_utc").alias("last_event_at"),
+        F.col("event_at_utc").alias("first_event_at"),
     )
 
 

@@ -92,28 +92,25 @@ def event_name_mix_weekly(events: DataFrame, users: DataFrame, accounts: DataFra
     )
 
 
-def user_engagement_summary(
-    events: DataFrame, users: DataFrame, accounts: DataFrame, user_weeks: DataFrame
-) -> DataFrame:
-    """Per user with events: first and last event, counts, clean active weeks and the last of them."""
-    timed = event_time_columns(events).filter(F.col("user_id").isNotNull())
-    per = timed.groupBy("user_id", "account_id").agg(
-        F.min("event_at_utc").alias("first_event_at_utc"),
-        F.max("event_at_utc").alias("last_event_at_utc"),
-        F.count("*").alias("n"),
-        F.count_if("is_key_event").alias("k"),
-        F.count_if("is_late_event").alias("late"),
-    )
-    weighted = row_multiplicity(per, users, accounts)
+def user_engagement_summary(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per user with events: first and last event, counts, clean active weeks and the last of them.
+
+    ``stats`` are ``event_week_stats`` of the events. Both halves come from
+    them: event counts weighted by how many enriched rows each event becomes,
+    and the clean active weeks from the user-weeks built on the same rows, so
+    the events are reduced once.
+    """
+    known = stats.filter(F.col("user_id").isNotNull())
+    weighted = row_multiplicity(known, users, accounts)
     m = F.col("m")
     summary = weighted.groupBy("user_id").agg(
-        F.min("first_event_at_utc").alias("first_event_at_utc"),
-        F.max("last_event_at_utc").alias("last_event_at_utc"),
-        F.sum(F.col("n") * m).alias("total_events"),
-        F.sum(F.col("k") * m).alias("key_events"),
-        F.sum(F.col("late") * m).alias("late_events"),
+        F.min("first_event_at").alias("first_event_at_utc"),
+        F.max("last_event_at").alias("last_event_at_utc"),
+        F.sum(F.col("n_events") * m).alias("total_events"),
+        F.sum(F.col("n_key") * m).alias("key_events"),
+        F.sum(F.col("n_late") * m).alias("late_events"),
     )
-    active = clean_active_user_weeks(user_weeks).groupBy("user_id").agg(
+    active = clean_active_user_weeks(user_weeks_from_stats(known, users, accounts)).groupBy("user_id").agg(
         F.count_distinct("activity_week_start_utc").alias("active_weeks"),
         F.max("activity_week_start_utc").alias("last_active_week_start_utc"),
     )

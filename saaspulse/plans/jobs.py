@@ -194,8 +194,8 @@ def event_name_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: first and last event, counts and clean active weeks."""
-    m = _model(spark, data_dir)
-    return engagement.user_engagement_summary(m.events, m.users, m.accounts, m.user_weeks)
+    m = _model(spark, data_dir).materialize("event_week_stats")
+    return engagement.user_engagement_summary(m.event_week_stats, m.users, m.accounts)
 
 
 def post_deactivation_activity(spark: SparkSession, data_dir: str) -> DataFrame:

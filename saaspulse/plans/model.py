@@ -107,9 +107,14 @@ class Model:
             self.tasks, self.projects, self.accounts, self.users, self.as_of, self.settings.outlier_due_days
         )
 
+    @cached_property
+    def event_week_stats(self) -> DataFrame:
+        """Events reduced to statistics per user, event account and event week."""
+        return activity.event_week_stats(self.events, self.settings.key_events)
+
     @cached_property
     def user_weeks(self) -> DataFrame:
-        return activity.user_week_activity(self.events, self.users, self.accounts, self.settings.key_events)
+        return activity.user_weeks_from_stats(self.event_week_stats, self.users, self.accounts)
 
     @cached_property
     def cohorts(self) -> DataFrame:
