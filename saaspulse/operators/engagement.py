@@ -196,11 +196,21 @@ def wau_as_of_ingestion_cutoff(
     events: DataFrame, users: DataFrame, accounts: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """WAU and events per week as known at an ingestion cutoff, against the final figures."""
-    # One reduction of the events serves both figures: statistics carry a flag
-    # for "arrived by the cutoff", and the figures at the cutoff keep only those.
+    # One reduction of the events serves both figures. For the figures at the
+    # cutoff, statistics of events that had not arrived count zero and cannot
+    # flag a week; a user-week left with no arrived events is then inactive and
+    # adds no events, so it changes neither figure.
     arrived = F.coalesce(F.col("ingested_at_utc") <= instant(cutoff), F.lit(False)).alias("arrived")
     stats = event_week_stats(events.withColumn("arrived", arrived), extra_keys=("arrived",))
-    at_cutoff = weekly_activity(user_weeks_from_stats(stats.filter("arrived"), users, accounts)).select(
+    zero = F.lit(0).cast("long")
+    known = F.col("arrived")
+    at_cutoff_stats = stats.select(
+        "user_id", "account_id", "activity_week_start_utc",
+        *[F.when(known, F.col(c)).otherwise(zero).alias(c) for c in ("n_events", "n_key", "n_supporting", "n_late", "lag_n")],
+        F.when(known, F.col("lag_sum")).alias("lag_sum"),
+        F.when(known, F.col("last_event_at")).alias("last_event_at"),
+    )
+    at_cutoff = weekly_activity(user_weeks_from_stats(at_cutoff_stats, users, accounts)).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_at_cutoff"),
         F.col("total_event_count").alias("events_at_cutoff"),
