@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saaspulse.llm.language_id import predict_languages
 from saaspulse.llm.license_scan import scan_licenses
 from saaspulse.llm.mixing import words_taken
+from saaspulse.llm.quality_rules import judge_documents
 from saaspulse.llm.sharding import shard_documents
+from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
 
 
@@ -32,3 +36,18 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of every document."""
     return shard_documents(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document."""
+    return predict_languages(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it and its host pass."""
+    return judge_documents(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
