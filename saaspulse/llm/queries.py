@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saaspulse.llm.language_id import predict_languages
 from saaspulse.llm.license_scan import scan_licenses
 from saaspulse.llm.mixing import words_taken
+from saaspulse.llm.near_duplicates import link_documents
 from saaspulse.llm.quality_rules import judge_documents
 from saaspulse.llm.sharding import shard_documents
 from saaspulse.llm.topk_search import nearest
@@ -51,3 +52,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85% of their three-word runs."""
+    return link_documents(_table(spark, data_dir, "documents"), words=3, similarity=0.85)
