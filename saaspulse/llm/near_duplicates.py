@@ -7,10 +7,12 @@ all places in a round or two; from round ``BINS`` on, each round fills one given
 no place stays empty. Two sketches agree at a place as often as the sets are alike.
 
 Places are joined into bands. Documents that share a band are candidates, and become
-linked only if their full sets are similar enough. Within a band's group, one document is
-compared with all others first, which settles a group of copies with few comparisons.
-Groups that still hold more than one component go on with more documents at a time, until
-no pair is left that could join two components.
+linked only if their full sets are similar enough. What a document holds alone bounds its
+similarity to any other, so many candidates need no comparison. Within a band's group, the
+document with the least of its own is compared with all others first: it is closest to
+what the group has in common, so this settles most groups of copies. Groups that still
+hold more than one component go on with more documents at a time, until no pair is left
+that could join two components.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from saaspulse.llm.text_blocks import LOWER, SPACE, Block, SpanHash, mix, repeat
 BINS = 128
 #: Chance that two documents just similar enough share no band.
 MISSED = 1e-6
-#: So many documents of a group are compared with all others in each later step.
-COMPARED = 16
+#: Up to so many documents of a group are compared with all others in each step; the last number holds for all further steps.
+COMPARED = (1, 16, 256)
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = 0xD6E8FEB86659FD93
 
@@ -138,18 +140,32 @@ def _alike(a: Column, b: Column, shared: Column, similarity: float) -> Column:
     return 1000 * shared >= round(1000 * similarity) * (a + b - shared)
 
 
-def _pairs(groups: DataFrame, compared: int, similarity: float) -> DataFrame:
-    """Pairs of some documents of each group with all others, where they could join two components."""
+def _with_common(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Add ``alone``, how many elements no other candidate holds; drop documents too much alone for any link."""
+    holders = sets.select("node", F.explode("elements").alias("element")).groupBy("element")
+    single = holders.agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    alone = stored(single.groupBy("node").agg(F.count(F.lit(1)).alias("alone")), "held_alone")
+    counted = groups.join(alone, "node", "left").fillna(0, ["alone"])
+    return counted.where(_alike(F.col("n"), F.col("n") - F.col("alone"), F.col("n") - F.col("alone"), similarity))
+
+
+def _hubs(groups: DataFrame, compared: int) -> DataFrame:
+    """Of each group, up to so many documents with the least of their own."""
     part = F.pmod(F.xxhash64("node"), F.lit(compared))
-    hubs = groups.groupBy("band", part.alias("part")).agg(F.min(F.struct("node", "n", "component")).alias("hub"))
+    return groups.groupBy("band", part.alias("part")).agg(F.min(F.struct("alone", "node", "n", "component")).alias("hub")).drop("part")
+
+
+def _pairs(groups: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of these documents (``b``) with all others of their group (``a``), where they could join two components."""
     met = groups.join(hubs, "band").where("component != hub.component")
-    met = met.where(_alike(F.col("n"), F.col("hub.n"), F.least("n", "hub.n"), similarity))
-    return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    most = F.least(F.col("n") - F.col("alone"), F.col("hub.n") - F.col("hub.alone"))
+    return met.where(_alike(F.col("n"), F.col("hub.n"), most, similarity)).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    left = sets.toDF("a", "left")
+    right = sets.toDF("b", "right").join(pairs.select("b").distinct(), "b", "left_semi")
     shared = F.size(F.array_intersect("left", "right"))
     return pairs.join(left, "a").join(right, "b").where(_alike(F.size("left"), F.size("right"), shared, similarity)).select("a", "b")
 
@@ -182,10 +198,13 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     texts = docs.join(stored(asked.select("asked_id"), "compared_ids"), F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
     sets = stored(shingle_sets(texts, words).dropDuplicates(["node"]), "full_sets")
 
+    groups = stored(_with_common(groups, sets, similarity), "band_groups")
+
     components = nodes.select("node", F.col("node").alias("component"), "doc_id")
-    tested, compared = None, 1
+    tested, step = None, 0
     while not groups.isEmpty():
-        pairs = _pairs(groups, compared, similarity)
+        hubs = stored(_hubs(groups, COMPARED[min(step, len(COMPARED) - 1)]), "compared")
+        pairs = _pairs(groups, hubs, similarity)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
         links = _confirmed(pairs, sets, similarity)
@@ -194,11 +213,10 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         labels = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
         components = _relabelled(components, labels)
         # The documents compared with their whole group are done with it.
-        part = F.pmod(F.xxhash64("node"), F.lit(compared))
-        done = groups.groupBy("band", part.alias("part")).agg(F.min("node").alias("node")).select("band", "node")
-        left = stored(_relabelled(groups.join(done, ["band", "node"], "left_anti"), labels), "open_groups")
+        left = groups.join(hubs.select("band", F.col("hub.node").alias("node")), ["band", "node"], "left_anti")
+        left = stored(_relabelled(left, labels), "open_groups")
         mixed = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        groups, compared = stored(left.join(mixed, "band", "left_semi"), "band_groups"), COMPARED
+        groups, step = stored(left.join(mixed, "band", "left_semi"), "band_groups"), step + 1
 
     components = stored(components, "components")
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
