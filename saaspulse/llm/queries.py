@@ -10,6 +10,7 @@ from saaspulse.llm.license_scan import scan_licenses
 from saaspulse.llm.mixing import words_taken
 from saaspulse.llm.near_duplicates import link_documents
 from saaspulse.llm.quality_rules import judge_documents
+from saaspulse.llm.repeated_passages import measure_repeats
 from saaspulse.llm.sharding import shard_documents
 from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
@@ -57,3 +58,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 85% of their three-word runs."""
     return link_documents(_table(spark, data_dir, "documents"), words=3, similarity=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if passages of 100 bytes are kept only where they stand first."""
+    return measure_repeats(_table(spark, data_dir, "documents"))
