@@ -104,7 +104,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def sketch_documents(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the hash of the whole set as ``node``, and its ``bands`` (none for an empty set)."""
+    """``doc_id``, the text's hash as ``text_key``, ``n_shingles``, the hash of the whole set as ``node``, and its ``bands`` (none for an empty set)."""
     size = band_rows(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +114,11 @@ def sketch_documents(docs: DataFrame, words: int, similarity: float) -> DataFram
                 n = np.bincount(row, minlength=block.rows)
                 bands = _bands(sketch(elements, row, block.rows)[n > 0], size)
                 node = _set_hash(elements, row, block.rows).view(np.int64)
-                columns = [pa.array(n.astype(np.int64)), pa.array(node), _lists(bands.ravel(), (n > 0) * (BINS // size))]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, block.rows), *columns], ["doc_id", "n_shingles", "node", "bands"])
+                columns = [batch["text_key"].slice(block.first, block.rows), pa.array(n.astype(np.int64)), pa.array(node), _lists(bands.ravel(), (n > 0) * (BINS // size))]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, block.rows), *columns], ["doc_id", "text_key", "n_shingles", "node", "bands"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    fields = [texts.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType())]
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    fields = [texts.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("text_key", "n_shingles", "node")]]
     return texts.mapInArrow(run, T.StructType([*fields, T.StructField("bands", T.ArrayType(T.LongType()))]))
 
 
@@ -180,7 +180,8 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """Near-duplicate component of every document.
 
     Returns ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (the smallest
-    ``doc_id`` that links reach, its own included) and ``kept`` (whether that is itself).
+    ``doc_id`` that links reach, its own included), ``kept`` (whether that is itself) and the
+    text's hash as ``text_key``.
     Words are runs without white space, in lower case (A-Z only). Documents without words
     are linked with nothing. Rows that repeat a key are compared by their texts; a row
     without a key is kept only if no keyed document is linked to it.
@@ -221,7 +222,21 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     components = stored(components, "components")
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     reached = components.join(smallest, "component").select("node", "component_id")
-    joined = sketches.select("doc_id", "n_shingles", "node").join(reached, "node", "left")
+    joined = sketches.select("doc_id", "text_key", "n_shingles", "node").join(reached, "node", "left")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    linked = joined.select("doc_id", "n_shingles", component_id.alias("component_id"))
-    return linked.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+    linked = joined.select("doc_id", "text_key", "n_shingles", component_id.alias("component_id"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
+    return linked.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One document of each component, the one with the smallest ``doc_id``, with its own columns.
+
+    Of identical rows under one key one stays.
+    """
+    kept = link_documents(docs, words, similarity).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+    kept = stored(kept.agg(F.count(F.lit(1)).alias("_times")), "kept_documents")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    joined = docs.join(kept, same)
+    repeated = joined.where("_times > 1").dropDuplicates(["_id", "_text"])
+    return joined.where("_times = 1").union(repeated).select(*[f"`{c}`" for c in docs.columns])

@@ -11,6 +11,7 @@ from saaspulse.llm.mixing import words_taken
 from saaspulse.llm.near_duplicates import link_documents
 from saaspulse.llm.quality_rules import judge_documents
 from saaspulse.llm.repeated_passages import measure_repeats
+from saaspulse.llm.segmentation import Vocabulary, sample_segmentations
 from saaspulse.llm.sharding import shard_documents
 from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
@@ -63,3 +64,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses if passages of 100 bytes are kept only where they stand first."""
     return measure_repeats(_table(spark, data_dir, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different sampled tokenisations of every document."""
+    return sample_segmentations(_table(spark, data_dir, "documents"), Vocabulary.load())
