@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saaspulse.llm.bloom import likely_in
 from saaspulse.llm.components import connected_components
 from saaspulse.llm.storage import stored
 from saaspulse.llm.text_blocks import LOWER, SPACE, Block, SpanHash, mix, repeated, text_blocks
@@ -196,7 +197,9 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     groups = stored(members.join(shared, "band").withColumn("component", F.col("node")), "band_groups")
     asked = groups.select("node").distinct().join(nodes.select("node", F.col("doc_id").alias("asked_id")), "node")
-    texts = docs.join(stored(asked.select("asked_id"), "compared_ids"), F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
+    asked = stored(asked.select("asked_id"), "compared_ids")
+    likely = docs.where(F.col("doc_id").isNull() | likely_in(asked, F.col("doc_id")))
+    texts = likely.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
     sets = stored(shingle_sets(texts, words).dropDuplicates(["node"]), "full_sets")
 
     groups = stored(_with_common(groups, sets, similarity), "band_groups")

@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saaspulse.llm.bloom import likely_in
 from saaspulse.llm.storage import stored
 from saaspulse.llm.text_blocks import Block, SpanHash, text_blocks
 
@@ -33,10 +34,12 @@ from saaspulse.llm.text_blocks import Block, SpanHash, text_blocks
 PASSAGE = 100
 #: Bytes of a trigger string.
 TRIGGER = 32
+SIDE = (PASSAGE - TRIGGER) // 2
 #: Longer texts are parsed in pieces of so many bytes, to bound memory.
 PIECE = 1 << 22
 _OTHER_BASE = 0xA0761D6478BD642F
 _PLACE_BITS = 23
+_SIDE_BITS = np.uint64(0xFFFF)
 
 
 def _pieces(block: Block) -> Iterator[tuple[Block, int]]:
@@ -51,15 +54,20 @@ def _pieces(block: Block) -> Iterator[tuple[Block, int]]:
 
 
 def parse(block: Block) -> tuple[np.ndarray, ...]:
-    """Phrases of a block: trigger hash, content hash, text, first start and number of starts.
+    """Phrases of a block: trigger hash, content hash, sides, text, first start and number of starts.
 
     The trigger of a passage is its substring of ``TRIGGER`` bytes with the smallest hash,
     the first of equal ones. Neighbouring starts with the same trigger form a phrase.
+
+    The rest of a passage lies left and right of the trigger, at least ``SIDE`` bytes of it on
+    one side. ``sides`` has 16 bits of the hash of the trigger with as much on the left, and
+    16 with as much on the right, so phrases that agree in neither share no passage. A side
+    that no passage of the phrase covers so far gets bits that stand for the phrase alone.
     """
     none = np.zeros(0, np.int64)
     n = len(block.data) - PASSAGE + 1
     if n <= 0:
-        return none.view(np.uint64), none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none.view(np.uint64), none, none, none, none
     spans = SpanHash(block.data)
     trigger = spans.windows(TRIGGER)
     # The smallest of all substrings of a passage, with its place in the low bits.
@@ -80,7 +88,14 @@ def parse(block: Block) -> tuple[np.ndarray, ...]:
     start, end = bounds[:-1], bounds[1:]
     keep = valid[start]
     start, end = start[keep], end[keep]
-    return trigger[place[start]], spans.of(start, end + PASSAGE - 1), row[start], start - block.starts[row[start]], end - start
+    at, phrase = place[start], spans.of(start, end + PASSAGE - 1)
+    left, right = phrase & _SIDE_BITS, (phrase >> np.uint64(16)) & _SIDE_BITS
+    wide = np.flatnonzero(at - start >= SIDE)
+    left[wide] = spans.of(at[wide] - SIDE, at[wide] + TRIGGER) & _SIDE_BITS
+    wide = np.flatnonzero(end - 1 + PASSAGE >= at + TRIGGER + SIDE)
+    right[wide] = spans.of(at[wide], at[wide] + TRIGGER + SIDE) & _SIDE_BITS
+    sides = (left | right << np.uint64(16)).astype(np.uint32).view(np.int32)
+    return trigger[at], phrase, sides, row[start], start - block.starts[row[start]], end - start
 
 
 def _parsed(texts: DataFrame) -> DataFrame:
@@ -90,12 +105,13 @@ def _parsed(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for whole in text_blocks(batch["text"]):
                 for block, offset in _pieces(whole):
-                    trigger, phrase, row, start, n = parse(block)
+                    trigger, phrase, sides, row, start, n = parse(block)
                     at = pa.array(row + block.first)
-                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array((start + offset).astype(np.int64)), pa.array(n.astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *numbers], ["doc_id", "row", "trigger", "phrase", "start", "n"])
+                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(sides), pa.array((start + offset).astype(np.int64)), pa.array(n.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *numbers], ["doc_id", "row", "trigger", "phrase", "sides", "start", "n"])
 
-    fields = [texts.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("row", "trigger", "phrase", "start")], T.StructField("n", T.IntegerType())]
+    kinds = {"row": T.LongType(), "trigger": T.LongType(), "phrase": T.LongType(), "sides": T.IntegerType(), "start": T.LongType(), "n": T.IntegerType()}
+    fields = [texts.schema["doc_id"], *[T.StructField(c, kind) for c, kind in kinds.items()]]
     return texts.mapInArrow(run, T.StructType(fields))
 
 
@@ -164,20 +180,29 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def _row(doc_id: str = "doc_id", text: str = "text"):
-    """What tells documents apart: key and text, so that texts under a repeated key stay separate."""
-    return F.xxhash64(doc_id, F.coalesce(F.col(text), F.lit("")))
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which tells documents apart: the key, or a hash with the text where a key is missing or repeated."""
+    again = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_times")).where("_times > 1 OR _id IS NULL")
+    joined = docs.join(stored(again, "repeated_keys"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    row = F.when(F.col("_times").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    return joined.withColumn("row", row).drop("_id", "_times")
 
 
-def repeats_removed(docs: DataFrame) -> DataFrame:
-    """The documents that lose text: ``row`` (see ``_row``), ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
+def repeats_removed(keyed: DataFrame) -> DataFrame:
+    """The documents that lose text: ``row``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
 
-    The counts and the hash are exact to the byte; ``kept_text`` keeps characters whole.
+    Takes ``doc_id``, ``text`` and ``row``. The counts and the hash are exact to the byte;
+    ``kept_text`` keeps characters whole.
     """
-    texts = docs.select("doc_id", _row().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = keyed.select("doc_id", "row", F.coalesce("text", F.lit("")).alias("text"))
     place = F.struct(F.col("doc_id").isNull().alias("keyless"), "doc_id", "row", "start")
-    phrase = F.struct("phrase", "n")
-    by_trigger, by_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase", "n")
+    by_phrase = Window.partitionBy("trigger", "phrase")
+    by_left = Window.partitionBy("trigger", F.col("sides").bitwiseAND(F.lit(0xFFFF)))
+    by_right = Window.partitionBy("trigger", F.shiftrightunsigned("sides", 16))
+
+    def several(window) -> Column:
+        return F.min("phrase").over(window) != F.max("phrase").over(window)
+
     # One shuffle by trigger serves all of this. A document spreads over its many triggers, so groups
     # of copies do too.
     compared = _parsed(texts).select(
@@ -186,11 +211,12 @@ def repeats_removed(docs: DataFrame) -> DataFrame:
         "n",
         "trigger",
         (F.min(place).over(by_phrase) == place).alias("first"),
-        (F.min(phrase).over(by_trigger) != F.max(phrase).over(by_trigger)).alias("several"),
+        (several(by_left) | several(by_right)).alias("several"),
     )
     found = stored(compared.where("NOT first OR several"), "repeated_phrases")
     phrases = F.collect_list(F.struct("start", "n", "trigger", F.col("first").alias("open"))).alias("phrases")
-    touched = stored(texts.dropDuplicates(["row"]).join(found.groupBy("row").agg(phrases), "row"), "touched_texts")
+    by_text = stored(found.groupBy("row").agg(phrases), "phrases_by_text")
+    touched = stored(texts.where(likely_in(by_text.select("row"), F.col("row"))).join(by_text, "row"), "touched_texts")
     by_passage = Window.partitionBy("trigger", "passage")
     again = _suffixes(touched).select("row", "start", F.lit(1).alias("n"), (F.min(place).over(by_passage) == place).alias("first")).where("NOT first")
     starts = found.where("NOT first").select("row", "start", "n").union(again.select("row", "start", "n"))
@@ -209,9 +235,9 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     key count as documents of their own, identical rows as one. Missing and short texts lose
     nothing.
     """
-    text = F.coalesce("text", F.lit(""))
-    sizes = docs.select("doc_id", _row().alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("sha256"))
-    removed = stored(repeats_removed(docs).drop("kept_text"), "removed")
+    text, docs = F.coalesce("text", F.lit("")), _with_row(docs.select("doc_id", "text"))
+    sizes = docs.select("doc_id", "row", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("sha256"))
+    removed = stored(repeats_removed(docs).drop("kept_text").dropDuplicates(["row"]), "removed")
     none = F.lit(0).cast("long")
     return sizes.join(removed, "row", "left").select(
         "doc_id",
@@ -224,6 +250,11 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of ``text``; other columns stay as they are."""
-    removed = stored(repeats_removed(docs).select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept")), "removed")
-    joined = docs.withColumn("_row", _row()).join(removed, "_row", "left")
-    return joined.select(*[F.coalesce("_kept", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    keyed = _with_row(docs.select("doc_id", "text", whole))
+    removed = stored(repeats_removed(keyed).select("row", "kept_text").dropDuplicates(["row"]), "removed")
+    cut = F.when(F.col("kept_text").isNotNull(), F.col("kept_text")).otherwise(F.col("doc.text"))
+    changed = likely_in(removed.select("row"), F.col("row"))
+    joined = keyed.where(changed).select("row", "doc").join(removed, "row", "left").select("doc", cut.alias("cut"))
+    every = joined.union(keyed.where(~changed).select("doc", "doc.text"))
+    return every.select(*[F.col("cut").alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saaspulse.llm import bloom
 from saaspulse.llm.storage import stored
 
 #: (host, start of the path, verdict)
@@ -27,11 +28,6 @@ RULES = (
 #: Parts of host names that mark advertising, adult and gambling sites.
 UNWANTED_PARTS = ("ad", "ads", "adserver", "adult", "banner", "bet", "bets", "casino", "gambling", "poker", "porn", "sex", "tracker", "xxx")
 
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 5
-#: A filter of at most so many 64-bit words (8 MB) is sent to every task; a larger one is joined by word number.
-WORDS_SENT = 1 << 20
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case (A-Z only) and path of a URL; both empty without ``://``."""
@@ -51,20 +47,6 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return rule, verdict
 
 
-def _word(key: Column, level: int, words: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(2 * level)), F.lit(words))
-
-
-def _mask(key: Column, level: int) -> Column:
-    """The bits of a key in its 64-bit word."""
-    h = F.xxhash64(key, F.lit(2 * level + 1))
-    mask = F.lit(0).cast("long")
-    for i in range(BITS_PER_KEY):
-        bit = F.shiftright(h, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return mask
-
-
 class BloomCascade:
     """Exact test of keys against a list, for keys out of a known universe."""
 
@@ -73,21 +55,17 @@ class BloomCascade:
         self.levels: list[tuple[DataFrame, int]] = []
         inside, outside = universe.where("listed").select("key"), universe.where("NOT listed").select("key")
         while (n := inside.count()) > 0:
-            level, words = len(self.levels), -(-n // KEYS_PER_WORD)
-            bits = inside.groupBy(_word(F.col("key"), level, words).alias("word")).agg(F.bit_or(_mask(F.col("key"), level)).alias("bits"))
-            self.levels.append((stored(bits, "filter_level"), words))
+            level = len(self.levels)
+            self.levels.append(bloom.filter_words(inside, n, level))
             passed = stored(self._tested(outside, level).where("passes").select("key"), "passed_wrongly")
             inside, outside = passed, inside
 
     def _tested(self, df: DataFrame, level: int) -> DataFrame:
         """Add ``passes``: whether ``key`` passes the filter of one level."""
         bits, words = self.levels[level]
-        at, mask = _word(F.col("key"), level, words), _mask(F.col("key"), level)
-        if words <= WORDS_SENT:
-            every = df.sparkSession.range(words).withColumnRenamed("id", "word").join(bits, "word", "left")
-            ordered = F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits"))))
-            held = F.get(every.agg(F.transform(ordered, lambda w: w["bits"])).scalar(), at.cast("int"))
-            return df.withColumn("passes", held.bitwiseAND(mask) == mask)
+        if words <= bloom.WORDS_SENT:
+            return df.withColumn("passes", bloom.passes(bits, words, F.col("key"), level))
+        at, mask = bloom.word_of(F.col("key"), level, words), bloom.mask_of(F.col("key"), level)
         joined = df.withColumn("_at", at).join(bits.withColumnRenamed("word", "_at"), "_at", "left")
         return joined.withColumn("passes", F.coalesce(F.col("bits").bitwiseAND(mask) == mask, F.lit(False))).drop("_at", "bits")
 

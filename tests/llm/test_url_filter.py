@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from saaspulse.llm import url_filter
+from saaspulse.llm import bloom
 from saaspulse.llm.url_filter import BloomCascade, judge_pages
 
 
 @pytest.mark.parametrize("sent", [1 << 20, 0])
 @pytest.mark.parametrize("listed", ["id % 10 = 0", "false", "true"])
 def test_cascade_is_exact_for_every_key_of_the_universe(spark, monkeypatch, sent, listed):
-    monkeypatch.setattr(url_filter, "WORDS_SENT", sent)
+    monkeypatch.setattr(bloom, "WORDS_SENT", sent)
     universe = spark.range(3000).select(F.concat(F.lit("host"), "id").alias("key"), F.expr(listed).alias("on_list"))
     cascade = BloomCascade(universe.withColumnRenamed("on_list", "listed"))
     assert cascade.listed(universe).where("listed != on_list").count() == 0
