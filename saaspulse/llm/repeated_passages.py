@@ -33,12 +33,13 @@ from saaspulse.llm.text_blocks import Block, SpanHash, text_blocks
 #: Bytes that two passages must share.
 PASSAGE = 100
 #: Bytes of a trigger string.
-TRIGGER = 32
+TRIGGER = 16
 SIDE = (PASSAGE - TRIGGER) // 2
 #: Longer texts are parsed in pieces of so many bytes, to bound memory.
 PIECE = 1 << 22
 _OTHER_BASE = 0xA0761D6478BD642F
 _PLACE_BITS = 23
+_RUN_BITS = 7  # a phrase has fewer than 128 starts
 _SIDE_BITS = np.uint64(0xFFFF)
 
 
@@ -99,7 +100,7 @@ def parse(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def _parsed(texts: DataFrame) -> DataFrame:
-    """The parse: one row for each phrase, with its document and place."""
+    """The parse: one row for each phrase, with its document; ``run`` is its first start and number of starts in one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +108,10 @@ def _parsed(texts: DataFrame) -> DataFrame:
                 for block, offset in _pieces(whole):
                     trigger, phrase, sides, row, start, n = parse(block)
                     at = pa.array(row + block.first)
-                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(sides), pa.array((start + offset).astype(np.int64)), pa.array(n.astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *numbers], ["doc_id", "row", "trigger", "phrase", "sides", "start", "n"])
+                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(sides), pa.array((start + offset) << _RUN_BITS | n)]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *numbers], ["doc_id", "row", "trigger", "phrase", "sides", "run"])
 
-    kinds = {"row": T.LongType(), "trigger": T.LongType(), "phrase": T.LongType(), "sides": T.IntegerType(), "start": T.LongType(), "n": T.IntegerType()}
+    kinds = {"row": T.LongType(), "trigger": T.LongType(), "phrase": T.LongType(), "sides": T.IntegerType(), "run": T.LongType()}
     fields = [texts.schema["doc_id"], *[T.StructField(c, kind) for c, kind in kinds.items()]]
     return texts.mapInArrow(run, T.StructType(fields))
 
@@ -205,12 +206,13 @@ def repeats_removed(keyed: DataFrame) -> DataFrame:
 
     # One shuffle by trigger serves all of this. A document spreads over its many triggers, so groups
     # of copies do too.
-    compared = _parsed(texts).select(
+    at = F.struct(F.col("doc_id").isNull().alias("keyless"), "doc_id", "row", "run")
+    compared = _parsed(texts).repartition("trigger").select(
         "row",
-        "start",
-        "n",
+        F.shiftright("run", _RUN_BITS).alias("start"),
+        F.col("run").bitwiseAND(F.lit((1 << _RUN_BITS) - 1)).cast("int").alias("n"),
         "trigger",
-        (F.min(place).over(by_phrase) == place).alias("first"),
+        (F.min(at).over(by_phrase) == at).alias("first"),
         (several(by_left) | several(by_right)).alias("several"),
     )
     found = stored(compared.where("NOT first OR several"), "repeated_phrases")
