@@ -210,7 +210,8 @@ def wau_as_of_ingestion_cutoff(
         F.when(known, F.col("lag_sum")).alias("lag_sum"),
         F.when(known, F.col("last_event_at")).alias("last_event_at"),
     )
-    at_cutoff = weekly_activity(user_weeks_from_stats(at_cutoff_stats, users, accounts)).select(
+    arrived_weeks = user_weeks_from_stats(at_cutoff_stats, users, accounts).where("total_event_count > 0")
+    at_cutoff = weekly_activity(arrived_weeks).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_at_cutoff"),
         F.col("total_event_count").alias("events_at_cutoff"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saaspulse.functions import instant, week_start
-from saaspulse.operators.activity import USER_ACTIVITY_WEEKLY_COLUMNS, USER_WEEK_GRAIN, user_activity_weekly, user_week_activity
+from saaspulse.operators.activity import USER_ACTIVITY_WEEKLY_COLUMNS, user_activity_weekly, user_week_activity
 from saaspulse.plans.upsert import (
     create_table,
     read_marker,
@@ -104,7 +104,9 @@ def merge_late_events_user_weeks(
         "left_semi",
     ).drop("__week")
     updates = user_week_activity(affected, users, accounts)
-    upsert_weeks(spark, table_path, updates, USER_WEEK_GRAIN, "activity_week_start_utc", f"{work}/merged")
+    # A user's role or an account's segment may have changed since, so whole user-weeks are replaced.
+    replaced = ("user_id", "account_id", "activity_week_start_utc")
+    upsert_weeks(spark, table_path, updates, replaced, "activity_week_start_utc", f"{work}/merged")
     write_marker(spark, state_path, "ingested_cutoff", resolve_as_of(cutoff))
     return True
 

@@ -78,8 +78,13 @@ def export_raw_csv(tables, out_dir: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One CSV folder conformed to the table's raw schema by header name."""
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    """One CSV folder conformed to the table's raw schema by header name.
+
+    Spark takes the column order of a folder from one file, so a file whose header
+    differs fails the job instead of filling the wrong columns.
+    """
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).schema
+    text = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(header).csv(path)
     return conform(text, table, RAW_SCHEMAS[table])
 
 

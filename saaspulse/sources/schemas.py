@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,19 @@ def _parse_text(col, dtype: T.DataType):
     return col.try_cast(dtype)
 
 
+def _same_value(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """The value in another type if nothing is lost or made up, else NULL.
+
+    Numbers are not times or truth values, and a fraction is not a whole number.
+    """
+    if isinstance(source, (T.NumericType, T.BooleanType)) and isinstance(target, (T.TimestampType, T.TimestampNTZType, T.BooleanType)):
+        return F.lit(None).cast(target)
+    if isinstance(source, T.BooleanType) and isinstance(target, T.NumericType):
+        return F.lit(None).cast(target)
+    parsed = col.try_cast(target)
+    return F.when(parsed.try_cast(source) == col, parsed)
+
+
 def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Select the table's columns by name and give each its schema type.
 
@@ -88,7 +101,7 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
             parsed = _parse_text(raw, target)
         else:
             raw = col
-            parsed = col.try_cast(target)
+            parsed = _same_value(col, source, target)
         message = F.concat(
             F.lit(f"{table}: column {name} has a value that is not {target.simpleString()}: "),
             raw.cast("string"),
