@@ -31,7 +31,7 @@ SAMPLES = 2
 BYTE_SCORE = -25.0
 #: Sets of paths less likely than this, next to those already taken, are not searched.
 LEAST_REST = 1e-6
-_MARK = 1 << 20
+_MARK_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -65,11 +65,12 @@ class Vocabulary:
                 rank += 1
                 groups.setdefault(len(pieces[-1]), []).append((i, -np.log(rank + 10.0) - np.log(np.log(model.vocab_size()))))
         by_length = {}
-        for length, found in groups.items():
-            keys = SpanHash(np.frombuffer(b"".join(pieces[i] for i, _ in found), np.uint8)).windows(length)[::length]
+        # Long pieces first: they are the likeliest, so sampling mostly stops at the first one.
+        for length, found in sorted(groups.items(), reverse=True):
+            keys = SpanHash(np.frombuffer(b"".join(pieces[i] for i, _ in found), np.uint8)).raw_windows(length)[::length]
             order = np.argsort(keys)
-            marks = np.zeros(_MARK, bool)
-            marks[(keys & np.uint64(_MARK - 1)).astype(np.int64)] = True
+            marks = np.zeros(1 << _MARK_BITS, bool)
+            marks[(keys >> np.uint64(64 - _MARK_BITS)).view(np.int64)] = True
             by_length[length] = (keys[order], np.array([i for i, _ in found], np.int32)[order], np.array([s for _, s in found])[order], marks)
         return cls(pieces, byte_ids, by_length)
 
@@ -87,8 +88,8 @@ class Lattice:
         spans = SpanHash(data)
         places, ids, scores, sizes = [], [], [], []
         for length, (keys, piece, score, marks) in vocabulary.by_length.items():
-            hashes = spans.windows(length)
-            maybe = np.flatnonzero(marks[(hashes & np.uint64(_MARK - 1)).astype(np.int64)])
+            hashes = spans.raw_windows(length)
+            maybe = np.flatnonzero(marks[(hashes >> np.uint64(64 - _MARK_BITS)).view(np.int64)])
             maybe = maybe[maybe + length <= end[maybe]]
             at = np.minimum(np.searchsorted(keys, hashes[maybe]), len(keys) - 1)
             hit = keys[at] == hashes[maybe]
@@ -109,7 +110,7 @@ class Lattice:
         place, piece, score, size = map(np.concatenate, (places, ids, scores, sizes))
         # From the ends of the words backward: the log-probability of all ways to finish.
         left = (end - np.arange(n))[place]
-        order = np.lexsort((place, left))
+        order = np.argsort(left * (n + 1) + place, kind="stable")
         place, piece, score, size, left = (x[order] for x in (place, piece, score, size, left))
         to_end = np.zeros(n + 1)
         ends = np.zeros(n + 1, bool)
@@ -168,9 +169,13 @@ class Draw:
     def words(self, a: int, b: int) -> Draw:
         return Draw(self.log_p[a:b], self.code[a:b], self.pieces[self.bounds[a] : self.bounds[b]], self.bounds[a : b + 1] - self.bounds[a])
 
-    def joined(self, other: Draw) -> Draw:
-        bounds = np.concatenate((self.bounds, other.bounds[1:] + self.bounds[-1]))
-        return Draw(*(np.concatenate((getattr(self, c), getattr(other, c))) for c in ("log_p", "code", "pieces")), bounds)
+    def replaced(self, at: int, word: Draw, start: Draw) -> Draw:
+        """This path with another way to write one word, after the start of another path."""
+        a, b = start.bounds[at], self.bounds[at + 1]
+        pieces = np.concatenate((start.pieces[:a], word.pieces, self.pieces[b:]))
+        log_p = np.concatenate((start.log_p[:at], word.log_p, self.log_p[at + 1 :]))
+        code = np.concatenate((start.code[:at], word.code, self.code[at + 1 :]))
+        return Draw(log_p, code, pieces, np.concatenate((start.bounds[: at + 1], self.bounds[at + 1 :] + (a + len(word.pieces) - b))))
 
 
 def _uniform(key: int, n: int) -> np.ndarray:
@@ -197,7 +202,7 @@ def distinct_paths(fresh: list[Draw], redraw, key: int) -> list[tuple[Draw, floa
             word = path.words(at, at + 1)
             if word.code[0] in without:
                 word = redraw(at, salt, without)
-            path = parent.words(0, at).joined(word).joined(path.words(at + 1, n))
+            path = path.replaced(at, word, parent)
         before = np.concatenate(([0.0], np.cumsum(path.log_p)))
         found.append((path, float(before[-1])))
         if not n:

@@ -103,10 +103,14 @@ class SpanHash:
         raw = (self._sums[end] - self._sums[begin]) * self._inverse[begin]
         return mix(raw + (end - begin).astype(np.uint64))
 
-    def windows(self, width: int) -> np.ndarray:
-        """Hash of the span of one width from every byte that has room for it."""
+    def raw_windows(self, width: int) -> np.ndarray:
+        """Hash of the span of one width from every byte that has room for it; only its high bits are even."""
         n = max(0, len(self._sums) - width)
-        return mix((self._sums[width:] - self._sums[:n]) * self._inverse[:n]) if n else np.zeros(0, np.uint64)
+        return (self._sums[width:] - self._sums[:n]) * self._inverse[:n] if n else np.zeros(0, np.uint64)
+
+    def windows(self, width: int) -> np.ndarray:
+        """The same with all bits even."""
+        return mix(self.raw_windows(width))
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
