@@ -3,26 +3,26 @@
 Every random draw is a hash of (seed, field name, row key), so a row's values
 do not depend on how the data is partitioned or on the order of evaluation:
 the same configuration gives the same tables on a laptop or a cluster. Child
-rows are made by exploding a per-parent count, and child ids are
-``parent number x maximum fan-out + position``, which needs no global sort.
+rows are made by exploding a per-parent count. A child's id is its parent's
+whole id with its position, so any parent ids will do, and no sort is needed.
 
 Actors (project owners, task creators and assignees, event users) are drawn
-uniformly from the account's users. An account may own a large share of all
-users, so its members are spread over hash buckets of at most about
-``MEMBERS_PER_BUCKET`` users, and a pick is a bucket draw followed by an index
-draw, joined on (account, bucket, index): no window or join key ever holds a
-whole large account.
+uniformly from the account's users. Each user has a rank within the account,
+and a pick draws a rank. As an account may own a large share of all users,
+ranks are counted within ranges of the users' hashes and then shifted by the
+sizes of the ranges before: no window or join key holds a whole large account.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MEMBERS_PER_BUCKET = 1000
+#: An account's users are ranked in 2**RANGE_BITS parts; the ranks are the same for any number.
+RANGE_BITS = 12
 SECONDS_PER_DAY = 86_400
 
 
@@ -127,14 +127,47 @@ def _id(prefix: str, number: Column) -> Column:
     return F.format_string(f"{prefix}%09d", number)
 
 
-def id_number(c: str) -> Column:
-    """The number in an id such as ``acc_000000042``."""
-    return F.regexp_extract(F.col(c), r"(\d+)$", 1).try_cast("long")
+def _children(parents: DataFrame, key: str, prefix: str, cfg: GeneratorConfig, count_name: str, count: tuple[int, int]) -> DataFrame:
+    """A number of children for each parent, with ``__k``, an id no other child has.
+
+    Of rows that repeat a parent's key the smallest counts; rows without key or creation time have no children.
+    """
+    others = [c for c in parents.columns if c != key]
+    known = parents.where(F.col(key).isNotNull() & F.col("created_at_utc").isNotNull())
+    one = known.groupBy(key).agg(F.min(F.struct(*others)).alias("__row")).select(key, "__row.*")
+    position = F.explode(F.sequence(F.lit(1), integer(cfg, count_name, F.col(key), *count)))
+    return one.select("*", position.alias("__pos")).withColumn(
+        "__k", F.concat(F.lit(prefix), F.col(key), F.format_string("_%02d", "__pos"))
+    )
 
 
 # Accounts and users -------------------------------------------------------------------------------
 
 
+def config_like(accounts: DataFrame, cfg: GeneratorConfig = DEFAULT_CONFIG) -> GeneratorConfig:
+    """The configuration with the number of accounts, and the shares and seats of its tiers and regions, as in ``accounts``.
+
+    Where no account has one of its tiers (or regions), the configured shares stay.
+    """
+    plans, regions = [name for name, _, _ in cfg.plans], [name for name, _ in cfg.regions]
+    tier, seats = F.col("plan_tier"), F.col("seats_purchased")
+    found = accounts.agg(
+        F.count(F.lit(1)),
+        *[F.count_if(tier == p) for p in plans],
+        *[F.count_if(F.col("region") == r) for r in regions],
+        *[edge(F.when(tier == p, seats)) for p in plans for edge in (F.min, F.max)],
+    ).first()
+    n, in_plan, rest = found[0], found[1 : 1 + len(plans)], found[1 + len(plans) :]
+    in_region, ranges = rest[: len(regions)], rest[len(regions) :]
+    out = replace(cfg, n_accounts=n)
+    if sum(in_plan):
+        seats_of = [cfg.plans[i][2] if ranges[2 * i] is None else (ranges[2 * i], ranges[2 * i + 1]) for i in range(len(plans))]
+        out = replace(out, plans=tuple((p, in_plan[i] / sum(in_plan), seats_of[i]) for i, p in enumerate(plans)))
+    if sum(in_region):
+        out = replace(out, regions=tuple((r, in_region[i] / sum(in_region)) for i, r in enumerate(regions)))
+    return out
+
+
 def generate_accounts(spark: SparkSession, n: int, cfg: GeneratorConfig = DEFAULT_CONFIG, partitions: int | None = None) -> DataFrame:
     """``n`` accounts: tier by share with seats by tier, region by share, created within the window, active."""
     rows = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
@@ -162,29 +195,19 @@ def generate_users(accounts: DataFrame, cfg: GeneratorConfig = DEFAULT_CONFIG) -
     A user is eligible for deactivation when activated at least 7 days before
     the window ends; deactivation falls between activation + 7 days and the end.
     """
-    low, high = cfg.users_per_account
-    acc = accounts.select(
-        "account_id", id_number("account_id").alias("acc_no"), F.col("created_at_utc").alias("acc_created")
-    ).filter(F.col("acc_no").isNotNull() & F.col("acc_created").isNotNull())
-    ak = F.col("account_id")
-    fanned = acc.select(
-        "account_id", "acc_no", "acc_created",
-        F.explode(F.sequence(F.lit(1), integer(cfg, "users_per_account", ak, low, high))).alias("pos"),
-    )
-    uno = F.col("acc_no") * high + F.col("pos")
-    k = uno.cast("string")
-    created = _plus_days(
-        F.col("acc_created"), integer(cfg, "user_created", k, 0, F.greatest(_days_left(F.col("acc_created"), cfg), F.lit(0)))
-    )
+    parents = accounts.select("account_id", "created_at_utc")
+    fanned = _children(parents, "account_id", "usr_", cfg, "users_per_account", cfg.users_per_account)
+    k, since = F.col("__k"), F.col("created_at_utc")
+    created = _plus_days(since, integer(cfg, "user_created", k, 0, F.greatest(_days_left(since, cfg), F.lit(0))))
     users = fanned.select(
-        _id("usr_", uno).alias("user_id"),
+        k.alias("user_id"),
         "account_id",
-        F.format_string("First%d", F.pmod(uno, F.lit(997))).alias("user_first_name"),
-        F.format_string("Last%d", F.pmod(uno * 7, F.lit(991))).alias("user_last_name"),
+        F.format_string("First%d", integer(cfg, "first_name", k, 0, 996)).alias("user_first_name"),
+        F.format_string("Last%d", integer(cfg, "last_name", k, 0, 990)).alias("user_last_name"),
         choice(cfg, "role_type", k, cfg.roles).alias("role_type"),
         created.alias("created_at_utc"),
         _cap(_plus_days(created, integer(cfg, "activation_lag", k, 0, 3)), cfg).alias("activated_at_utc"),
-        k.alias("__k"),
+        "__k",
     )
     activated = F.col("activated_at_utc")
     eligible = _days_left(activated, cfg) >= 7
@@ -202,46 +225,29 @@ def generate_users(accounts: DataFrame, cfg: GeneratorConfig = DEFAULT_CONFIG) -
 
 
 def account_members(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members indexed within hash buckets of each account, and the bucket sizes.
-
-    Returns ``(members, buckets)``: members (account_id, bucket, idx, user_id)
-    and buckets (account_id, n_buckets, bucket, size).
-    """
-    u = users.select("account_id", "user_id").filter(F.col("account_id").isNotNull() & F.col("user_id").isNotNull())
-    per_account = u.groupBy("account_id").agg(F.count("*").alias("n_users"))
-    sized = u.join(per_account, "account_id").withColumn(
-        "n_buckets", F.greatest(F.lit(1), F.ceil(F.col("n_users") / MEMBERS_PER_BUCKET)).cast("long")
-    )
-    bucketed = sized.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.col("n_buckets")))
-    members = bucketed.select(
-        "account_id", "bucket", "user_id",
-        (F.row_number().over(Window.partitionBy("account_id", "bucket").orderBy("user_id")) - 1).alias("idx"),
+    """Members with their rank in the account, from 0, and the number of members of each account."""
+    spread = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
+    known = users.select("account_id", "user_id").dropna().distinct()
+    placed = known.select("*", spread.alias("at"), F.shiftright(spread, 63 - RANGE_BITS).alias("range"))
+    sizes = placed.groupBy("account_id", "range").agg(F.count(F.lit(1)).alias("size"))
+    in_order = Window.partitionBy("account_id").orderBy("range")
+    before = sizes.select("account_id", "range", (F.sum("size").over(in_order) - F.col("size")).alias("before"))
+    # Without this, Spark would reuse a partitioning by account alone for the window.
+    ranked = placed.repartition("account_id", "range").withColumn(
+        "position", F.row_number().over(Window.partitionBy("account_id", "range").orderBy("at", "user_id")) - 1
     )
-    buckets = bucketed.groupBy("account_id", "n_buckets", "bucket").agg(F.count("*").alias("size"))
-    return members, buckets
+    members = ranked.join(before, ["account_id", "range"]).select("account_id", (F.col("before") + F.col("position")).alias("rank"), "user_id")
+    return members, sizes.groupBy("account_id").agg(F.sum("size").alias("n_members"))
 
 
 def pick_member(
     rows: DataFrame, members: tuple[DataFrame, DataFrame], cfg: GeneratorConfig, name: str, key: Column, out: str
 ) -> DataFrame:
-    """Give each row (with ``account_id``) a user of its account in column ``out``; NULL if it has none.
-
-    Buckets of a large account have near-equal sizes, so a bucket draw followed
-    by an index draw is close to a uniform draw over all its users.
-    """
-    member_rows, buckets = members
-    counts = buckets.groupBy("account_id").agg(F.max("n_buckets").alias("__nb"))
-    with_bucket = rows.join(counts, "account_id", "left").withColumn(
-        "__bucket", F.floor(uniform(cfg, f"{name}_bucket", key) * F.col("__nb")).cast("long")
-    )
-    sizes = buckets.select("account_id", F.col("bucket").alias("__bucket"), F.col("size").alias("__size"))
-    with_idx = with_bucket.join(sizes, ["account_id", "__bucket"], "left").withColumn(
-        "__idx", F.floor(uniform(cfg, f"{name}_idx", key) * F.col("__size")).cast("long")
-    )
-    pick = member_rows.select(
-        "account_id", F.col("bucket").alias("__bucket"), F.col("idx").alias("__idx"), F.col("user_id").alias(out)
-    )
-    return with_idx.join(pick, ["account_id", "__bucket", "__idx"], "left").drop("__nb", "__bucket", "__size", "__idx")
+    """Give each row (with ``account_id``) a user of its account in column ``out``, each equally likely; NULL if it has none."""
+    ranked, counts = members
+    drawn = rows.join(counts, "account_id", "left").withColumn("__rank", F.floor(uniform(cfg, name, key) * F.col("n_members")).cast("long"))
+    picked = ranked.select("account_id", F.col("rank").alias("__rank"), F.col("user_id").alias(out))
+    return drawn.join(picked, ["account_id", "__rank"], "left").drop("n_members", "__rank")
 
 
 # Projects, tasks and events -----------------------------------------------------------------------
@@ -255,25 +261,16 @@ def _closing(start: Column, cfg: GeneratorConfig, name: str, key: Column) -> Col
 
 def generate_projects(accounts: DataFrame, users: DataFrame, cfg: GeneratorConfig = DEFAULT_CONFIG) -> DataFrame:
     """4 to 8 projects per account with an owner from its users, a status by share and a closing time."""
-    low, high = cfg.projects_per_account
-    acc = accounts.select(
-        "account_id", id_number("account_id").alias("acc_no"), F.col("created_at_utc").alias("acc_created")
-    ).filter(F.col("acc_no").isNotNull() & F.col("acc_created").isNotNull())
-    fanned = acc.select(
-        "account_id", "acc_no", "acc_created",
-        F.explode(F.sequence(F.lit(1), integer(cfg, "projects_per_account", F.col("account_id"), low, high))).alias("pos"),
-    )
-    pno = F.col("acc_no") * high + F.col("pos")
-    k = pno.cast("string")
-    created = _plus_days(
-        F.col("acc_created"), integer(cfg, "project_created", k, 0, F.greatest(_days_left(F.col("acc_created"), cfg), F.lit(0)))
-    )
+    parents = accounts.select("account_id", "created_at_utc")
+    fanned = _children(parents, "account_id", "prj_", cfg, "projects_per_account", cfg.projects_per_account)
+    k, since = F.col("__k"), F.col("created_at_utc")
+    created = _plus_days(since, integer(cfg, "project_created", k, 0, F.greatest(_days_left(since, cfg), F.lit(0))))
     projects = fanned.select(
-        _id("prj_", pno).alias("project_id"),
+        k.alias("project_id"),
         "account_id",
         choice(cfg, "project_status", k, cfg.project_statuses).alias("project_status"),
         created.alias("created_at_utc"),
-        k.alias("__k"),
+        "__k",
     )
     projects = projects.withColumn(
         "completed_at_utc",
@@ -291,27 +288,20 @@ def generate_tasks(projects: DataFrame, users: DataFrame, cfg: GeneratorConfig =
     Planted: 1% have their due date replaced by start + 60 to 180 days, 10%
     carry a blocker (in-progress ones then read ``blocked``), 4% lose the assignee.
     """
-    low, high = cfg.tasks_per_project
-    prj = projects.select(
-        "project_id", "account_id", id_number("project_id").alias("prj_no"), F.col("created_at_utc").alias("prj_created")
-    ).filter(F.col("prj_no").isNotNull() & F.col("prj_created").isNotNull())
-    fanned = prj.select(
-        "project_id", "account_id", "prj_no", "prj_created",
-        F.explode(F.sequence(F.lit(1), integer(cfg, "tasks_per_project", F.col("project_id"), low, high))).alias("pos"),
-    )
-    tno = F.col("prj_no") * high + F.col("pos")
-    k = tno.cast("string")
+    parents = projects.select("project_id", "account_id", "created_at_utc")
+    fanned = _children(parents, "project_id", "tsk_", cfg, "tasks_per_project", cfg.tasks_per_project)
+    k, since = F.col("__k"), F.col("created_at_utc")
     created = _plus_seconds(
-        _plus_days(F.col("prj_created"), integer(cfg, "task_created", k, 0, F.greatest(_days_left(F.col("prj_created"), cfg) - 1, F.lit(0)))),
+        _plus_days(since, integer(cfg, "task_created", k, 0, F.greatest(_days_left(since, cfg) - 1, F.lit(0)))),
         integer(cfg, "task_created_second", k, 0, SECONDS_PER_DAY - 1),
     )
     base = fanned.select(
-        _id("tsk_", tno).alias("task_id"), "account_id", "project_id",
+        k.alias("task_id"), "account_id", "project_id",
         choice(cfg, "task_status", k, cfg.task_statuses).alias("status_drawn"),
         choice(cfg, "priority", k, cfg.priorities).alias("priority"),
         (uniform(cfg, "blocker", k) < cfg.blocker_rate).alias("has_blocker"),
         _cap(created, cfg).alias("created_at_utc"),
-        k.alias("__k"),
+        "__k",
     )
     key = F.col("__k")
     start = _cap(_plus_days(F.col("created_at_utc"), integer(cfg, "start_lag", key, 0, 3)), cfg)
@@ -362,29 +352,22 @@ def generate_events(tasks: DataFrame, users: DataFrame, cfg: GeneratorConfig = D
     arrival delay is 0 days for 80%, 1 to 3 for 18% and 4 to 7 for 2%, capped
     at the window end.
     """
-    low, high = cfg.events_per_task
-    tk = tasks.select(
-        "task_id", "account_id", "project_id", "task_status", id_number("task_id").alias("tsk_no"),
-        F.col("created_at_utc").alias("task_created"),
-    ).filter(F.col("tsk_no").isNotNull() & F.col("task_created").isNotNull())
-    fanned = tk.select(
-        "*", F.explode(F.sequence(F.lit(1), integer(cfg, "events_per_task", F.col("task_id"), low, high))).alias("pos")
-    )
-    eno = F.col("tsk_no") * high + F.col("pos")
-    k = eno.cast("string")
-    span = F.greatest(F.unix_seconds(_ts(cfg.end)) - F.unix_seconds(F.col("task_created")), F.lit(0))
-    event_at = F.timestamp_seconds(F.unix_seconds(F.col("task_created")) + F.floor(uniform(cfg, "event_time", k) * span))
+    parents = tasks.select("task_id", "account_id", "project_id", "task_status", "created_at_utc")
+    fanned = _children(parents, "task_id", "evt_", cfg, "events_per_task", cfg.events_per_task)
+    k, since = F.col("__k"), F.unix_seconds("created_at_utc")
+    span = F.greatest(F.unix_seconds(_ts(cfg.end)) - since, F.lit(0))
+    event_at = F.timestamp_seconds(since + F.floor(uniform(cfg, "event_time", k) * span))
     entity = F.element_at(
         F.array(F.lit("account"), F.lit("project"), F.lit("task")), (F.floor(uniform(cfg, "entity_type", k) * 3) + 1).cast("int")
     )
     events = fanned.select(
-        _id("evt_", eno).alias("event_id"), "account_id", entity.alias("entity_type"),
+        k.alias("event_id"), "account_id", entity.alias("entity_type"),
         F.when(entity == "task", F.col("task_id")).when(entity == "project", F.col("project_id")).otherwise(
             F.col("account_id")
         ).alias("entity_id"),
         _name_for(cfg, entity, F.col("task_status"), k).alias("event_name"),
         event_at.alias("event_at_utc"),
-        k.alias("__k"),
+        "__k",
     )
     key = F.col("__k")
     u = uniform(cfg, "delay_band", key)

@@ -399,41 +399,38 @@ def stream_late_event_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many generated accounts as the folder's accounts table holds."""
-    use_utc(spark)
-    n = read_raw_tables(spark, data_dir).accounts.count()
-    return generate.generate_accounts(spark, n)
+    """Generated accounts, as many as the folder holds and with the same shares of tiers, regions and seats."""
+    cfg = generate.config_like(_model(spark, data_dir).accounts)
+    return generate.generate_accounts(spark, cfg.n_accounts, cfg)
 
 
 def generate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated users for the folder's accounts."""
     m = _model(spark, data_dir)
-    return generate.generate_users(m.accounts.dropDuplicates())
+    return generate.generate_users(m.accounts)
 
 
 def generate_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated projects for the folder's accounts, owned by the folder's users."""
     m = _model(spark, data_dir)
-    return generate.generate_projects(m.accounts.dropDuplicates(), m.users)
+    return generate.generate_projects(m.accounts, m.users)
 
 
 def generate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated tasks for the folder's projects, created by and assigned to the folder's users."""
     m = _model(spark, data_dir)
-    return generate.generate_tasks(m.projects.dropDuplicates(), m.users)
+    return generate.generate_tasks(m.projects, m.users)
 
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated events for the folder's tasks, acted by the folder's users."""
     m = _model(spark, data_dir)
-    return generate.generate_events(m.tasks.dropDuplicates(), m.users)
+    return generate.generate_events(m.tasks, m.users)
 
 
 def generate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Generate a dataset with as many accounts as the folder holds, write it as raw Parquet, and report its shape."""
-    use_utc(spark)
-    n = read_raw_tables(spark, data_dir).accounts.count()
+    """Generate a dataset on accounts like those of the folder, write it as raw Parquet, and report its shape."""
+    cfg = generate.config_like(_model(spark, data_dir).accounts)
     target = (out_dir or run_folder(spark, "generated")).rstrip("/")
-    cfg = generate.GeneratorConfig(n_accounts=n)
     generate.write_dataset(spark, cfg, target)
     return quality.table_shapes(read_raw_tables(spark, target))

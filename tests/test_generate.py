@@ -75,18 +75,40 @@ def test_planted_rates(spark, tmp_path):
     assert 0.08 < blocked < 0.12
 
 
-def test_member_picks_stay_in_the_account_across_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(G, "MEMBERS_PER_BUCKET", 4)
-    cfg = G.GeneratorConfig(n_accounts=6)
-    G.write_dataset(spark, cfg, str(tmp_path))
-    t = read_raw_tables(spark, str(tmp_path))
-    members, buckets = G.account_members(t.users)
-    assert buckets.agg(F.max("n_buckets")).first()[0] >= 3
-    users = t.users.select(F.col("user_id").alias("u_id"), F.col("account_id").alias("user_account"))
-    for df, col in ((t.projects, "owner_user_id"), (t.tasks, "created_by_user_id"), (t.product_events, "user_id")):
-        assert df.filter(F.col(col).isNull()).count() == 0
-        joined = df.join(users, F.col(col) == F.col("u_id"))
-        assert joined.count() == df.count()
-        assert joined.filter(F.col("account_id") != F.col("user_account")).count() == 0
-    used = t.product_events.select("user_id").distinct().count()
-    assert used >= 0.8 * t.users.count()
+def test_member_picks_do_not_depend_on_how_users_are_split(spark, dataset, monkeypatch):
+    def picks():
+        return sorted(map(repr, spark_rows(G.generate_projects(dataset.accounts, dataset.users, SMALL))))
+
+    split = picks()
+    monkeypatch.setattr(G, "RANGE_BITS", 1)
+    assert picks() == split
+
+
+def test_any_parent_id_gets_children_with_ids_of_their_own(spark):
+    # Made-up accounts whose ids end in no digits, or in the same ones; one is repeated, one has no id.
+    ids = ["acme-a", "x-1", "y-1", "1", "1", None]
+    accounts = spark.createDataFrame([(i,) for i in ids], "account_id string").withColumn("created_at_utc", F.lit("2025-09-01").cast("timestamp"))
+    users = G.generate_users(accounts)
+    per_account = {r.account_id: r["count"] for r in users.groupBy("account_id").count().collect()}
+    assert set(per_account) == {"acme-a", "x-1", "y-1", "1"}
+    assert all(8 <= n <= 18 for n in per_account.values())
+    assert users.select("user_id").distinct().count() == users.count()
+    projects = G.generate_projects(accounts, users)
+    tasks = G.generate_tasks(projects, users)
+    events = G.generate_events(tasks, users)
+    for df, key in ((projects, "project_id"), (tasks, "task_id"), (events, "event_id")):
+        assert df.select(key).distinct().count() == df.count() > 0
+        assert df.select("account_id").distinct().count() == 4
+
+
+def test_accounts_follow_the_shares_of_given_ones(spark):
+    rows = [("starter", "APAC", 3)] * 30 + [("enterprise", "EMEA", 500)] * 10 + [(None, None, None)]
+    cfg = G.config_like(spark.createDataFrame(rows, "plan_tier string, region string, seats_purchased int"))
+    assert cfg.n_accounts == 41
+    made = G.generate_accounts(spark, 4000, cfg)
+    shares = {(r.plan_tier, r.seats_purchased): r["count"] / 4000 for r in made.groupBy("plan_tier", "seats_purchased").count().collect()}
+    assert set(shares) == {("starter", 3), ("enterprise", 500)}
+    assert abs(shares["starter", 3] - 0.75) < 0.03
+    assert {r.region for r in made.select("region").distinct().collect()} == {"APAC", "EMEA"}
+    empty = G.config_like(made.limit(0))
+    assert (empty.n_accounts, empty.plans) == (0, G.DEFAULT_CONFIG.plans)
