@@ -22,6 +22,7 @@ from saaspulse.settings import KEY_EVENTS
 
 USER_WEEK_GRAIN = ("user_id", "account_id", "plan_tier", "region", "role_type", "activity_week_start_utc")
 SEGMENTS = ("plan_tier", "region", "role_type")
+SUMMED_STATS = ("n_events", "n_key", "n_supporting", "n_late", "lag_sum", "lag_n")
 
 
 def user_week_activity(
@@ -41,9 +42,8 @@ def event_week_stats(
 ) -> DataFrame:
     """Event statistics per user, event account and event week (and any ``extra_keys``).
 
-    This is the map-side reduction of the events; ``user_weeks_from_stats``
-    sums finer rows, so extra keys (such as an arrival flag) can split the
-    statistics without changing the user-weeks built from them.
+    This is the map-side reduction of the events. Extra keys (such as an arrival
+    flag) split the statistics; ``summed_stats`` puts them together again.
     """
     ev = event_time_columns(events, key_events)
     is_key, lag = F.col("is_key_event"), F.col("ingestion_lag_days")
@@ -62,7 +62,7 @@ def event_week_stats(
 
 
 def event_stats(events: DataFrame, key_events: tuple[str, ...] = KEY_EVENTS) -> DataFrame:
-    """One statistics row per event, in the shape ``user_weeks_from_stats`` takes.
+    """One statistics row per event, in the shape ``user_weeks_from_events`` takes.
 
     Streams use this form: a stream cannot aggregate twice, so events meet the
     dimensions one by one and are aggregated once, into the state store.
@@ -100,22 +100,50 @@ def user_lookup(users: DataFrame) -> DataFrame:
     return per_role.join(per_user, "user_id")
 
 
+def summed_stats(stats: DataFrame) -> DataFrame:
+    """Event statistics with finer keys summed away: one row per user, event account and week."""
+    return stats.groupBy("user_id", "account_id", "activity_week_start_utc").agg(
+        *[F.sum(c).alias(c) for c in SUMMED_STATS], F.max("last_event_at").alias("last_event_at")
+    )
+
+
+def _with_segments(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Statistics with role, tier and region, weighted by the dimension rows that they match."""
+    per_account = accounts.groupBy("account_id", "plan_tier", "region").agg(F.count("*").alias("account_rows"))
+    joined = stats.join(user_lookup(users), "user_id", "left").join(per_account, "account_id", "left")
+    m = F.coalesce(F.col("role_rows") * F.col("user_rows"), F.lit(1)) * F.coalesce("account_rows", F.lit(1))
+    after = F.col("last_event_at") > F.col("first_deactivated_at")
+    return joined.select(*USER_WEEK_GRAIN, *[(F.col(c) * m).alias(c) for c in SUMMED_STATS], after.alias("after_deactivation"))
+
+
+def _user_weeks(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *USER_WEEK_GRAIN,
+        F.col("n_events").alias("total_event_count"),
+        F.col("n_key").alias("key_event_count"),
+        (F.col("n_key") > 0).alias("is_active_week"),
+        F.col("n_supporting").alias("supporting_event_count"),
+        F.col("n_late").alias("late_event_count"),
+        F.when(F.col("lag_n") > 0, F.col("lag_sum") / F.col("lag_n")).alias("avg_ingestion_lag_days"),
+        F.coalesce("after_deactivation", F.lit(False)).alias("has_post_deactivation_activity"),
+    )
+
+
 def user_weeks_from_stats(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Attach role, deactivation time, tier and region to event statistics and aggregate to user-weeks."""
-    acc = accounts.select("account_id", "plan_tier", "region")
-    joined = stats.join(user_lookup(users), "user_id", "left").join(acc, "account_id", "left")
-    m = F.coalesce(F.col("role_rows") * F.col("user_rows"), F.lit(1))
-    lag_rows = F.sum(F.col("lag_n") * m)
-    return joined.groupBy(*USER_WEEK_GRAIN).agg(
-        F.sum(F.col("n_events") * m).alias("total_event_count"),
-        F.sum(F.col("n_key") * m).alias("key_event_count"),
-        (F.sum(F.col("n_key") * m) > 0).alias("is_active_week"),
-        F.sum(F.col("n_supporting") * m).alias("supporting_event_count"),
-        F.sum(F.col("n_late") * m).alias("late_event_count"),
-        F.when(lag_rows > 0, F.sum(F.col("lag_sum") * m) / lag_rows).alias("avg_ingestion_lag_days"),
-        F.coalesce(F.max(F.col("last_event_at") > F.col("first_deactivated_at")), F.lit(False)).alias(
-            "has_post_deactivation_activity"
-        ),
+    """User-weeks from statistics that have one row per user, event account and week.
+
+    Users and accounts are reduced to one row per role and segment, so every joined row is a user-week already.
+    Nothing is grouped after the join, which leaves Spark free to split an account with very many rows.
+    """
+    return _user_weeks(_with_segments(stats, users, accounts))
+
+
+def user_weeks_from_events(stats: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """User-weeks from one statistics row per event, aggregated once, after the joins, as a stream needs it."""
+    return _user_weeks(
+        _with_segments(stats, users, accounts)
+        .groupBy(*USER_WEEK_GRAIN)
+        .agg(*[F.sum(c).alias(c) for c in SUMMED_STATS], F.max("after_deactivation").alias("after_deactivation"))
     )
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from saaspulse.functions import instant, pct
 from saaspulse.operators.activity import (
-    USER_WEEK_GRAIN,
     activity_aggregates,
     clean_active_user_weeks,
     clean_user_weeks,
     event_week_stats,
     user_lookup,
+    summed_stats,
     user_weeks_from_stats,
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
@@ -42,11 +42,11 @@ def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame)
         F.count_if(is_key).alias("k"),
         F.max("event_at_utc").alias("last_event_at"),
     )
-    acc = accounts.select("account_id", "plan_tier", "region")
-    rows = per_day.join(user_lookup(users), "user_id", "left").join(acc, "account_id", "left")
-    user_week = Window.partitionBy(*USER_WEEK_GRAIN)
-    flagged = F.max(F.col("last_event_at") > F.col("first_deactivated_at")).over(user_week)
-    kept = rows.withColumn("__flagged", F.coalesce(flagged, F.lit(False))).filter(~F.col("__flagged"))
+    # The window stands before the joins: after them Spark would run it with a whole account in one task.
+    user_week = Window.partitionBy("user_id", "account_id", "activity_week_start_utc")
+    timed = per_day.withColumn("last_event_at", F.max("last_event_at").over(user_week))
+    rows = timed.join(user_lookup(users), "user_id", "left").join(accounts.select("account_id"), "account_id", "left")
+    kept = rows.filter(~F.coalesce(F.col("last_event_at") > F.col("first_deactivated_at"), F.lit(False)))
     # An enriched event row repeats once per user row with its role; the
     # deactivation lookup does not repeat events here.
     m = F.coalesce(F.col("role_rows"), F.lit(1))
@@ -210,13 +210,13 @@ def wau_as_of_ingestion_cutoff(
         F.when(known, F.col("lag_sum")).alias("lag_sum"),
         F.when(known, F.col("last_event_at")).alias("last_event_at"),
     )
-    arrived_weeks = user_weeks_from_stats(at_cutoff_stats, users, accounts).where("total_event_count > 0")
+    arrived_weeks = user_weeks_from_stats(summed_stats(at_cutoff_stats), users, accounts).where("total_event_count > 0")
     at_cutoff = weekly_activity(arrived_weeks).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_at_cutoff"),
         F.col("total_event_count").alias("events_at_cutoff"),
     )
-    final = weekly_activity(user_weeks_from_stats(stats, users, accounts)).select(
+    final = weekly_activity(user_weeks_from_stats(summed_stats(stats), users, accounts)).select(
         "week_start_utc",
         F.col("weekly_active_users").alias("wau_final"),
         F.col("total_event_count").alias("events_final"),

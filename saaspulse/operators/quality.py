@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saaspulse.functions import pct
+from saaspulse.functions import pct, week_start
 from saaspulse.settings import COMPLETION_EVENTS
 
 PRIMARY_KEYS = (
@@ -24,6 +24,8 @@ PRIMARY_KEYS = (
     ("product_events", "event_id"),
 )
 
+BLOCKER_EVENTS = ("blocker_added", "blocker_resolved")
+
 # Allowed values of each enumerated column.
 DOMAINS = (
     ("accounts", "plan_tier", ("starter", "growth", "enterprise")),
@@ -164,6 +166,29 @@ def check_completion_events(events: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
+def task_event_consistency(events: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Completion events on tasks that are not done, and blocker events on tasks without a blocker, by week and name.
+
+    An event agrees if any row of its task does. Events without a known task are counted apart and left out of the share.
+    """
+    named = events.filter(F.col("event_name").isin(*COMPLETION_EVENTS, *BLOCKER_EVENTS))
+    per_entity = named.groupBy(week_start("event_at_utc").alias("week_start_utc"), "event_name", "entity_id").agg(F.count("*").alias("n"))
+    status, no = F.col("task_status"), F.lit(False)
+    per_task = tasks.groupBy(F.col("task_id").alias("entity_id")).agg(
+        F.max(F.coalesce(status == "done", no)).alias("done"),
+        F.max(F.coalesce(status == "blocked", no) | F.coalesce("has_blocker", no)).alias("blocked"),
+    )
+    agrees = F.when(F.col("event_name").isin(*COMPLETION_EVENTS), F.col("done")).otherwise(F.col("blocked"))
+    n, none = F.col("n"), F.lit(0).cast("long")
+    counted = per_entity.join(per_task, "entity_id", "left").groupBy("week_start_utc", "event_name").agg(
+        F.sum(n).alias("event_count"),
+        F.sum(F.when(agrees.isNull(), n).otherwise(none)).alias("unknown_task_events"),
+        F.sum(F.when(~agrees, n).otherwise(none)).alias("disagreeing_events"),
+    )
+    known = F.col("event_count") - F.col("unknown_task_events")
+    return counted.withColumn("disagreeing_pct", pct(F.col("disagreeing_events"), known))
+
+
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL values outside each enumerated column's list, with their row counts."""
     frames = []

@@ -39,7 +39,8 @@ def _arrived_by(cutoff: datetime) -> Column:
 
 def _arrived_between(after_us: int, upto: datetime) -> Column:
     ingested = F.col("ingested_at_utc")
-    return (F.unix_micros(ingested) > F.lit(after_us)) & (ingested <= instant(upto))
+    # Compared as a timestamp, so that Parquet can skip row groups that arrived before.
+    return (ingested > F.timestamp_micros(F.lit(after_us))) & (ingested <= instant(upto))
 
 
 def _in_weeks(weeks: list) -> Column:
@@ -161,7 +162,7 @@ def incremental_activity_mart_refresh(
         spark_weeks = spark.createDataFrame([(w,) for w in weeks], "week_start_utc timestamp")
         staged_path = f"{work}/weeks"
         _mart_with_placeholders(mart, spark_weeks).write.mode("overwrite").parquet(staged_path)
-        replace_weeks(spark.read.parquet(staged_path), mart_path, "week_start_utc")
+        replace_weeks(spark, staged_path, mart_path, "week_start_utc")
     write_marker(spark, state_path, "ingested_cutoff", resolve_as_of(cutoff))
     return True
 

@@ -85,9 +85,10 @@ def user_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).user_weeks
 
 
-def user_activity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly engagement mart by plan tier, region and role."""
-    return activity.user_activity_weekly(_model(spark, data_dir).user_weeks)
+def user_activity_weekly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly engagement mart by plan tier, region and role, stored as a table."""
+    mart = activity.user_activity_weekly(_model(spark, data_dir).user_weeks)
+    return marts.store_mart(spark, mart, "user_activity_weekly", out_dir)
 
 
 def approx_wau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +106,23 @@ def user_retention_w4_users(spark: SparkSession, data_dir: str, as_of: datetime
     return _model(spark, data_dir, as_of).materialize("user_weeks").retention_users
 
 
-def cohort_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Week-4 retention mart by cohort week and segment."""
-    return retention.cohort_retention(_model(spark, data_dir, as_of).materialize("user_weeks").retention_users)
+def cohort_retention_w4(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Week-4 retention mart by cohort week and segment, stored as a table."""
+    mart = retention.cohort_retention(_model(spark, data_dir, as_of).materialize("user_weeks").retention_users)
+    return marts.store_mart(spark, mart, "cohort_retention_w4", out_dir)
 
 
 # Tasks ------------------------------------------------------------------------------------------
 
 
-def task_productivity_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Weekly task-flow mart by plan tier and region."""
-    return productivity.task_productivity_weekly(_model(spark, data_dir, as_of).tasks_enriched)
+def task_productivity_weekly(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Weekly task-flow mart by plan tier and region, stored as a table."""
+    mart = productivity.task_productivity_weekly(_model(spark, data_dir, as_of).tasks_enriched)
+    return marts.store_mart(spark, mart, "task_productivity_weekly", out_dir)
 
 
 def approx_median_cycle_time(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -153,10 +160,13 @@ def task_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scorecards -------------------------------------------------------------------------------------
 
 
-def exec_scorecard_weekly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """One row per week: WAU and its change, engagement, lateness, retention and task flow."""
+def exec_scorecard_weekly(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """One row per week: WAU and its change, engagement, lateness, retention and task flow; stored as a table."""
     m = _model(spark, data_dir, as_of).materialize("user_weeks", "tasks_enriched")
-    return scorecard.exec_scorecard_weekly(m.user_weeks, m.retention_users, m.tasks_enriched)
+    mart = scorecard.exec_scorecard_weekly(m.user_weeks, m.retention_users, m.tasks_enriched)
+    return marts.store_mart(spark, mart, "exec_scorecard_weekly", out_dir)
 
 
 def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -306,6 +316,12 @@ def check_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_completion_events(m.events, m.tasks)
 
 
+def task_event_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and event name, task events that disagree with the status of their task."""
+    m = _model(spark, data_dir)
+    return quality.task_event_consistency(m.events, m.tasks)
+
+
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside each enumerated column's list."""
     return quality.check_domains(_staged(_model(spark, data_dir)))
@@ -340,7 +356,7 @@ def build_marts_full_refresh(
     """
     use_utc(spark)
     target = out_dir or run_folder(spark, "marts")
-    return marts.build_marts_full_refresh(spark, read_raw_tables(spark, data_dir), target, as_of)
+    return marts.build_marts_full_refresh(spark, marts.read_inputs(spark, data_dir), target, as_of)
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,10 @@ left alone. The new content of a touched week is first written to a staging
 folder, because Spark does not overwrite a path it is reading in the same job;
 that write also cuts the lineage. Re-applying the same update gives the same
 table, so a retried batch does no harm.
+
+Spark removes a week's old files before it moves the new ones in. A note beside
+the table names the staged content until all weeks are in place, and the next
+update first completes what such a note leaves open, so a crash loses no rows.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def create_table(df: DataFrame, path: str, week_col: str) -> None:
     """Write ``df`` as the full content of a new (or replaced) week-partitioned table."""
-    df.write.mode("overwrite").partitionBy(week_col).parquet(path)
+    df.hint("rebalance", week_col).write.mode("overwrite").partitionBy(week_col).parquet(path)
 
 
 def upsert_weeks(
@@ -51,6 +55,7 @@ def upsert_weeks(
     it names; the key includes ``week_col``.
     """
     schema = updates.schema
+    complete_replacement(spark, path, week_col)
     if not table_exists(spark, path):
         create_table(updates.limit(0), path, week_col)
     weeks = touched_weeks(updates, week_col)
@@ -66,8 +71,7 @@ def upsert_weeks(
     )
     merged = kept.unionByName(updates.select(*stored.columns))
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    replace_weeks(staged, path, week_col)
+    replace_weeks(spark, staging_path, path, week_col)
 
 
 def touched_weeks(df: DataFrame, week_col: str) -> list:
@@ -75,14 +79,29 @@ def touched_weeks(df: DataFrame, week_col: str) -> list:
     return [r[0] for r in df.select(week_col).distinct().collect()]
 
 
-def replace_weeks(df: DataFrame, path: str, week_col: str) -> None:
-    """Make ``df`` the whole content of each week it holds; other weeks stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(week_col)
-        .parquet(path)
-    )
+def replace_weeks(spark: SparkSession, staging_path: str, path: str, week_col: str) -> None:
+    """Make the rows of a finished staging folder the whole content of each week they hold; other weeks stay."""
+    _note_open(spark, path, [staging_path])
+    complete_replacement(spark, path, week_col)
+
+
+def complete_replacement(spark: SparkSession, path: str, week_col: str) -> None:
+    """Put weeks in place whose replacement has begun but not ended; do nothing if there are none."""
+    note = _open_note(path)
+    if not table_exists(spark, note):
+        return
+    for row in spark.read.parquet(note).collect():  # one row at most
+        staged = spark.read.parquet(row.staging_path).hint("rebalance", week_col)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(week_col).parquet(path)
+        _note_open(spark, path, [])
+
+
+def _open_note(path: str) -> str:
+    return path.rstrip("/") + "_open_replacement"
+
+
+def _note_open(spark: SparkSession, path: str, staging_paths: list[str]) -> None:
+    spark.createDataFrame([(p,) for p in staging_paths], "staging_path string").write.mode("overwrite").parquet(_open_note(path))
 
 
 def write_marker(spark: SparkSession, path: str, name: str, value) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saaspulse.functions import week_start
-from saaspulse.operators.activity import USER_WEEK_GRAIN, event_stats, user_weeks_from_stats
+from saaspulse.operators.activity import USER_WEEK_GRAIN, event_stats, user_weeks_from_events
 from saaspulse.operators.lateness import late_event_monitor
 from saaspulse.operators.staging import stage_events
 from saaspulse.plans.upsert import read_table, replace_weeks, table_exists, touched_weeks, upsert_weeks
@@ -141,7 +141,7 @@ def stream_user_week_activity(
     """
     use_rocksdb_state(spark)
     stats = event_stats(stage_events(event_stream(spark, source, max_files_per_trigger)))
-    user_weeks = user_weeks_from_stats(stats, users, accounts)
+    user_weeks = user_weeks_from_events(stats, users, accounts)
     work = checkpoint.rstrip("/") + "/batches"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -157,7 +157,7 @@ def stream_user_week_activity(
             weekly = weekly_from_user_weeks(stored.filter(F.col("activity_week_start_utc").isin(weeks)))
             staged_path = f"{work}/weekly/batch={batch_id}"
             weekly.write.mode("overwrite").parquet(staged_path)
-            replace_weeks(spark.read.parquet(staged_path), weekly_path, "week_start_utc")
+            replace_weeks(spark, staged_path, weekly_path, "week_start_utc")
 
     writer = (
         user_weeks.writeStream.outputMode("update")

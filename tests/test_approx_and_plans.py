@@ -91,7 +91,7 @@ def test_plans_stay_on_the_jvm(spark, query):
 
 
 def test_event_scan_reads_only_needed_columns(spark):
-    df = jobs.user_activity_weekly(spark, data_dir("sf0.001"))
+    df = activity.user_activity_weekly(Model.from_folder(spark, data_dir("sf0.001")).user_weeks)
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "product_events.parquet" in line]
     assert scans

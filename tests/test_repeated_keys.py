@@ -10,7 +10,10 @@ from __future__ import annotations
 import pytest
 
 from saaspulse.operators.reference_sql import available, reference_sql
+from saaspulse.operators.activity import event_stats, user_weeks_from_events
 from saaspulse.plans import jobs
+from saaspulse.plans.marts import MART_NAMES
+from saaspulse.plans.model import Model
 from tests.builders import raw_tables, wk
 from tests.conftest import TIE_COLUMNS, assert_same_rows, duck, rows_of, spark_rows
 
@@ -64,6 +67,22 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+def test_user_weeks_are_the_same_with_and_without_a_final_aggregate(spark, folder):
+    m = Model.from_folder(spark, folder)
+    streamed = user_weeks_from_events(event_stats(m.events), m.users, m.accounts)
+    assert m.user_weeks.count() > 0
+    assert_same_rows(spark_rows(m.user_weeks), spark_rows(streamed))
+
+
+def test_marts_are_tables_replaced_by_each_run(spark, folder, tmp_path):
+    for _ in range(2):
+        for name in MART_NAMES:
+            rows = getattr(jobs, name)(spark, folder, out_dir=str(tmp_path))
+            stored = spark.read.parquet(str(tmp_path / name))
+            assert rows.count() > 0 or name == "cohort_retention_w4"
+            assert_same_rows(spark_rows(spark.sql(f"SELECT * FROM {name}")), spark_rows(stored))
+
+
 @pytest.mark.parametrize("query", available())
 def test_matches_reference_sql_with_repeated_keys(spark, folder, query):
     result = getattr(jobs, query)(spark, folder)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from saaspulse.plans import jobs
+from saaspulse.plans.marts import ModelError
 from saaspulse.sources import RAW_SCHEMAS
 from saaspulse.sources.csv import export_table, read_csv_table
 from saaspulse.sources.schemas import conform
@@ -40,3 +42,14 @@ def test_files_of_one_folder_must_agree_on_the_header(spark, tmp_path):
     accounts.select(*[F.col(c).cast("string") for c in turned]).write.mode("append").option("header", True).csv(path)
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_table(spark, path, "accounts").collect()
+
+
+@pytest.mark.parametrize("seats", ["many", None])
+def test_full_refresh_names_the_model_with_a_bad_or_missing_column(spark, tmp_path, seats):
+    # The seats are spoilt for the test; no mart reads them.
+    for name, df in raw_tables(spark).items():
+        if name == "accounts":
+            df = df.drop("seats_purchased") if seats is None else df.withColumn("seats_purchased", F.lit(seats))
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ModelError, match="model stage_accounts failed"):
+        jobs.build_marts_full_refresh(spark, str(tmp_path), str(tmp_path / "marts"))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
+
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from saaspulse.plans.upsert import create_table, read_table, upsert_weeks
@@ -50,3 +54,28 @@ def test_empty_update_changes_nothing(spark, tmp_path):
     upsert_weeks(spark, table, empty, ("k", "week"), "week", str(tmp_path / "staging"))
     assert _files(table) == before
     assert read_table(spark, table, empty.schema).agg(F.sum("v")).first()[0] == 1
+
+
+def test_update_cut_off_while_replacing_a_week_loses_no_rows(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    create_table(spark.createDataFrame([("a", wk(0), 1), ("b", wk(0), 2), ("c", wk(1), 3)], SCHEMA), table, "week")
+    updates = spark.createDataFrame([("b", wk(0), 20)], SCHEMA)
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **options):
+        if path == table:
+            # What a crash leaves behind: the old week is gone, the new one not there yet.
+            for week in os.listdir(table):
+                if "2025-09-01" in week:
+                    shutil.rmtree(f"{table}/{week}")
+            raise RuntimeError("stopped")
+        write(self, path, *args, **options)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging"))
+    assert read_table(spark, table, updates.schema).count() == 1
+    upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging_again"))
+    expected = spark.createDataFrame([("a", wk(0), 1), ("b", wk(0), 20), ("c", wk(1), 3)], SCHEMA)
+    assert_same_rows(spark_rows(read_table(spark, table, updates.schema)), spark_rows(expected))
