@@ -84,34 +84,48 @@ class Lattice:
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary):
         n = len(data)
-        end = np.repeat(starts[1:], np.diff(starts))
+        left = np.repeat(starts[1:], np.diff(starts)) - np.arange(n)
         spans = SpanHash(data)
         places, ids, scores, sizes = [], [], [], []
         for length, (keys, piece, score, marks) in vocabulary.by_length.items():
-            hashes = spans.raw_windows(length)
+            room = np.flatnonzero(left >= length)
+            hashes = spans.raw_at(room, length)
             maybe = np.flatnonzero(marks[(hashes >> np.uint64(64 - _MARK_BITS)).view(np.int64)])
-            maybe = maybe[maybe + length <= end[maybe]]
-            at = np.minimum(np.searchsorted(keys, hashes[maybe]), len(keys) - 1)
-            hit = keys[at] == hashes[maybe]
-            places.append(maybe[hit])
+            room, hashes = room[maybe], hashes[maybe]
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            hit = keys[at] == hashes
+            places.append(room[hit])
             ids.append(piece[at[hit]])
             scores.append(score[at[hit]])
             sizes.append(np.full(int(hit.sum()), length))
         # Characters that are no piece themselves are written byte by byte.
         character = np.flatnonzero((data & 0xC0) != 0x80)
         length = np.diff(np.append(character, n))
+        width = np.zeros(n, np.int64)
+        width[character] = length
         known = np.zeros(n, bool)
         for at, size in zip(places, sizes, strict=True):
             if len(size) and size[0] <= 4:
-                known[at] |= length[np.searchsorted(character, at)] == size[0]
+                known[at] |= width[at] == size[0]
         spelled = np.flatnonzero(~np.repeat(known[character], length))
         places, ids = [*places, spelled], [*ids, vocabulary.byte_ids[data[spelled]]]
         scores, sizes = [*scores, np.full(len(spelled), BYTE_SCORE)], [*sizes, np.ones(len(spelled), np.int64)]
-        place, piece, score, size = map(np.concatenate, (places, ids, scores, sizes))
+        # Put the pieces in order of their distance to the word's end, then of place; each list has a place once at most.
+        count = np.zeros(n, np.int64)
+        for at in places:
+            count[at] += 1
+        by_left = np.argsort(left.astype(np.min_scalar_type(int(left.max(initial=0)))), kind="stable")
+        self.first = np.zeros(n, np.int64)
+        self.first[by_left] = np.cumsum(count[by_left]) - count[by_left]
+        self.last = self.first + count - 1
+        free, total = self.first.copy(), int(count.sum())
+        place, piece, score, size = np.empty(total, np.int64), np.empty(total, np.int32), np.empty(total), np.empty(total, np.int64)
+        for at, *values in zip(places, ids, scores, sizes, strict=True):
+            to = free[at]
+            free[at] += 1
+            place[to], piece[to], score[to], size[to] = at, *values
+        left = left[place]
         # From the ends of the words backward: the log-probability of all ways to finish.
-        left = (end - np.arange(n))[place]
-        order = np.argsort(left * (n + 1) + place, kind="stable")
-        place, piece, score, size, left = (x[order] for x in (place, piece, score, size, left))
         to_end = np.zeros(n + 1)
         ends = np.zeros(n + 1, bool)
         ends[starts] = True
@@ -128,8 +142,6 @@ class Lattice:
         first = np.flatnonzero(new)
         running = np.cumsum(np.exp(self.log_chance))
         self.reached = running - np.repeat(np.concatenate(([0.0], running))[first], np.diff(np.append(first, len(place))))
-        self.first, self.last = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.first[place[first]], self.last[place[first]] = first, np.append(first[1:], len(place)) - 1
 
     def draw(self, start: np.ndarray, end: np.ndarray, key: np.ndarray) -> Draw:
         """Sample one path for each word from ``start`` to ``end``; ``key`` decides each."""

@@ -103,6 +103,10 @@ class SpanHash:
         raw = (self._sums[end] - self._sums[begin]) * self._inverse[begin]
         return mix(raw + (end - begin).astype(np.uint64))
 
+    def raw_at(self, begin: np.ndarray, width: int) -> np.ndarray:
+        """Hash of the spans of one width from these bytes; only its high bits are even."""
+        return (self._sums[begin + width] - self._sums[begin]) * self._inverse[begin]
+
     def raw_windows(self, width: int) -> np.ndarray:
         """Hash of the span of one width from every byte that has room for it; only its high bits are even."""
         n = max(0, len(self._sums) - width)
