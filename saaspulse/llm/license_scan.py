@@ -1,10 +1,14 @@
 """Find license notices: exact phrases, and blocks of text close to known notices.
 
-A block is a line of a document. It matches a notice if it holds at least ``CONTAINED``
-of the notice's distinct words. The search is an exact set-similarity join: words are
-ordered from rare to frequent over all documents, and a block that holds enough of a
-notice must share one of the notice's rarest words with it, at places that leave room
-for the rest. Only such pairs are compared in full.
+A document matches a notice if some window of its words, ``ROOM`` times as long as the
+notice, holds at least ``CONTAINED`` of the notice's distinct words. Line breaks do not
+matter, so wrapped notices are found, and words merely scattered in a text are not.
+
+The search is an exact set-similarity join. Texts are cut into overlapping blocks, so that
+every window lies in one of them. Words are ordered from rare to frequent over all
+documents, and a block that holds enough of a notice must share one of the notice's rarest
+words with it, at places that leave room for the rest. Only such pairs are compared in
+full, window by window.
 """
 
 from __future__ import annotations
@@ -33,10 +37,20 @@ NOTICES = (
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl"),
 )
 CONTAINED = 0.9
+ROOM = 1.25
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def window_of(notice: str) -> int:
+    """Words in the windows that are compared with a notice."""
+    return math.ceil(ROOM * len(notice.split()))
+
+
+#: Blocks start so many words apart and are twice as long, so they hold every window whole.
+STRIDE = max(window_of(text) for text, _ in NOTICES)
+
+
 def words_of(text: Column) -> Column:
     """Words of a text in lower case (A-Z only): runs of letters, digits and non-ASCII characters."""
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SEPARATOR), "")
@@ -81,24 +95,35 @@ def _notice_prefixes(df: DataFrame, order: list[str]) -> DataFrame:
         words = sorted(set(text.split()), key=order.index)
         needed = math.ceil(CONTAINED * len(words))
         for place, word in enumerate(words[: len(words) - needed + 1]):
-            rows.append((i, label, word, place, needed, words))
-    return df.sparkSession.createDataFrame(rows, "notice int, label string, word string, place int, needed int, notice_words array<string>")
+            rows.append((i, label, word, place, needed, window_of(text), words))
+    schema = "notice int, label string, word string, place int, needed int, window int, notice_words array<string>"
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _blocks(words: Column, rare: list[str]) -> Column:
+    """Overlapping blocks of a text's words, without those that lack all the rare words."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - STRIDE - 1, F.lit(0)), F.lit(STRIDE))
+    return F.filter(F.transform(starts, lambda i: F.slice(words, i + 1, 2 * STRIDE)), lambda b: F.arrays_overlap(b, _strings(rare)))
+
+
+def _most_shared() -> Column:
+    """The most distinct words of the notice that one window of the block holds."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("window") + 1, F.lit(1)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("notice_words", F.slice("block", i, F.col("window"))))))
 
 
 def matching_blocks(blocks: DataFrame, order: list[str]) -> DataFrame:
-    """Notices that the blocks of ``row_key`` and ``block`` hold, with the share of the notice's words."""
-    words = words_of(F.col("block"))
-    sets = blocks.select("row_key", words.alias("words")).select(
-        "row_key", F.filter(_strings(order), lambda w: F.array_contains("words", w)).alias("block_words")
-    )
-    placed = sets.select("row_key", "block_words", F.posexplode("block_words").alias("at", "word"))
+    """Notices that the blocks (words) of ``row_key`` and ``block`` hold, with the share of the notice's words."""
+    sets = blocks.select("row_key", "block", F.filter(_strings(order), lambda w: F.array_contains("block", w)).alias("block_words"))
+    placed = sets.select("row_key", "block", "block_words", F.posexplode("block_words").alias("at", "word"))
     n_block, n_notice = F.size("block_words"), F.size("notice_words")
     room = F.least(n_notice - F.col("place"), n_block - F.col("at"))
     pairs = placed.join(_notice_prefixes(blocks, order), "word").where(
         (n_block >= F.col("needed")) & (F.col("at") <= n_block - F.col("needed")) & (room >= F.col("needed"))
     )
-    shared = F.size(F.array_intersect("notice_words", "block_words"))
-    return pairs.where(shared >= F.col("needed")).select("row_key", "label", (shared / n_notice).alias("contained"))
+    close = pairs.where(F.size(F.array_intersect("notice_words", "block_words")) >= F.col("needed"))
+    found = close.withColumn("shared", _most_shared()).where(F.col("shared") >= F.col("needed"))
+    return found.select("row_key", "label", (F.col("shared") / n_notice).alias("contained"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -115,16 +140,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     order = _rare_first(docs)
     rare = sorted({r["word"] for r in _notice_prefixes(docs, order).select("word").distinct().collect()})
     split = docs.select("doc_id", "text", words_of(F.col("text")).alias("words"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(words_of(line), _strings(rare)))
     scanned = stored(
         split.select(
             "doc_id",
             F.xxhash64("doc_id", "text").alias("row_key"),
             F.size("words").cast("long").alias("n_words"),
             _phrase_places(F.col("words")).alias("places"),
-            F.when(F.arrays_overlap("words", _strings(rare)), lines).alias("blocks"),
+            F.when(F.arrays_overlap("words", _strings(rare)), _blocks(F.col("words"), rare)).alias("blocks"),
         ),
-        "license_lines",
+        "license_blocks",
     )
     blocks = scanned.select("row_key", F.explode("blocks").alias("block")).distinct()
     similar = matching_blocks(blocks, order).groupBy("row_key").agg(F.collect_set("label").alias("similar"), F.max("contained").alias("contained"))

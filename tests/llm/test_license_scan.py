@@ -1,12 +1,19 @@
-"""Phrases are counted at every place; notices are found as a plain comparison of all lines finds them."""
+"""Phrases are counted at every place; notices are found as a plain comparison of all windows of words finds them."""
 
 import re
 from collections import Counter
 
-from saaspulse.llm.license_scan import CONTAINED, NOTICES, PHRASES, scan_licenses
+from saaspulse.llm.license_scan import CONTAINED, NOTICES, PHRASES, STRIDE, scan_licenses, window_of
 from tests.llm.rows import ODD_TEXTS, documents
 
 NOTICE = "This source code form is subject to the terms of the Mozilla Public License, v. 2.0"
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files"""
+BSD = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that"""
+MPL = """ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy"""
+SCATTERED = " filler filler ".join(NOTICE.split())
 TEXTS = [
     "Released under the MIT License.\nfiller",
     "MIT-license mit\nLICENSE; the Apache License and GNU General Public License mit license",
@@ -18,6 +25,11 @@ TEXTS = [
     "Licensed under CC BY 4.0.",
     "mit é license",
     "license " * 3000 + "mit license",
+    MIT,
+    BSD,
+    MPL,
+    SCATTERED,
+    *["filler " * n + BSD + " filler" * 50 for n in range(STRIDE - 9, 2 * STRIDE + 9, 3)],
 ]
 
 
@@ -31,16 +43,16 @@ def expected(doc_id, text):
     places = [(i, label) for p, label in PHRASES for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
     similar = {
         label
-        for line in (text or "").split("\n")
         for notice, label in NOTICES
-        if len(set(notice.split()) & set(words(line))) >= CONTAINED * len(set(notice.split()))
+        for i in range(len(w))
+        if len(set(notice.split()) & set(w[i : i + window_of(notice)])) >= CONTAINED * len(set(notice.split()))
     }
     base = {label for _, label in places}
     starts = [i for i, _ in places]
     return (doc_id, len(w), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | similar)))
 
 
-def test_equals_comparing_every_line_with_every_notice(spark):
+def test_equals_comparing_every_window_with_every_notice(spark):
     rows = list(enumerate(TEXTS)) + ODD_TEXTS
     got = scan_licenses(documents(spark, rows)).collect()
     assert Counter(tuple(r)[:7] for r in got) == Counter(expected(*r) for r in rows)
@@ -48,5 +60,10 @@ def test_equals_comparing_every_line_with_every_notice(spark):
     assert {r.labels for r in got} >= {"mit", "mpl", "cc-by-nc", "apache,gpl,mit", ""}
 
 
+def test_wrapped_notices_are_found_and_scattered_words_are_not(spark):
+    got = scan_licenses(documents(spark, list(enumerate([MIT, BSD, MPL, SCATTERED])))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mit", "bsd", "mpl", ""]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
