@@ -1,8 +1,12 @@
-"""Filter web pages by URL: host and path rules first, then a list of unwanted hosts.
+"""Filter web pages by URL: host and path rules first, then a list of unwanted names.
 
-The list is tested with a cascade of Bloom filters instead of a join. The first filter
-holds the listed hosts; some other hosts pass it by chance. As all hosts of the corpus
-are known, the second filter holds exactly those, the third the listed hosts that pass
+The list is a table of any size with domains, which stand for their subdomains too, and
+words. A host is listed if one of its domains or words is. This is decided once for each
+host; a Bloom filter of the list spares most names the exact look-up.
+
+The pages, which are many more, are then tested with a cascade of Bloom filters instead
+of a join. The first filter holds the listed hosts; some other hosts pass it by chance.
+As all hosts of the corpus are known, the second filter holds exactly those, the third the listed hosts that pass
 the second by chance, and so on until no host passes wrongly. The first filter that a
 host fails then tells exactly whether it is listed.
 """
@@ -11,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaspulse.llm import bloom
@@ -25,8 +29,19 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Parts of host names that mark advertising, adult and gambling sites.
-UNWANTED_PARTS = ("ad", "ads", "adserver", "adult", "banner", "bet", "bets", "casino", "gambling", "poker", "porn", "sex", "tracker", "xxx")
+#: Words in host names that mark unwanted sites, by category; the list unless another is given.
+UNWANTED_WORDS = {
+    "advertising": ("ad", "ads", "adserver", "adservice", "advert", "adverts", "banner", "banners", "clickbait", "popads", "popunder", "tracker", "trackers"),
+    "adult": ("adult", "camgirls", "escort", "escorts", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "xxx"),
+    "gambling": ("bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots"),
+    "spam": ("backlinks", "linkfarm", "seolinks", "spam", "spammer", "spammers"),
+    "pharmacy": ("cialis", "levitra", "meds", "pharmacy", "pill", "pills", "tramadol", "viagra", "xanax"),
+    "phishing": ("phish", "phisher", "phishing", "scam", "scams"),
+    "malware": ("botnet", "crackz", "exploit", "keygen", "keygens", "malware", "ransomware", "spyware", "trojan", "warez"),
+}
+#: A domain name has no more labels.
+MOST_LABELS = 127
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -34,7 +49,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     at = F.instr(url, "://")
     rest = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise(F.lit(""))
     rest = F.coalesce(rest, F.lit(""))
-    host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), UPPER, LOWER)
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
@@ -80,23 +95,43 @@ class BloomCascade:
         return open_.withColumn("listed", answer).drop(*[f"passes_{i}" for i in range(len(self.levels))])
 
 
-def unwanted_host(host: Column, parts: Sequence[str] = UNWANTED_PARTS) -> Column:
-    """Whether a part of the host name, between dots and hyphens, is an unwanted word."""
-    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*[F.lit(p) for p in parts]))
+def names_of(host: Column) -> Column:
+    """What a list can name a host by: itself, its parent domains, and its words between dots and hyphens."""
+    labels = F.split(F.regexp_replace(host, r":\d*$", ""), r"\.")
+    starts = F.sequence(F.greatest(F.size(labels) - MOST_LABELS + 1, F.lit(1)), F.size(labels))
+    domains = F.transform(starts, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.array_distinct(F.concat(domains, F.split(host, "[.:-]")))
+
+
+def unwanted_words(spark: SparkSession) -> DataFrame:
+    """The words of all categories as a list of ``name``."""
+    return spark.createDataFrame([(w,) for words in UNWANTED_WORDS.values() for w in words], "name string")
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def mark_listed(hosts: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``listed`` to distinct hosts (``key``): whether the list has a ``name`` of theirs."""
+    names = names.select(F.translate(F.trim("name"), UPPER, LOWER).alias("name")).where("name != ''").distinct()
+    named = hosts.select("key", F.explode(names_of(F.col("key"))).alias("name"))
+    found = named.where(bloom.likely_in(names, F.col("name"))).join(names, "name", "left_semi").select("key").distinct()
+    return hosts.join(found.withColumn("listed", F.lit(True)), "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
+def judge_pages(pages: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
     """Allow or block every page by its URL.
 
+    ``unwanted`` is the list of unwanted domains and words, one ``name`` a row; without it,
+    the words of ``UNWANTED_WORDS`` are the list.
+
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, else null) and
-    ``verdict``: the rule's, or else ``block`` for a host on the list of unwanted hosts and
-    ``allow`` for any other. Missing and malformed URLs have an empty host, fit no rule and
+    ``verdict``: the rule's, or else ``block`` for a host on the list and ``allow``
+    for any other. Missing and malformed URLs have an empty host, fit no rule and
     are allowed. Repeated rows are judged alike, other columns ignored.
     """
     host, path = host_and_path(F.col("url"))
     parsed = stored(pages.select("page_id", host.alias("host"), path.alias("path")), "page_hosts")
-    hosts = parsed.select(F.col("host").alias("key")).distinct()
-    cascade = BloomCascade(stored(hosts.withColumn("listed", unwanted_host(F.col("key"))), "hosts"))
+    hosts = stored(parsed.select(F.col("host").alias("key")).distinct(), "hosts")
+    names = unwanted_words(pages.sparkSession) if unwanted is None else unwanted
+    cascade = BloomCascade(stored(mark_listed(hosts, names), "marked_hosts"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"))
     tested = cascade.listed(parsed.withColumn("key", F.col("host")))
     other = F.when(F.col("listed"), F.lit("block")).otherwise(F.lit("allow"))
