@@ -181,22 +181,24 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """Near-duplicate component of every document.
 
     Returns ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (the smallest
-    ``doc_id`` that links reach, its own included), ``kept`` (whether that is itself) and the
-    text's hash as ``text_key``.
+    ``doc_id`` that links reach, its own included), ``kept`` and the text's hash as ``text_key``.
+    Each component keeps one document: the one with the smallest ``doc_id``, of several under
+    that key, or if none has a key, the one with the smallest ``text_key``.
     Words are runs without white space, in lower case (A-Z only). Documents without words
-    are linked with nothing. Rows that repeat a key are compared by their texts; a row
-    without a key is kept only if no keyed document is linked to it.
+    are linked with nothing and kept. Rows that repeat a key are compared by their texts;
+    identical rows are kept or dropped alike.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(sketch_documents(docs, words, similarity), "sketches")
+    order = F.struct(F.col("doc_id").isNull().alias("no_key"), "doc_id", "text_key")
     nodes = stored(
-        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")),
+        sketches.where("n_shingles > 0").groupBy("node").agg(F.min(order).alias("best"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")),
         "distinct_sets",
     )
     members = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     groups = stored(members.join(shared, "band").withColumn("component", F.col("node")), "band_groups")
-    asked = groups.select("node").distinct().join(nodes.select("node", F.col("doc_id").alias("asked_id")), "node")
+    asked = groups.select("node").distinct().join(nodes.select("node", F.col("best.doc_id").alias("asked_id")), "node")
     asked = stored(asked.select("asked_id"), "compared_ids")
     likely = docs.where(F.col("doc_id").isNull() | likely_in(asked, F.col("doc_id")))
     texts = likely.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
@@ -204,7 +206,7 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     groups = stored(_with_common(groups, sets, similarity), "band_groups")
 
-    components = nodes.select("node", F.col("node").alias("component"), "doc_id")
+    components = nodes.select("node", F.col("node").alias("component"), "best")
     tested, step = None, 0
     while not groups.isEmpty():
         hubs = stored(_hubs(groups, COMPARED[min(step, len(COMPARED) - 1)]), "compared")
@@ -223,17 +225,17 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         groups, step = stored(left.join(mixed, "band", "left_semi"), "band_groups"), step + 1
 
     components = stored(components, "components")
-    smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    reached = components.join(smallest, "component").select("node", "component_id")
+    best = components.groupBy("component").agg(F.min("best").alias("best"))
+    reached = components.select("component", "node").join(best, "component").select("node", "best")
     joined = sketches.select("doc_id", "text_key", "n_shingles", "node").join(reached, "node", "left")
-    component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    linked = joined.select("doc_id", "text_key", "n_shingles", component_id.alias("component_id"))
-    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
-    return linked.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_key")
+    linked = F.col("n_shingles") > 0
+    component_id = F.when(linked, F.col("best.doc_id")).otherwise(F.col("doc_id"))
+    kept = ~linked | (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_key") == F.col("best.text_key")))
+    return joined.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``, with its own columns.
+    """The document that each component keeps, with its own columns.
 
     Of identical rows under one key one stays.
     """

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from saaspulse.llm.components import connected_components
-from saaspulse.llm.near_duplicates import link_documents
+from saaspulse.llm.near_duplicates import drop_near_duplicates, link_documents
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -59,6 +59,15 @@ def test_equals_comparing_all_pairs(spark, size, percent):
     assert link_documents(documents(spark, [])).count() == 0
 
 
+def test_one_document_of_each_group_stays_without_or_with_repeated_keys(spark):
+    def copies(name):
+        return [" ".join(f"{name}{i}" for i in range(60)) + end for end in ("", " one", " other", " third", "")]
+
+    rows = [(None, t) for t in copies("a")] + [(7, t) for t in copies("b")] + [(None, copies("c")[0]), (9, copies("c")[1]), (8, copies("c")[2])]
+    got = [(r.doc_id, r.text[0]) for r in drop_near_duplicates(documents(spark, rows)).collect()]
+    assert Counter(got) == Counter([(None, "a"), (7, "b"), (8, "c")])
+
+
 def test_components_of_long_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
