@@ -25,7 +25,6 @@ GRAM_BITS = 15
 #: About so many labelled documents of each language are learned from.
 SAMPLE_DOCUMENTS = 3000
 ROUNDS = 8
-MOST_LANGUAGES = 3
 #: No word counts for more than these odds against a language.
 LEAST_LIKELIHOOD = 1e-3
 
@@ -68,11 +67,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_frequency: np.ndarray
 
-    def proportions(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Main language of each text (-1 without words) and its proportion."""
-        best, share = np.full(block.rows, -1), np.zeros(block.rows)
+    def proportions(self, block: Block) -> np.ndarray:
+        """Proportion of each language in each text; zero for those not chosen, and for texts without words."""
+        shares = np.zeros((block.rows, len(self.languages)))
         if not len(block.data) or not self.languages:
-            return best, share
+            return shares
         word, _, _ = block.runs(~SPACE[block.data])
         mark = np.zeros(len(block.data) + 1, bool)
         mark[word] = mark[block.starts] = True
@@ -94,14 +93,17 @@ class LanguageModel:
         mixture = refined(np.full((len(rows), len(self.languages)), 1 / len(self.languages)), ROUNDS)
         rank = np.argsort(np.argsort(-mixture, axis=1, kind="stable"), axis=1)
         value, chosen = np.full(len(rows), -np.inf), mixture
-        for size in range(1, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        for size in range(1, len(self.languages) + 1):
+            # No likelihood is above 1, so from here on the penalty alone outweighs what is gained.
+            if (value >= -size * np.log(n + 1.0)).all():
+                break
             some = np.where(rank < size, np.maximum(mixture, 1e-12), 0.0)
             some = refined(some / some.sum(1, keepdims=True), 2 * (size > 1))
             fit = np.add.reduceat(np.log((likelihood * some[dense]).sum(1)), first) - size * np.log(n + 1.0)
             chosen = np.where((fit > value)[:, None], some, chosen)
             value = np.maximum(fit, value)
-        best[rows], share[rows] = chosen.argmax(1), chosen.max(1)
-        return best, share
+        shares[rows] = chosen
+        return shares
 
 
 def learn(docs: DataFrame) -> LanguageModel:
@@ -123,10 +125,21 @@ def learn(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.vstack([np.log(counts / counts.sum(0)), np.zeros(len(languages))]).astype(np.float32))
 
 
+def _mixtures(shares: np.ndarray, names: np.ndarray) -> pa.Array:
+    """The languages of each text with their proportions, largest first."""
+    order = np.argsort(-shares, axis=1, kind="stable")
+    ordered = np.take_along_axis(shares, order, 1)
+    chosen = ordered > 0
+    bounds = np.concatenate(([0], np.cumsum(chosen.sum(1)))).astype(np.int32)
+    values = [pa.array(names[order[chosen]].tolist(), pa.string()), pa.array(ordered[chosen])]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(values, ["lang", "share"]))
+
+
 def identify(docs: DataFrame, model: LanguageModel, *columns: str) -> DataFrame:
-    """The given columns with ``lang_pred`` and ``score``, the main language and its proportion.
+    """The given columns with ``lang_pred`` and ``score``, the main language and its proportion, and ``lang_shares``.
 
-    Texts that are missing or have no letter are ``und`` with score 0. Only the text counts.
+    ``lang_shares`` has every language of the text (``lang``) with its proportion (``share``),
+    largest first. Texts that are missing or have no letter are ``und`` with score 0 and no shares. Only the text counts.
     """
     texts = docs.select(
         *columns, F.coalesce("text", F.lit("")).alias("_text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters")
@@ -137,16 +150,19 @@ def identify(docs: DataFrame, model: LanguageModel, *columns: str) -> DataFrame:
         for batch in batches:
             letters = batch["_letters"].to_numpy(zero_copy_only=False)
             for block in text_blocks(batch["_text"]):
-                best, share = model.proportions(block)
-                known = letters[block.first : block.first + block.rows] & (best >= 0)
+                shares = model.proportions(block) * letters[block.first : block.first + block.rows, None]
+                score = shares.max(1, initial=0.0)
                 kept = [batch[c].slice(block.first, block.rows) for c in columns]
-                guess = pa.array(names[np.where(known, best, -1)].tolist(), pa.string())
-                yield pa.RecordBatch.from_arrays([*kept, guess, pa.array(np.where(known, share, 0.0))], [*columns, "lang_pred", "score"])
+                best = np.where(score > 0, shares.argmax(1) if len(names) > 1 else -1, -1)
+                found = [pa.array(names[best].tolist(), pa.string()), pa.array(score), _mixtures(shares, names)]
+                yield pa.RecordBatch.from_arrays([*kept, *found], [*columns, "lang_pred", "score", "lang_shares"])
 
     fields = [*[docs.schema[c] for c in columns], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    share = T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])
+    fields.append(T.StructField("lang_shares", T.ArrayType(share)))
     return texts.mapInArrow(predict, T.StructType(fields))
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every document, learned from the same table's labels."""
-    return identify(docs, learn(docs), "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    """``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``lang_shares`` of every document, learned from the same table's labels."""
+    return identify(docs, learn(docs), "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "lang_shares")
