@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,8 @@ from saaspulse.llm.text_blocks import Block, SpanHash, mix, text_blocks
 SAMPLES = 2
 #: Log-probability of a single byte, for characters without a piece.
 BYTE_SCORE = -25.0
-#: Sets of paths less likely than this, next to those already taken, are not searched.
-LEAST_REST = 1e-6
+#: What several taken ways leave of a word's probability is summed anew below this, as a difference is too coarse there.
+COARSE = 1e-6
 _MARK_BITS = 20
 
 
@@ -141,12 +141,20 @@ class Lattice:
         self.piece, self.size = piece, size
         first = np.flatnonzero(new)
         running = np.cumsum(np.exp(self.log_chance))
+        # The chance of all other pieces at the same place, as a sum, so that small ones are not rounded away.
+        chance = np.exp(self.log_chance)
+        self.other = np.zeros(len(place))
+        for k in range(1, int(count.max(initial=0))):
+            same = place[k:] == place[:-k]
+            self.other[k:] += chance[:-k] * same
+            self.other[:-k] += chance[k:] * same
         self.reached = running - np.repeat(np.concatenate(([0.0], running))[first], np.diff(np.append(first, len(place))))
 
     def draw(self, start: np.ndarray, end: np.ndarray, key: np.ndarray) -> Draw:
         """Sample one path for each word from ``start`` to ``end``; ``key`` decides each."""
         n = len(start)
         at, open_, log_p, code, steps = start.copy(), np.arange(n), np.zeros(n), np.zeros(n, np.uint64), []
+        rest = np.zeros(n)
         while len(open_):
             key = mix(key + np.uint64(0x9E3779B97F4A7C15))
             chance = (key >> np.uint64(11)).astype(float) / (1 << 53)
@@ -154,6 +162,7 @@ class Lattice:
             while len(go := np.flatnonzero((self.reached[edge] <= chance) & (edge < last))):
                 edge[go] += 1
             steps.append((open_, self.piece[edge]))
+            rest[open_] += np.exp(log_p[open_]) * self.other[edge]
             log_p[open_] += self.log_chance[edge]
             code[open_] = mix(code[open_] + self.size[edge].astype(np.uint64))
             at = at + self.size[edge]
@@ -166,39 +175,78 @@ class Lattice:
         pieces = np.empty(bounds[-1], np.int32)
         for i, (word, piece) in enumerate(steps):
             pieces[bounds[word] + i] = piece
-        return Draw(np.minimum(log_p, 0.0), code, pieces, bounds)
+        return Draw(np.minimum(log_p, 0.0), rest, code, pieces, bounds)
+
+    def departures(self, start: int, taken: Sequence[Draw]) -> list[tuple[float, list[int]]]:
+        """The ways to leave all taken paths of a word: log-probability, and the places in the lattice up to there."""
+        found, open_ = [], [(start, 0.0, [], [w.pieces.tolist() for w in taken])]
+        while open_:
+            at, log_p, before, paths = open_.pop()
+            for edge in range(self.first[at], self.last[at] + 1):
+                onward = [p for p in paths if p[len(before)] == self.piece[edge]]
+                step = (log_p + self.log_chance[edge], [*before, edge])
+                if not onward:
+                    found.append(step)
+                elif len(onward[0]) > len(step[1]):
+                    open_.append((at + self.size[edge], *step, onward))
+        return found
+
+    def draw_other(self, start: int, end: int, key: int, taken: Sequence[Draw]) -> Draw:
+        """Sample one path of a word among those not taken."""
+        ways = self.departures(start, taken)
+        log_p = np.array([p for p, _ in ways])
+        edges = ways[int(np.argmax(log_p - np.log(-np.log(_uniform(key, len(ways))))))][1]
+        at = start + int(self.size[edges].sum())
+        pieces = self.piece[edges]
+        if at < end:
+            pieces = np.concatenate((pieces, self.draw(np.array([at]), np.array([end]), mix(np.array([key], np.uint64))).pieces))
+        return self.follow(start, pieces)
+
+    def follow(self, start: int, pieces: np.ndarray) -> Draw:
+        """The path of a word with these pieces."""
+        at, log_p, rest, code = start, 0.0, 0.0, np.zeros(1, np.uint64)
+        for piece in pieces:
+            edge = self.first[at] + int(np.flatnonzero(self.piece[self.first[at] : self.last[at] + 1] == piece)[0])
+            rest += np.exp(log_p) * self.other[edge]
+            log_p += self.log_chance[edge]
+            code = mix(code + self.size[edge].astype(np.uint64))
+            at += int(self.size[edge])
+        return Draw(np.array([min(log_p, 0.0)]), np.array([rest]), code, pieces, np.array([0, len(pieces)]))
 
 
 @dataclass
 class Draw:
-    """One path for each word: log-probability, what tells it from others, and its pieces."""
+    """One path for each word: log-probability, the probability of all other paths, what tells it from them, and its pieces."""
 
     log_p: np.ndarray
+    rest: np.ndarray
     code: np.ndarray
     pieces: np.ndarray
     bounds: np.ndarray
 
     def words(self, a: int, b: int) -> Draw:
-        return Draw(self.log_p[a:b], self.code[a:b], self.pieces[self.bounds[a] : self.bounds[b]], self.bounds[a : b + 1] - self.bounds[a])
+        return Draw(self.log_p[a:b], self.rest[a:b], self.code[a:b], self.pieces[self.bounds[a] : self.bounds[b]], self.bounds[a : b + 1] - self.bounds[a])
 
     def replaced(self, at: int, word: Draw, start: Draw) -> Draw:
         """This path with another way to write one word, after the start of another path."""
         a, b = start.bounds[at], self.bounds[at + 1]
         pieces = np.concatenate((start.pieces[:a], word.pieces, self.pieces[b:]))
         log_p = np.concatenate((start.log_p[:at], word.log_p, self.log_p[at + 1 :]))
+        rest = np.concatenate((start.rest[:at], word.rest, self.rest[at + 1 :]))
         code = np.concatenate((start.code[:at], word.code, self.code[at + 1 :]))
-        return Draw(log_p, code, pieces, np.concatenate((start.bounds[: at + 1], self.bounds[at + 1 :] + (a + len(word.pieces) - b))))
+        return Draw(log_p, rest, code, pieces, np.concatenate((start.bounds[: at + 1], self.bounds[at + 1 :] + (a + len(word.pieces) - b))))
 
 
 def _uniform(key: int, n: int) -> np.ndarray:
     return ((mix(np.uint64(key) + np.arange(1, n + 1, dtype=np.uint64)) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
-def distinct_paths(fresh: list[Draw], redraw, key: int) -> list[tuple[Draw, float, float]]:
+def distinct_paths(fresh: list[Draw], redraw, left, key: int) -> list[tuple[Draw, float, float]]:
     """Up to ``len(fresh)`` different paths of one text, sampled without replacement.
 
-    ``fresh`` has independent paths; ``redraw(word, key, without)`` samples one word again, other than in the given ways. Returns each
-    path with its log-probability and the logarithm of its chance to be among the samples.
+    ``fresh`` has independent paths; ``redraw(word, key, without)`` samples one word again, other than in the given ways, and
+    ``left(word, without)`` is the probability that these ways leave. Returns each path
+    with its log-probability and the logarithm of its chance to be among the samples.
     """
     root = -np.log(-np.log(_uniform(key, 1)[0]))
     heap: list[tuple] = [(-root, 0, None, 0, (), 0.0)]
@@ -212,7 +260,7 @@ def distinct_paths(fresh: list[Draw], redraw, key: int) -> list[tuple[Draw, floa
         n = len(path.log_p)
         if parent is not None:
             word = path.words(at, at + 1)
-            if word.code[0] in without:
+            if any(word.code[0] == w.code[0] for w in without):
                 word = redraw(at, salt, without)
             path = path.replaced(at, word, parent)
         before = np.concatenate(([0.0], np.cumsum(path.log_p)))
@@ -220,15 +268,19 @@ def distinct_paths(fresh: list[Draw], redraw, key: int) -> list[tuple[Draw, floa
         if not n:
             continue
         # The rest of this set, by the first word that differs from the path just taken.
-        rest = -np.expm1(path.log_p[at:])
-        rest[0] -= gone
+        rest = path.rest[at:].copy()
+        if without:
+            rest[0] -= gone
+            if rest[0] < COARSE:
+                rest[0] = left(at, (*without, path.words(at, at + 1)))
         with np.errstate(divide="ignore"):
-            mass = before[at:-1] + np.log(np.where(rest > LEAST_REST, rest, 0.0))
+            mass = before[at:-1] + np.log(rest)
         highest = -np.logaddexp(value, np.log(-np.log(_uniform(salt + 7, n - at))) - mass)
         for i in np.argsort(-highest, kind="stable")[: len(fresh) + 1 - len(found)]:
             if mass[i] > -np.inf:
                 count += 1
-                kept = (*without, path.code[at]) if i == 0 else (path.code[at + i],)
+                way = path.words(at + i, at + i + 1)
+                kept = (*without, way) if i == 0 else (way,)
                 heapq.heappush(heap, (-highest[i], count, path, int(at + i), kept, (gone if i == 0 else 0.0) + np.exp(path.log_p[at + i])))
     scores = []
     for path, log_p in found:
@@ -267,15 +319,17 @@ def segment_block(block: Block, keys: np.ndarray, vocabulary: Vocabulary, sample
 
         def redraw(at: int, salt: int, without: tuple, a: int = a) -> Draw:
             tries = 64
-            while True:
-                keys = mix(np.uint64(salt % (1 << 63)) + np.arange(tries, dtype=np.uint64))
-                many = lattice.draw(np.full(tries, start[a + at]), np.full(tries, end[a + at]), keys)
-                other = np.flatnonzero(~np.isin(many.code, np.array(without, np.uint64)))
-                if len(other):
-                    return many.words(other[0], other[0] + 1)
-                tries, salt = min(4 * tries, 1 << 18), salt + tries
-
-        for k, (path, log_p, inclusion) in enumerate(distinct_paths([d.words(a, b) for d in draws], redraw, int(keys[i] >> np.uint64(1)))):
+            keys = mix(np.uint64(salt % (1 << 63)) + np.arange(tries, dtype=np.uint64))
+            many = lattice.draw(np.full(tries, start[a + at]), np.full(tries, end[a + at]), keys)
+            other = np.flatnonzero(~np.isin(many.code, np.array([w.code[0] for w in without])))
+            if len(other):
+                return many.words(other[0], other[0] + 1)
+            return lattice.draw_other(int(start[a + at]), int(end[a + at]), (salt + tries) % (1 << 63), without)
+
+        def left(at: int, without: tuple, a: int = a) -> float:
+            return float(sum(np.exp(p) for p, _ in lattice.departures(int(start[a + at]), without)))
+
+        for k, (path, log_p, inclusion) in enumerate(distinct_paths([d.words(a, b) for d in draws], redraw, left, int(keys[i] >> np.uint64(1)))):
             yield i, k, path, log_p, inclusion
 
 

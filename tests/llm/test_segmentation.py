@@ -53,3 +53,12 @@ def test_samples_follow_the_lattice_without_replacement(vocabulary):
         assert first[pieces] / n == pytest.approx(p, abs=0.015)
         expected = sum(q * p / (1 - q) for other, q in probability.items() if other != pieces)
         assert second[pieces] / n == pytest.approx(expected, abs=0.02)
+
+
+@pytest.mark.parametrize(("text", "ways"), [(b"a", 2), (b"I", 2), (b"x", 2), (b"a a", 4), (b"a I x", 8)])
+def test_every_path_is_found_however_unlikely(vocabulary, text, ways):
+    block = Block(0, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    got = list(segment_block(block, np.array([5], np.uint64), vocabulary, ways + 2))
+    assert len({tuple(path.pieces) for _, _, path, _, _ in got}) == len(got) == ways
+    assert all(vocabulary.decode(path.pieces) == text.decode() for _, _, path, _, _ in got)
+    assert sum(np.exp(log_p) for _, _, _, log_p, _ in got) == pytest.approx(1) and min(log_p for _, _, _, log_p, _ in got) < -15
