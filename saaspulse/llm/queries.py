@@ -67,5 +67,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two different sampled tokenisations of every document."""
+    """Two different sampled tokenisations of every document, and the text decoded from each."""
     return sample_segmentations(_table(spark, data_dir, "documents"), Vocabulary.load())

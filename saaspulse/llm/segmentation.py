@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,20 @@ class Vocabulary:
         """The text that pieces spell."""
         return b"".join([self.pieces[i] for i in ids])[1:].decode()
 
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of pieces spell."""
+        spelled = pa.array(self.pieces, pa.large_binary()).take(ids.flatten())
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(spelled).to_numpy(zero_copy_only=False)))).astype(np.int64)
+        sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+        bounds = ends[np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)]
+        filled = np.diff(bounds) > 0
+        joined = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)[: ends[-1]]
+        # Without the space that stands before every text.
+        joined = np.delete(joined, bounds[:-1][filled])
+        bounds -= np.concatenate(([0], np.cumsum(filled)))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+        return texts.cast(pa.large_string()).cast(pa.string())
+
 
 class Lattice:
     """The pieces that fit each place of some words, with the chance to go on with each."""
@@ -338,7 +353,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
 
     Returns ``doc_id``, ``sample`` from 0, ``pieces`` (vocabulary ids), ``log_prob`` (of the path among
     all paths of the text) and ``log_inclusion`` (logarithm of its chance to be among the
-    samples, for weighting). A text with fewer paths gets as many rows as it has; missing and
+    samples, for weighting) and ``text``, decoded from the pieces. A text with fewer paths gets as many rows as it has; missing and
     empty texts have one path without pieces. Rows are seeded by ``doc_id``, by their text
     if it is missing; repeated rows are sampled alike and other columns ignored.
     """
@@ -355,10 +370,12 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
                 where = pa.array([r[0] + block.first for r in rows], pa.int64())
                 columns = [batch["doc_id"].take(where), pa.array([r[1] for r in rows], pa.int32()), pieces]
                 columns += [pa.array([r[i] for r in rows], pa.float64()) for i in (3, 4)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
+                columns.append(vocabulary.decode_lists(pieces))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "pieces", "log_prob", "log_inclusion", "text"])
 
     fields = [docs.schema["doc_id"], T.StructField("sample", T.IntegerType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))]
     fields += [T.StructField(c, T.DoubleType()) for c in ("log_prob", "log_inclusion")]
+    fields.append(T.StructField("text", T.StringType()))
     return texts.mapInArrow(run, T.StructType(fields))
 
 
@@ -367,8 +384,7 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = pa.array([vocabulary.decode(ids.as_py()) for ids in batch["pieces"]], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["sample"], text], ["doc_id", "sample", "text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["sample"], vocabulary.decode_lists(batch["pieces"])], ["doc_id", "sample", "text"])
 
     rows = df.select("doc_id", "sample", "pieces")
     return rows.mapInArrow(run, T.StructType([df.schema["doc_id"], df.schema["sample"], T.StructField("text", T.StringType())]))

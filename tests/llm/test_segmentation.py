@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from saaspulse.llm.segmentation import Vocabulary, decode_pieces, sample_segmentations, segment_block
@@ -28,12 +29,20 @@ def test_round_trip_of_whole_texts(spark, vocabulary):
         expected[i].add(t or "")
     assert spelled == expected
     got = encoded.collect()
+    assert all(r.text == vocabulary.decode(r.pieces) for r in got) and {(r.doc_id, r.text) for r in got} == {(i, t or "") for i, t in rows}
     assert Counter(map(str, got)) == Counter(map(str, encoded.collect()))
     pieces = [tuple(r.pieces) for r in got if r.doc_id == 10]
     assert len(set(pieces)) == 3 and all(r.log_prob <= 0 and r.log_inclusion <= 0 for r in got)
     assert sample_segmentations(documents(spark, []), vocabulary).count() == 0
 
 
+def test_decoding_lists_with_many_empty_ones(vocabulary):
+    path = [vocabulary.pieces.index(b" the"), vocabulary.pieces.index(b" in")]
+    for lists in ([[]] * 50 + [path] + [[]] * 50, [[]] * 3, [], [path, path[:1]]):
+        expected = [vocabulary.decode(ids) for ids in lists]
+        assert vocabulary.decode_lists(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
+
+
 def test_samples_follow_the_lattice_without_replacement(vocabulary):
     """First samples have the paths' probabilities; second ones those of the remaining paths; inclusion is unbiased."""
     n, text = 20_000, b"the in"
