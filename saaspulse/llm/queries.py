@@ -13,8 +13,10 @@ from saaspulse.llm.quality_rules import judge_documents
 from saaspulse.llm.repeated_passages import measure_repeats
 from saaspulse.llm.segmentation import Vocabulary, sample_segmentations
 from saaspulse.llm.sharding import shard_documents
+from saaspulse.llm.token_files import read_tokens, token_checksums, write_tokens
 from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
+from saaspulse.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different sampled tokenisations of every document, and the text decoded from each."""
     return sample_segmentations(_table(spark, data_dir, "documents"), Vocabulary.load())
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files written."""
+    path = f"{run_folder(spark, 'token_files')}/tokens"
+    write_tokens(_table(spark, data_dir, "documents"), path)
+    return token_checksums(read_tokens(spark, path))
