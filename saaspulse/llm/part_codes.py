@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 from operator import itemgetter
 
 import numpy as np
@@ -41,12 +41,21 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class PartCodes(dict):
-    """Maps each part of a text to its number, and whole texts to token ids."""
+    """Maps each part of a text to its number, and whole texts to token ids.
 
-    def __init__(self, parts: re.Pattern, encode: Callable[[str], Sequence[int]]):
-        self._parts, self._encode = parts, encode
+    ``special`` are strings that the tokenizer finds before it looks at words.
+    """
+
+    def __init__(self, parts: re.Pattern, encode: Callable[[str], Sequence[int]], special: Sequence[str] = ()):
+        self._parts, self._encode, self._special = parts, encode, special
         self._forget()
 
+    def _cut(self, text: str) -> Iterator[str]:
+        if not any(s in text for s in self._special):
+            return map(itemgetter(0), self._parts.finditer(text))
+        around = re.split(f"({'|'.join(map(re.escape, self._special))})", text)
+        return chain.from_iterable([s] if i % 2 else map(itemgetter(0), self._parts.finditer(s)) for i, s in enumerate(around))
+
     def _forget(self) -> None:
         self.clear()
         self._ids, self._starts = array("i"), array("q", [0])
@@ -59,7 +68,7 @@ class PartCodes(dict):
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a whole text."""
-        found, runs = map(itemgetter(0), self._parts.finditer(text)), []
+        found, runs = self._cut(text), []
         while parts := list(islice(found, AT_ONCE)):
             if len(self) > REMEMBERED:
                 self._forget()

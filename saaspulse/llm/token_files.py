@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,21 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(1)
+def _codes(definition: str) -> PartCodes:
+    """The parts that this Python process has met, kept from one task to the next."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return PartCodes(WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids, special)
+
+
 def _encoded(definition: str, end_id: int):
     """Turns batches of ``doc_id`` and ``text`` into rows of ids with their places within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        codes = PartCodes(WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids)
+        codes = _codes(definition)
         end, part, place = np.array([end_id], np.int32), TaskContext.get().partitionId(), 0
         for batch in batches:
             first, texts = 0, batch["text"]
@@ -98,9 +106,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.orc(path)
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    # One row for each range of keys, not for each document.
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    starts = totals.select("part", before.alias("before"))
+    # One small row for each task that wrote, whatever the number of documents, so it can be sent to all readers.
+    starts = F.broadcast(totals.select("part", before.alias("before")))
     return rows.join(starts, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 

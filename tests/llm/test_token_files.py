@@ -12,7 +12,7 @@ from saaspulse.llm.part_codes import AT_ONCE
 from saaspulse.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
 from tests.llm.rows import ODD_TEXTS, documents
 
-TEXTS = ["It's 3 o'clock\tin THE  morning", "a b c \x1c d", "é ́ ΟΔΟΣ ΟΔΟΣ.", "漢字かな交じり文" * 40, "<|endoftext|> x", "don't " * 3]
+TEXTS = ["It's 3 o'clock\tin THE  morning", "a b c \x1c d", "é ́ ΟΔΟΣ ΟΔΟΣ.", "漢字かな交じり文" * 40, "<|endoftext|> x!<|endoftext|>y, <|endoftext", "don't " * 3]
 
 
 def expected(rows):
