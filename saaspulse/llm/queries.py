@@ -13,6 +13,7 @@ from saaspulse.llm.quality_rules import judge_documents
 from saaspulse.llm.repeated_passages import measure_repeats
 from saaspulse.llm.segmentation import Vocabulary, sample_segmentations
 from saaspulse.llm.sharding import shard_documents
+from saaspulse.llm.source_divergence import audit_sources
 from saaspulse.llm.token_files import read_tokens, token_checksums, write_tokens
 from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
@@ -78,3 +79,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'token_files')}/tokens"
     write_tokens(_table(spark, data_dir, "documents"), path)
     return token_checksums(read_tokens(spark, path))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return audit_sources(_table(spark, data_dir, "documents"))
