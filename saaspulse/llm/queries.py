@@ -14,6 +14,7 @@ from saaspulse.llm.repeated_passages import measure_repeats
 from saaspulse.llm.segmentation import Vocabulary, sample_segmentations
 from saaspulse.llm.sharding import shard_documents
 from saaspulse.llm.source_divergence import audit_sources
+from saaspulse.llm.token_alignment import align_and_score
 from saaspulse.llm.token_files import read_tokens, token_checksums, write_tokens
 from saaspulse.llm.topk_search import nearest
 from saaspulse.llm.url_filter import judge_pages
@@ -84,3 +85,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each apart."""
     return audit_sources(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    return align_and_score(_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
