@@ -46,8 +46,8 @@ class PartCodes(dict):
     ``special`` are strings that the tokenizer finds before it looks at words.
     """
 
-    def __init__(self, parts: re.Pattern, encode: Callable[[str], Sequence[int]], special: Sequence[str] = ()):
-        self._parts, self._encode, self._special = parts, encode, special
+    def __init__(self, parts: re.Pattern, encode: Callable[[str], Sequence[int]], special: Sequence[str] = (), remembered: int = REMEMBERED):
+        self._parts, self._encode, self._special, self._remembered = parts, encode, special, remembered
         self._forget()
 
     def _cut(self, text: str) -> Iterator[str]:
@@ -70,7 +70,7 @@ class PartCodes(dict):
         """The token ids of a whole text."""
         found, runs = self._cut(text), []
         while parts := list(islice(found, AT_ONCE)):
-            if len(self) > REMEMBERED:
+            if len(self) > self._remembered:
                 self._forget()
             number = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
             starts = np.frombuffer(self._starts, np.int64)

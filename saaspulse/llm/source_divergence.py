@@ -41,8 +41,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, documents = defaultdict(Counter), defaultdict(Counter)
 
     def rows() -> pa.RecordBatch:
-        flat = [(*group, term, n, documents[group][term]) for group, terms in counts.items() for term, n in terms.items()]
-        lang, source, term, n, held = zip(*flat) if flat else [()] * 5
+        lang, source, term, n, held = [], [], [], [], []
+        for group, terms in counts.items():
+            lang += [group[0]] * len(terms)
+            source += [group[1]] * len(terms)
+            term += terms.keys()
+            n += terms.values()
+            held += map(documents[group].__getitem__, terms)
         columns = [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string())]
         return pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64()), pa.array(held, pa.int64())], ["lang", "source", "term", "count", "documents"])
 
@@ -72,7 +77,8 @@ def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     # Tasks hand on one row for each term they met, so a frequent term is no hot key here.
     parts = texts.mapInArrow(_counted, _COUNTS).repartition("lang", "term")
     cells = parts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-    of_term = Window.partitionBy("lang", "term")
+    # The term first: rows are told apart by the first bytes of the first key when they are sorted.
+    of_term = Window.partitionBy("term", "lang")
     marked = cells.select(
         *("lang", "source", "term", "count"),
         F.sum("count").over(of_term).alias("lang_count"),

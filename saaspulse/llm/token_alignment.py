@@ -32,6 +32,8 @@ from saaspulse.llm.storage import stored
 
 #: Bytes of text and distinct windows after which a run of documents ends.
 RUN_BYTES, RUN_WINDOWS = 32 << 20, 1 << 19
+#: Parts of texts that each tokenizer remembers; there are two, so half the usual number.
+REMEMBERED = 1 << 19
 _NONE = np.zeros(0, np.int64)
 #: Measures, groups, links and times of a text without tokens.
 _NOTHING = (0, 0, 0, 0, "", _NONE, _NONE)
@@ -43,12 +45,14 @@ class Tokens:
 
     codes: PartCodes
     content: list[bytes]
+    lengths: list[int]
     sizes: np.ndarray
     spaced: np.ndarray
 
     @classmethod
     def of(cls, codes: PartCodes, content: list[bytes]) -> Tokens:
-        return cls(codes, content, np.array([len(c) for c in content]), np.array([c[:1] == b" " for c in content]))
+        lengths = [len(c) for c in content]
+        return cls(codes, content, lengths, np.array(lengths), np.array([c[:1] == b" " for c in content]))
 
     def ids(self, text: str, data: bytes) -> np.ndarray | None:
         """The ids of a text, or None if their bytes are not the text's."""
@@ -72,7 +76,7 @@ def _byte_level(definition: str) -> Tokens:
     special = tokenizer.get_added_tokens_decoder()
     names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
     content = [n.encode() if i in special else bytes(letters[c] for c in n) for i, n in enumerate(names)]
-    return Tokens.of(PartCodes(SPACED_WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids), content)
+    return Tokens.of(PartCodes(SPACED_WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids, remembered=REMEMBERED), content)
 
 
 @lru_cache(1)
@@ -83,7 +87,12 @@ def _pieces(model: bytes) -> Tokens:
     names = [tokenizer.id_to_piece(i) for i in range(tokenizer.get_piece_size())]
     content = [bytes([int(n[3:5], 16)]) if tokenizer.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     # The tokenizer puts the space before each part itself.
-    return Tokens.of(PartCodes(PLAIN_SPACED_WORDS, lambda part: tokenizer.encode(part[1:])), content)
+    return Tokens.of(PartCodes(PLAIN_SPACED_WORDS, lambda part: tokenizer.encode(part[1:]), remembered=REMEMBERED), content)
+
+
+def _often(ids: list[int]) -> list[tuple[int, int]]:
+    """Distinct ids, and how often each occurs."""
+    return [(ids[0], 1)] if len(ids) == 1 else list(Counter(ids).items())
 
 
 class _Run:
@@ -92,29 +101,33 @@ class _Run:
     def __init__(self, first: Tokens, second: Tokens):
         self.first, self.second = first, second
         self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.links: dict[tuple[int, int], int] = {}
+        self.links: dict[int, int] = {}
         self.texts: list[str] = []
         self.groups, self.starts, self.link, self.times = array("q"), array("q", [0]), array("q"), array("q")
         self.documents = np.zeros(0, np.int64)
         self.bytes = 0
 
-    def _align(self, a: np.ndarray, b: np.ndarray) -> int:
+    def _align(self, a: list[int], b: list[int]) -> int:
         """Cut a new window into groups and note its links, with how often each occurs."""
-        ends_a, ends_b = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
-        shared = np.intersect1d(ends_a, ends_b)
-        cut_a, cut_b = (np.searchsorted(e, shared) + 1 for e in (ends_a, ends_b))
-        a, b, texts, found, i, j = a.tolist(), b.tolist(), [], Counter(), 0, 0
-        for k, m in zip(cut_a.tolist(), cut_b.tolist()):
-            left, right = a[i:k], b[j:m]
-            texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            often = Counter(right)
-            for x, n in Counter(left).items():
-                for y, times in often.items():
-                    found[x, y] += n * times
-            i, j = k, m
+        sizes_a, sizes_b, links = self.first.lengths, self.second.lengths, self.links
+        texts, found, i, j, ahead = [], {}, 0, 0, 0
+        while i < len(a):
+            left, right = i, j
+            i, ahead = i + 1, sizes_a[a[i]]
+            while ahead:
+                if ahead > 0:
+                    j, ahead = j + 1, ahead - sizes_b[b[j]]
+                else:
+                    i, ahead = i + 1, ahead + sizes_a[a[i]]
+            texts.append(f"{','.join(map(str, a[left:i]))}|{','.join(map(str, b[right:j]))}")
+            often = _often(b[right:j])
+            for x, n in _often(a[left:i]):
+                for y, times in often:
+                    pair = (x << 32) + y
+                    found[pair] = found.get(pair, 0) + n * times
         self.texts.append(";".join(texts))
         self.groups.append(len(texts))
-        self.link.extend(self.links.setdefault(pair, len(self.links)) for pair in found)
+        self.link.extend([links.setdefault(pair, len(links)) for pair in found])
         self.times.extend(found.values())
         self.starts.append(len(self.link))
         return len(self.texts) - 1
@@ -126,12 +139,13 @@ class _Run:
         anchor = np.ones(len(at_a), bool)
         anchor[:-1] = self.first.spaced[a[at_a[:-1] + 1]] & self.second.spaced[b[at_b[:-1] + 1]]
         cuts_a, cuts_b = (4 * (at[anchor] + 1) for at in (at_a, at_b))
-        data_a, data_b, known, numbers, i, j = a.tobytes(), b.tobytes(), self.windows, [], 0, 0
+        list_a, list_b, data_a, data_b = a.tolist(), b.tolist(), a.tobytes(), b.tobytes()
+        known, numbers, i, j = self.windows, [], 0, 0
         for k, m in zip(cuts_a.tolist(), cuts_b.tolist()):
             key = (data_a[i:k], data_b[j:m])
             number = known.get(key)
             if number is None:
-                number = known[key] = self._align(a[i // 4 : k // 4], b[j // 4 : m // 4])
+                number = known[key] = self._align(list_a[i // 4 : k // 4], list_b[j // 4 : m // 4])
             numbers.append(number)
             i, j = k, m
         return np.array(numbers)
@@ -150,8 +164,7 @@ class _Run:
         sizes = starts[window + 1] - starts[window]
         at = spans(starts[window], sizes)
         link, place = np.unique(np.frombuffer(self.link, np.int64)[at], return_inverse=True)
-        times = np.zeros(len(link), np.int64)
-        np.add.at(times, place, np.frombuffer(self.times, np.int64)[at] * np.repeat(often, sizes))
+        times = np.bincount(place, np.frombuffer(self.times, np.int64)[at] * np.repeat(often, sizes)).astype(np.int64)
         if len(self.documents) < len(self.links):
             self.documents = np.concatenate((self.documents, np.zeros(2 * len(self.links), np.int64)))
         self.documents[link] += 1
@@ -199,8 +212,8 @@ def align_documents(docs: DataFrame, byte_level_file: str | None = None, piece_f
 
         def links_of_run() -> Iterator[pa.RecordBatch]:
             if now.links:
-                ids = np.array(list(now.links), np.int64)
-                yield emit(pa.nulls(1, kind), [_NOTHING], (ids[:, 0] << 32) + ids[:, 1], now.documents[: len(ids)])
+                pairs = np.array(list(now.links), np.int64)
+                yield emit(pa.nulls(1, kind), [_NOTHING], pairs, now.documents[: len(pairs)])
 
         for batch in batches:
             kind, row, texts = batch["doc_id"].type, 0, batch["text"]
