@@ -23,7 +23,8 @@ def plus_days(c: Column | str, days: int) -> Column:
     return c + F.make_dt_interval(F.lit(days))
 
 
-def _nulls_last_key(names: Sequence[str]) -> list[Column]:
+def nulls_last_key(names: Sequence[str]) -> list[Column]:
+    """Fields that sort a struct by these columns, NULL after every value."""
     parts: list[Column] = []
     for name in names:
         parts += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name).alias(name)]
@@ -40,7 +41,7 @@ def user_cohorts(user_weeks: DataFrame) -> DataFrame:
     clean = clean_active_user_weeks(user_weeks)
     tie_order = ("account_id", "plan_tier", "region", "role_type")
     first = clean.groupBy("user_id").agg(
-        F.min(F.struct(F.col("activity_week_start_utc").alias("week"), *_nulls_last_key(tie_order))).alias("c")
+        F.min(F.struct(F.col("activity_week_start_utc").alias("week"), *nulls_last_key(tie_order))).alias("c")
     )
     return first.select(
         "user_id",

@@ -7,29 +7,39 @@ to the driver. ``as_of`` defaults to the moment the job is called.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaspulse.operators import (
     activity,
+    backlog,
     engagement,
     generate,
     lateness,
     lifecycle,
+    monitoring,
+    prediction,
     productivity,
     quality,
     retention,
     scorecard,
 )
-from saaspulse.plans import marts
+from saaspulse.plans import catalog, marts
 from saaspulse.plans.model import Model
 from saaspulse.session import run_folder, use_utc
+from saaspulse.settings import resolve_as_of
 from saaspulse.sources import csv, read_raw_tables
 from saaspulse.streaming import events as streaming
 
 
+def _latest_event_week(m: Model) -> datetime | None:
+    """The Monday of the last week with an event; None without events."""
+    micros = m.events.agg(F.unix_micros(F.max(F.date_trunc("week", "event_at_utc")))).first()[0]
+    return None if micros is None else datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+
+
 def _model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
     return Model.from_folder(spark, data_dir, as_of)
 
@@ -77,6 +87,11 @@ def enrich_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = No
     return _model(spark, data_dir, as_of).tasks_enriched
 
 
+def load_trusted_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per product event with its deliveries; those that break a rule are set aside with the reason."""
+    return catalog.load_trusted_events(_model(spark, data_dir), out_dir)
+
+
 # Engagement and retention -----------------------------------------------------------------------
 
 
@@ -157,6 +172,16 @@ def task_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return productivity.task_status_snapshot(_model(spark, data_dir).tasks)
 
 
+def open_backlog_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tasks at the end of each week by plan tier and region, with overdue ones and the median age."""
+    return backlog.open_backlog_weekly(_model(spark, data_dir).tasks_enriched)
+
+
+def blocker_resolution_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, blockers raised, how many were resolved since, and the median days that took."""
+    return backlog.blocker_resolution_weekly(_model(spark, data_dir).events)
+
+
 # Scorecards -------------------------------------------------------------------------------------
 
 
@@ -175,6 +200,11 @@ def scorecard_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | N
     return scorecard.scorecard_by_segment(m.user_weeks, m.retention_users, m.tasks_enriched)
 
 
+def monitor_scorecard_kpis(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The seven named KPIs of each week against their last eight values."""
+    return monitoring.monitor_scorecard_kpis(exec_scorecard_weekly(spark, data_dir, as_of))
+
+
 # Engagement views -------------------------------------------------------------------------------
 
 
@@ -226,9 +256,7 @@ def wau_as_of_ingestion_cutoff(spark: SparkSession, data_dir: str, cutoff: datet
     they stood when the last week opened.
     """
     m = _model(spark, data_dir)
-    if cutoff is None:
-        micros = m.events.agg(F.unix_micros(F.max(F.date_trunc("week", "event_at_utc")))).first()[0]
-        cutoff = datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+    cutoff = cutoff or _latest_event_week(m) or m.as_of
     return engagement.wau_as_of_ingestion_cutoff(m.events, m.users, m.accounts, cutoff)
 
 
@@ -244,6 +272,19 @@ def account_retention_w4(spark: SparkSession, data_dir: str, as_of: datetime | N
     return retention.account_retention(m.user_weeks, m.as_of, m.settings.retention_weeks)
 
 
+def predict_user_retention(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """How likely each newly active user is to be active again four weeks after the first active week.
+
+    ``as_of`` is a Monday; without it, four weeks before the latest event week.
+    """
+    m = _model(spark, data_dir)
+    if as_of is None:
+        as_of = (_latest_event_week(m) or datetime(1970, 2, 2, tzinfo=timezone.utc)) - timedelta(days=28)
+    known = prediction.known_at(m.raw, resolve_as_of(as_of))
+    then = Model(known, resolve_as_of(as_of), m.settings).materialize("user_weeks")
+    return prediction.predict_retention(then.user_weeks, then.cohorts, then.users, then.as_of)
+
+
 # Late data --------------------------------------------------------------------------------------
 
 
@@ -359,6 +400,14 @@ def build_marts_full_refresh(
     return marts.build_marts_full_refresh(spark, marts.read_inputs(spark, data_dir), target, as_of)
 
 
+def build_model_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Make every view and mart queryable by name; kind and size of each."""
+    use_utc(spark)
+    return catalog.build_model_catalog(spark, marts.read_inputs(spark, data_dir), out_dir, as_of)
+
+
 def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each raw table as a headered CSV folder; rows written per table.
 

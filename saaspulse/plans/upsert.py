@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,7 +63,7 @@ def upsert_weeks(
         return
     stored = read_table(spark, path, schema)
     # A literal list of weeks prunes the stored table's partitions statically.
-    stored_touched = stored.filter(F.col(week_col).isin(weeks))
+    stored_touched = stored.filter(in_weeks(week_col, weeks))
     kept = stored_touched.join(
         updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]),
         [F.col(k).eqNullSafe(F.col(f"__u_{k}")) for k in keys],
@@ -74,6 +74,12 @@ def upsert_weeks(
     replace_weeks(spark, staging_path, path, week_col)
 
 
+def in_weeks(week_col: str, weeks: list) -> Column:
+    """Whether a row is of one of these weeks; None stands for rows without a week."""
+    known = F.col(week_col).isin([w for w in weeks if w is not None])
+    return known | F.col(week_col).isNull() if None in weeks else known
+
+
 def touched_weeks(df: DataFrame, week_col: str) -> list:
     """The distinct weeks in ``df``: at most one value per calendar week, so a short list."""
     return [r[0] for r in df.select(week_col).distinct().collect()]

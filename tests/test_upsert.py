@@ -79,3 +79,11 @@ def test_update_cut_off_while_replacing_a_week_loses_no_rows(spark, tmp_path, mo
     upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging_again"))
     expected = spark.createDataFrame([("a", wk(0), 1), ("b", wk(0), 20), ("c", wk(1), 3)], SCHEMA)
     assert_same_rows(spark_rows(read_table(spark, table, updates.schema)), spark_rows(expected))
+
+
+def test_rows_without_a_week_survive_an_update_of_one_of_them(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = "k string, week timestamp, n int"
+    create_table(spark.createDataFrame([("a", None, 1), ("b", None, 2), ("c", wk(0), 3)], schema), path, "week")
+    upsert_weeks(spark, path, spark.createDataFrame([("a", None, 9)], schema), ["k", "week"], "week", str(tmp_path / "new"))
+    assert {(r.k, r.n) for r in spark.read.parquet(path).collect()} == {("a", 9), ("b", 2), ("c", 3)}
