@@ -7,12 +7,15 @@ all places in a round or two; from round ``BINS`` on, each round fills one given
 no place stays empty. Two sketches agree at a place as often as the sets are alike.
 
 Places are joined into bands. Documents that share a band are candidates, and become
-linked only if their full sets are similar enough. What a document holds alone bounds its
-similarity to any other, so many candidates need no comparison. Within a band's group, the
-document with the least of its own is compared with all others first: it is closest to
-what the group has in common, so this settles most groups of copies. Groups that still
-hold more than one component go on with more documents at a time, until no pair is left
-that could join two components.
+linked only if their full sets are similar enough. A task compares all documents of a band's
+group at once: it multiplies the matrix of documents by elements with itself, which gives
+every intersection, and hands on one link for each document that it ties to others.
+
+Groups are taken in turns, and components merged in between. First each document meets only
+the largest of its groups, which ties most copies together. Then only groups that still hold
+several components are compared. A group too large for one task is cut into blocks: each
+block is compared within itself, and afterwards the documents outside the group's largest
+component meet all blocks. So no pair that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ from saaspulse.llm.text_blocks import LOWER, SPACE, Block, SpanHash, mix, repeat
 BINS = 128
 #: Chance that two documents just similar enough share no band.
 MISSED = 1e-6
-#: Up to so many documents of a group are compared with all others in each step; the last number holds for all further steps.
-COMPARED = (1, 16, 256)
+#: Documents that a task compares with each other, on average, and elements it looks at together.
+BLOCK, _COLUMNS = 1024, 4096
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = 0xD6E8FEB86659FD93
 
@@ -136,45 +139,86 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "node long, elements array<long>")
 
 
-def _alike(a: Column, b: Column, shared: Column, similarity: float) -> Column:
-    """Whether sets of these sizes and this intersection are similar enough, in whole numbers."""
-    return 1000 * shared >= round(1000 * similarity) * (a + b - shared)
-
-
-def _with_common(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add ``alone``, how many elements no other candidate holds; drop documents too much alone for any link."""
-    holders = sets.select("node", F.explode("elements").alias("element")).groupBy("element")
-    single = holders.agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    alone = stored(single.groupBy("node").agg(F.count(F.lit(1)).alias("alone")), "held_alone")
-    counted = groups.join(alone, "node", "left").fillna(0, ["alone"])
-    return counted.where(_alike(F.col("n"), F.col("n") - F.col("alone"), F.col("n") - F.col("alone"), similarity))
-
-
-def _hubs(groups: DataFrame, compared: int) -> DataFrame:
-    """Of each group, up to so many documents with the least of their own."""
-    part = F.pmod(F.xxhash64("node"), F.lit(compared))
-    return groups.groupBy("band", part.alias("part")).agg(F.min(F.struct("alone", "node", "n", "component")).alias("hub")).drop("part")
-
-
-def _pairs(groups: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of these documents (``b``) with all others of their group (``a``), where they could join two components."""
-    met = groups.join(hubs, "band").where("component != hub.component")
-    most = F.least(F.col("n") - F.col("alone"), F.col("hub.n") - F.col("hub.alone"))
-    return met.where(_alike(F.col("n"), F.col("hub.n"), most, similarity)).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    left = sets.toDF("a", "left")
-    right = sets.toDF("b", "right").join(pairs.select("b").distinct(), "b", "left_semi")
-    shared = F.size(F.array_intersect("left", "right"))
-    return pairs.join(left, "a").join(right, "b").where(_alike(F.size("left"), F.size("right"), shared, similarity)).select("a", "b")
-
-
-def _relabelled(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace components that have been joined to others."""
-    moved = labels.select(F.col("node").alias("component"), F.col("component").alias("_to"))
-    return df.join(moved, "component", "left").withColumn("component", F.coalesce("_to", "component")).drop("_to")
+def _ties(elements: pa.ListArray, similarity: float) -> np.ndarray:
+    """For each set, the first one that similar sets tie it to."""
+    ends, n = elements.offsets.to_numpy(), len(elements)
+    row, sizes = np.repeat(np.arange(n), np.diff(ends)), np.diff(ends)
+    _, column, holders = np.unique(elements.values.to_numpy()[ends[0] : ends[-1]], return_inverse=True, return_counts=True)
+    common = np.cumsum(holders > 1) - 1
+    held = holders[column] > 1
+    row, column = row[held], common[column[held]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float32)  # whole numbers, exact up to 2**24
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        low, high = np.searchsorted(column, (start, start + _COLUMNS))
+        part = np.zeros((n, _COLUMNS), np.float32)
+        part[row[low:high], column[low:high] - start] = 1
+        shared += part @ part.T
+    shared = shared.astype(np.int64)
+    alike = 1000 * shared >= round(1000 * similarity) * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(alike, True)
+    first, now = None, np.arange(n)
+    while first is None or (first != now).any():
+        first = now
+        now = np.where(alike, first, n).min(1)
+        now = np.minimum(now, now[now])
+    return first
+
+
+def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the sets of the nodes in each ``task``; each node is tied to one other of its component."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        node = rows["node"].to_numpy()
+        first = _ties(rows["elements"].combine_chunks(), similarity)
+        tied = node[first] != node
+        return pa.Table.from_arrays([pa.array(node[tied]), pa.array(node[first][tied])], ["a", "b"])
+
+    return tasks.join(sets, "node").groupBy("task").applyInArrow(run, "a long, b long")
+
+
+def _blocks(node: Column, size: Column) -> tuple[Column, Column]:
+    """How many blocks documents are cut into, and the block of each."""
+    count = F.ceil(size / BLOCK)
+    return count, F.pmod(F.xxhash64(node), count)
+
+
+def _with_components(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the groups that hold several components, with theirs."""
+    known = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(known.join(mixed.select("band"), "band", "left_semi"), "mixed_groups")
+
+
+def _across_blocks(groups: DataFrame) -> DataFrame:
+    """Tasks in which the documents outside a large group's main component meet all blocks of the group."""
+    counts = groups.groupBy("band", "component").agg(F.count(F.lit(1)).alias("held"))
+    main = counts.groupBy("band").agg(F.max(F.struct("held", "component")).alias("main"), F.sum("held").alias("all"))
+    rows = groups.join(main.select("band", "main.component", (F.col("all") - F.col("main.held")).alias("outside")).withColumnRenamed("component", "main"), "band")
+    blocks, block = _blocks(F.col("node"), F.col("size"))
+    parts, part = _blocks(F.col("node"), F.col("outside"))
+    zero = F.lit(0).cast("long")
+    inside = rows.select("node", "band", block.alias("block"), F.explode(F.sequence(zero, parts - 1)).alias("part"))
+    outside = rows.where("component != main").select("node", "band", F.explode(F.sequence(zero, blocks - 1)).alias("block"), part.alias("part"))
+    return inside.union(outside).distinct().select("node", F.xxhash64("band", "block", "part").alias("task"))
+
+
+def _components(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of every document that links tie to a smaller one."""
+    largest = groups.groupBy("node").agg(F.max(F.struct("size", "band")).alias("of")).select("node", "of.size", "of.band")
+
+    def within(members: DataFrame) -> DataFrame:
+        return members.select("node", F.xxhash64("band", _blocks(F.col("node"), F.col("size"))[1]).alias("task"))
+
+    labels = connected_components(_links(within(largest), sets, similarity))
+    mixed = _with_components(groups, labels)
+    labels = connected_components(labels.toDF("a", "b").union(_links(within(mixed), sets, similarity)))
+    large = mixed.where(F.col("size") > BLOCK).select("band", "node", "size")
+    if large.isEmpty():
+        return labels
+    tasks = _across_blocks(_with_components(large, labels))
+    return connected_components(labels.toDF("a", "b").union(_links(tasks, sets, similarity)))
 
 
 def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -192,39 +236,20 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     sketches = stored(sketch_documents(docs, words, similarity), "sketches")
     order = F.struct(F.col("doc_id").isNull().alias("no_key"), "doc_id", "text_key")
     nodes = stored(
-        sketches.where("n_shingles > 0").groupBy("node").agg(F.min(order).alias("best"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")),
+        sketches.where("n_shingles > 0").groupBy("node").agg(F.min(order).alias("best"), F.first("bands").alias("bands")),
         "distinct_sets",
     )
-    members = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
-    groups = stored(members.join(shared, "band").withColumn("component", F.col("node")), "band_groups")
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    groups = stored(members.join(sizes, "band"), "band_groups")
     asked = groups.select("node").distinct().join(nodes.select("node", F.col("best.doc_id").alias("asked_id")), "node")
     asked = stored(asked.select("asked_id"), "compared_ids")
     likely = docs.where(F.col("doc_id").isNull() | likely_in(asked, F.col("doc_id")))
     texts = likely.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
     sets = stored(shingle_sets(texts, words).dropDuplicates(["node"]), "full_sets")
 
-    groups = stored(_with_common(groups, sets, similarity), "band_groups")
-
-    components = nodes.select("node", F.col("node").alias("component"), "best")
-    tested, step = None, 0
-    while not groups.isEmpty():
-        hubs = stored(_hubs(groups, COMPARED[min(step, len(COMPARED) - 1)]), "compared")
-        pairs = _pairs(groups, hubs, similarity)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = _confirmed(pairs, sets, similarity)
-        both = groups.select("node", "component").distinct()
-        links = links.join(both.toDF("a", "component_a"), "a").join(both.toDF("b", "component_b"), "b")
-        labels = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
-        components = _relabelled(components, labels)
-        # The documents compared with their whole group are done with it.
-        left = groups.join(hubs.select("band", F.col("hub.node").alias("node")), ["band", "node"], "left_anti")
-        left = stored(_relabelled(left, labels), "open_groups")
-        mixed = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        groups, step = stored(left.join(mixed, "band", "left_semi"), "band_groups"), step + 1
-
-    components = stored(components, "components")
+    labels = _components(groups, sets, similarity)
+    components = stored(nodes.join(labels, "node", "left").select("node", "best", F.coalesce("component", "node").alias("component")), "components")
     best = components.groupBy("component").agg(F.min("best").alias("best"))
     reached = components.select("component", "node").join(best, "component").select("node", "best")
     joined = sketches.select("doc_id", "text_key", "n_shingles", "node").join(reached, "node", "left")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from saaspulse.llm import near_duplicates
 from saaspulse.llm.components import connected_components
 from saaspulse.llm.near_duplicates import drop_near_duplicates, link_documents
 from tests.llm.rows import ODD_TEXTS, documents
@@ -73,3 +74,18 @@ def test_components_of_long_paths_stars_and_loops(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     expected = {(i, 0) for i in range(1, 41)} | {(100 + i, 100) for i in range(1, 30)} | {(201, 200), (202, 200)}
     assert {tuple(r) for r in got} == expected
+
+
+def test_a_group_larger_than_a_task_equals_comparing_all_pairs(spark, monkeypatch):
+    """Copies of one text with more and fewer changes, some of them too far from all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    draw, base = random.Random(4), [f"w{i}" for i in range(120)]
+    rows = []
+    for doc_id in range(400):
+        words = list(base)
+        for _ in range(draw.choice([1, 2, 3, 4, 8])):
+            words[draw.randrange(120)] = str(draw.random())
+        rows.append((doc_id, " ".join(words)))
+    got = link_documents(documents(spark, rows), 3, 0.85).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == by_all_pairs(rows, 3, 85)
+    assert len({r.component_id for r in got}) > 20
