@@ -8,11 +8,11 @@ phrases in order, and a dictionary of distinct phrases, which is far smaller whe
 repeat. A trigger that occurs once ends the search for all passages of its phrase.
 
 A phrase that occurred before repeats all its passages. What is left to find are
-passages shared by different phrases of one trigger: there, the suffixes of the
-dictionary's phrases are put in order by their first ``PASSAGE`` bytes, and the parse tells
-which of equal ones comes first in the corpus. Suffixes are sorted by hashes of these
-bytes, as only equality matters, and the sort is spread over the cluster by trigger and
-hash.
+passages shared by different phrases of one trigger. For that the dictionary's phrases are
+dealt out by the trigger and the bytes beside it, which equal passages share, in the order
+of the corpus. Each task builds the suffix array of its phrases, in order of their first
+``PASSAGE`` bytes, and of equal suffixes the one that comes first in the corpus stays. Only
+phrases and ranges of starts travel between tasks, never single passages.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saaspulse.llm.bloom import likely_in
+from saaspulse.llm.part_codes import spans as places
 from saaspulse.llm.storage import stored
-from saaspulse.llm.text_blocks import Block, SpanHash, text_blocks
+from saaspulse.llm.text_blocks import Block, SpanHash, repeated, text_blocks
 
 #: Bytes that two passages must share.
 PASSAGE = 100
@@ -37,9 +39,11 @@ TRIGGER = 16
 SIDE = (PASSAGE - TRIGGER) // 2
 #: Longer texts are parsed in pieces of so many bytes, to bound memory.
 PIECE = 1 << 22
-_OTHER_BASE = 0xA0761D6478BD642F
+#: Bytes of phrases whose suffixes a task orders together, unless one group has more.
+ORDERED = 1 << 22
 _PLACE_BITS = 23
-_RUN_BITS = 7  # a phrase has fewer than 128 starts
+_RUN_BITS = 7  # a phrase has fewer than 128 starts, and its trigger stands fewer than 128 bytes behind the first
+_RUN_MASK = (1 << _RUN_BITS) - 1
 _SIDE_BITS = np.uint64(0xFFFF)
 
 
@@ -55,7 +59,7 @@ def _pieces(block: Block) -> Iterator[tuple[Block, int]]:
 
 
 def parse(block: Block) -> tuple[np.ndarray, ...]:
-    """Phrases of a block: trigger hash, content hash, sides, text, first start and number of starts.
+    """Phrases of a block: trigger hash, content hash, sides, text, first start, number of starts, and how far behind the first start the trigger stands.
 
     The trigger of a passage is its substring of ``TRIGGER`` bytes with the smallest hash,
     the first of equal ones. Neighbouring starts with the same trigger form a phrase.
@@ -68,7 +72,7 @@ def parse(block: Block) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     n = len(block.data) - PASSAGE + 1
     if n <= 0:
-        return none.view(np.uint64), none.view(np.uint64), none, none, none, none
+        return none.view(np.uint64), none.view(np.uint64), none, none, none, none, none
     spans = SpanHash(block.data)
     trigger = spans.windows(TRIGGER)
     # The smallest of all substrings of a passage, with its place in the low bits.
@@ -96,19 +100,19 @@ def parse(block: Block) -> tuple[np.ndarray, ...]:
     wide = np.flatnonzero(end - 1 + PASSAGE >= at + TRIGGER + SIDE)
     right[wide] = spans.of(at[wide], at[wide] + TRIGGER + SIDE) & _SIDE_BITS
     sides = (left | right << np.uint64(16)).astype(np.uint32).view(np.int32)
-    return trigger[at], phrase, sides, row[start], start - block.starts[row[start]], end - start
+    return trigger[at], phrase, sides, row[start], start - block.starts[row[start]], end - start, at - start
 
 
 def _parsed(texts: DataFrame) -> DataFrame:
-    """The parse: one row for each phrase, with its document; ``run`` is its first start and number of starts in one."""
+    """The parse: one row for each phrase, with its document; ``run`` is its first start, the trigger's distance from it and the number of starts in one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for whole in text_blocks(batch["text"]):
                 for block, offset in _pieces(whole):
-                    trigger, phrase, sides, row, start, n = parse(block)
+                    trigger, phrase, sides, row, start, n, lead = parse(block)
                     at = pa.array(row + block.first)
-                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(sides), pa.array((start + offset) << _RUN_BITS | n)]
+                    numbers = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(sides), pa.array(((start + offset) << _RUN_BITS | lead) << _RUN_BITS | n)]
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *numbers], ["doc_id", "row", "trigger", "phrase", "sides", "run"])
 
     kinds = {"row": T.LongType(), "trigger": T.LongType(), "phrase": T.LongType(), "sides": T.IntegerType(), "run": T.LongType()}
@@ -116,29 +120,93 @@ def _parsed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, T.StructType(fields))
 
 
-def _suffixes(touched: DataFrame) -> DataFrame:
-    """The passages in phrases that are to be compared: suffixes of the dictionary, by the hash of their first bytes."""
+def _open_phrases(touched: DataFrame) -> DataFrame:
+    """The phrases that are to be compared, each cut in two where its passages change from one side of the trigger to the other.
+
+    ``group`` is a hash of the trigger with the bytes on that side, which equal passages share.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch["phrases"]
             ends = np.concatenate(([0], np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))))
-            start, n, trigger, open_ = (found.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "trigger", "open"))
+            start, n, lead, left, right = (found.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "lead", "left", "right"))
             for block in text_blocks(batch["text"]):
                 part = slice(ends[block.first], ends[block.first + block.rows])
                 row = np.repeat(np.arange(block.rows), np.diff(ends[block.first : block.first + block.rows + 1]))
-                use = open_[part]
-                length, first = n[part][use].astype(np.int64), start[part][use]
-                row, of = np.repeat(row[use], length), np.repeat(trigger[part][use], length)
-                at = np.repeat(first - (np.cumsum(length) - length), length) + np.arange(length.sum())
-                begin = block.starts[row] + at
-                passage = SpanHash(block.data, _OTHER_BASE).of(begin, begin + PASSAGE).view(np.int64)
-                where = pa.array(row + block.first)
-                columns = [batch["doc_id"].take(where), batch["row"].take(where), pa.array(of), pa.array(passage), pa.array(at)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "trigger", "passage", "start"])
-
-    fields = [touched.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("row", "trigger", "passage", "start")]]
-    return touched.mapInArrow(run, T.StructType(fields))
+                begin = block.starts[row] + start[part]
+                end, trigger = begin + n[part], begin + lead[part]
+                change = np.clip(trigger - SIDE + 1, begin, end)  # from here on the passages hold more on the right
+                spans = SpanHash(block.data)
+                for low, high, use, before, behind in ((begin, change, left[part], SIDE, 0), (change, end, right[part], 0, SIDE)):
+                    use = use & (low < high)
+                    low, high, at, of = low[use], high[use], trigger[use], row[use]
+                    where = pa.array(of + block.first)
+                    group = spans.of(at - before, at + TRIGGER + behind).view(np.int64)
+                    size = high - low + PASSAGE - 1
+                    content = block.data[places(low, size)].tobytes()
+                    offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+                    texts = pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+                    columns = [batch["doc_id"].take(where), batch["row"].take(where), pa.array(group), pa.array(low - block.starts[of]), texts]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "group", "start", "content"])
+
+    fields = [touched.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("row", "group", "start")]]
+    return touched.mapInArrow(run, T.StructType([*fields, T.StructField("content", T.BinaryType())]))
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.int64]:
+    """The place of each key among the distinct ones, and how many there are."""
+    distinct, rank = np.unique(keys, return_inverse=True)
+    return rank.astype(np.int64), np.int64(len(distinct))
+
+
+def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Order of the suffixes from these starts by their first ``PASSAGE`` bytes; equal ones have the same number.
+
+    The suffix array is built by doubling: the order by twice as many bytes follows from the
+    order of both halves.
+    """
+    key = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        key = key << np.uint64(8) | data[i : len(data) - 7 + i]
+    (rank, count), width = _ranks(key), 8
+    while width * 2 <= PASSAGE:
+        rank, count = _ranks(rank[:-width] * count + rank[width:])
+        width *= 2
+    return rank[starts] * count + rank[starts + PASSAGE - width]
+
+
+def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of starts whose passages stand in an earlier row; rows of one group come together, in order of the corpus."""
+
+    def ranges(rows: pa.Table) -> pa.RecordBatch:
+        content = rows["content"].combine_chunks()
+        sizes = pc.binary_length(content).to_numpy(zero_copy_only=False).astype(np.int64)
+        data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
+        n = sizes - PASSAGE + 1
+        row = np.repeat(np.arange(len(n)), n)
+        at = places(np.cumsum(sizes) - sizes, n)
+        again = np.concatenate(([False], repeated(suffix_ranks(data, at))[1], [False]))
+        joined = again[1:-1] & again[:-2]
+        joined[1:] &= row[1:] == row[:-1]
+        first = np.flatnonzero(again[1:-1] & ~joined)
+        ends = np.flatnonzero(again[1:-1] & ~np.concatenate((joined[1:], [False]))) + 1
+        start = rows["start"].to_numpy()[row[first]] + first - (np.cumsum(n) - n)[row[first]]
+        return pa.RecordBatch.from_arrays([rows["row"].combine_chunks().take(pa.array(row[first])), pa.array(start), pa.array(ends - first)], ["row", "start", "n"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch["content"].nbytes
+        if size > ORDERED:
+            rows = pa.Table.from_batches(waiting)
+            group = rows["group"].to_numpy()
+            whole = int(np.flatnonzero(group != group[-1])[-1]) + 1 if (group != group[-1]).any() else 0
+            if whole:
+                yield ranges(rows.slice(0, whole))
+                waiting, size = rows.slice(whole).to_batches(), rows.slice(whole)["content"].nbytes
+    if waiting and size:
+        yield ranges(pa.Table.from_batches(waiting))
 
 
 def _gaps(starts: list[dict]) -> list[tuple[int, int]]:
@@ -196,7 +264,6 @@ def repeats_removed(keyed: DataFrame) -> DataFrame:
     ``kept_text`` keeps characters whole.
     """
     texts = keyed.select("doc_id", "row", F.coalesce("text", F.lit("")).alias("text"))
-    place = F.struct(F.col("doc_id").isNull().alias("keyless"), "doc_id", "row", "start")
     by_phrase = Window.partitionBy("trigger", "phrase")
     by_left = Window.partitionBy("trigger", F.col("sides").bitwiseAND(F.lit(0xFFFF)))
     by_right = Window.partitionBy("trigger", F.shiftrightunsigned("sides", 16))
@@ -209,19 +276,22 @@ def repeats_removed(keyed: DataFrame) -> DataFrame:
     at = F.struct(F.col("doc_id").isNull().alias("keyless"), "doc_id", "row", "run")
     compared = _parsed(texts).repartition("trigger").select(
         "row",
-        F.shiftright("run", _RUN_BITS).alias("start"),
-        F.col("run").bitwiseAND(F.lit((1 << _RUN_BITS) - 1)).cast("int").alias("n"),
-        "trigger",
+        F.shiftright("run", 2 * _RUN_BITS).alias("start"),
+        F.col("run").bitwiseAND(F.lit(_RUN_MASK)).cast("int").alias("n"),
+        F.shiftright("run", _RUN_BITS).bitwiseAND(F.lit(_RUN_MASK)).cast("int").alias("lead"),
         (F.min(at).over(by_phrase) == at).alias("first"),
-        (several(by_left) | several(by_right)).alias("several"),
+        several(by_left).alias("left"),
+        several(by_right).alias("right"),
     )
-    found = stored(compared.where("NOT first OR several"), "repeated_phrases")
-    phrases = F.collect_list(F.struct("start", "n", "trigger", F.col("first").alias("open"))).alias("phrases")
+    found = stored(compared.where("NOT first OR left OR right"), "repeated_phrases")
+    is_open = [(F.col("first") & F.col(side)).alias(side) for side in ("left", "right")]
+    phrases = F.collect_list(F.struct("start", "n", "lead", *is_open)).alias("phrases")
     by_text = stored(found.groupBy("row").agg(phrases), "phrases_by_text")
     touched = stored(texts.where(likely_in(by_text.select("row"), F.col("row"))).join(by_text, "row"), "touched_texts")
-    by_passage = Window.partitionBy("trigger", "passage")
-    again = _suffixes(touched).select("row", "start", F.lit(1).alias("n"), (F.min(place).over(by_passage) == place).alias("first")).where("NOT first")
-    starts = found.where("NOT first").select("row", "start", "n").union(again.select("row", "start", "n"))
+    dealt = _open_phrases(touched).repartition("group")
+    ordered = dealt.sortWithinPartitions("group", F.col("doc_id").isNull(), "doc_id", "row", "start")
+    again = ordered.mapInArrow(_repeated_starts, "row long, start long, n long")
+    starts = found.where("NOT first").select("row", "start", "n").union(again)
     by_row = starts.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("starts"))
     return touched.select("row", "text").join(by_row, "row").mapInArrow(
         _without_repeats, "row long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
