@@ -185,9 +185,11 @@ def _blocks(node: Column, size: Column) -> tuple[Column, Column]:
 
 
 def _with_components(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the groups that hold several components, with theirs."""
+    """Members of the groups that hold several components, with theirs; of groups with the same members, one."""
     known = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    held = [F.count(F.lit(1)).alias("held"), *[F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members_{seed}") for seed in (1, 2)]]
+    of_band = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *held)
+    mixed = of_band.where("low < high").groupBy("low", "high", "held", "members_1", "members_2").agg(F.min("band").alias("band"))
     return stored(known.join(mixed.select("band"), "band", "left_semi"), "mixed_groups")
 
 
