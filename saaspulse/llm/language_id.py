@@ -22,6 +22,8 @@ from saaspulse.llm.text_blocks import LOWER, SPACE, Block, text_blocks
 
 UNKNOWN = "und"
 GRAM_BITS = 15
+#: Bytes of a text whose sequences are looked up at a time.
+PART_BYTES = 1 << 20
 #: About so many labelled documents of each language are learned from.
 SAMPLE_DOCUMENTS = 3000
 ROUNDS = 8
@@ -78,7 +80,10 @@ class LanguageModel:
         word = np.flatnonzero(mark[:-1])
         row = block.row_of(word)
         # A last line of zeros stands for the bytes without a sequence.
-        likelihood = np.add.reduceat(self.log_frequency[_grams(block)], word, axis=0)
+        grams, cuts = _grams(block), np.unique(np.searchsorted(word, np.arange(0, len(block.data), PART_BYTES)))
+        parts = [word[i:j] for i, j in zip(cuts, [*cuts[1:], len(word)]) if i < j]
+        ends = [*[p[0] for p in parts[1:]], len(block.data)]
+        likelihood = np.concatenate([np.add.reduceat(self.log_frequency[grams[p[0] : end]], p - p[0], axis=0) for p, end in zip(parts, ends)])
         likelihood = np.maximum(np.exp(likelihood - likelihood.max(1, keepdims=True)), LEAST_LIKELIHOOD)
         rows, first, n = np.unique(row, return_index=True, return_counts=True)
         dense = np.repeat(np.arange(len(rows)), n)

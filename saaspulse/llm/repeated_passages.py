@@ -250,10 +250,12 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """Add ``row``, which tells documents apart: the key, or a hash with the text where a key is missing or repeated."""
+    """Add ``row``, which tells documents apart: the key if it is a number, or a hash with the text where it is not, is missing or is repeated."""
     again = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_times")).where("_times > 1 OR _id IS NULL")
     joined = docs.join(stored(again, "repeated_keys"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    row = F.when(F.col("_times").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    if isinstance(docs.schema["doc_id"].dataType, T.IntegralType):
+        row = F.when(F.col("_times").isNull(), F.col("doc_id").cast("long")).otherwise(row)
     return joined.withColumn("row", row).drop("_id", "_times")
 
 

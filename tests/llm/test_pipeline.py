@@ -18,3 +18,17 @@ def test_stages_keep_columns_and_take_effect(spark):
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     assert mixed.columns == docs.columns and mixed.count() > 30
     assert corpus_pipeline.tokenise(spark, mixed, "").count() == 2 * mixed.count()
+
+
+def test_language_stage_keeps_columns_whose_names_it_uses_itself(spark):
+    rows = [(i, "the cat and the dog " * 5, "en", 1.5, "x") for i in range(8)] + [(9, "...", "en", 1.5, "x"), (10, None, "en", 1.5, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, _text string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == set(rows[:8])
+
+
+def test_empty_table_passes_every_stage(spark):
+    docs = documents(spark, []).drop("size", "label")
+    for _, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, "")
+        assert rows.count() == 0

@@ -63,3 +63,9 @@ def test_texts_keep_whole_characters_and_other_columns(spark):
     got = remove_repeats(docs)
     assert got.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter({(1, "a" + shared): 1, (2, "字漢"): 1, (3, ""): 2})
+
+
+def test_keys_may_be_texts(spark):
+    rows = [(f"k{i}", "some words " * 12 + str(i)) for i in range(4)]
+    got = {r.doc_id: r.n_removed for r in measure_repeats(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert set(got) == {"k0", "k1", "k2", "k3"} and got["k1"] == len("some words " * 12)
