@@ -1,6 +1,7 @@
 """Prepare a corpus of documents for training, from raw texts to sampled tokens.
 
 Each stage takes the documents that the one before kept, and decides over all of them.
+An empty table passes through every stage and gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ from saaspulse.llm.storage import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a known language; ``lang`` becomes the language found."""
-    found = identify(docs, learn(docs), *docs.columns).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents without a known language; ``lang`` becomes the language found.
+
+    Texts that are null, empty or without a letter have none.
+    """
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    found = identify(whole, learn(docs), "doc").where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group that shares at least 80% of its five-word runs."""
+    """Keep one document of every group that shares at least 80% of its five-word runs; documents without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that stand earlier in the corpus out of the texts."""
+    """Cut passages of 100 bytes or more that stand earlier in the corpus out of the texts; null texts stay null."""
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
