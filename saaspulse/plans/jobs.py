@@ -17,6 +17,7 @@ from saaspulse.operators import (
     backlog,
     engagement,
     generate,
+    growth,
     lateness,
     lifecycle,
     monitoring,
@@ -285,6 +286,28 @@ def predict_user_retention(spark: SparkSession, data_dir: str, as_of: datetime |
     return prediction.predict_retention(then.user_weeks, then.cohorts, then.users, then.as_of)
 
 
+def user_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active users by plan tier and region: new, kept, returned and lost."""
+    m = _model(spark, data_dir).materialize("user_weeks")
+    return growth.user_growth_weekly(m.user_weeks, m.cohorts)
+
+
+def account_onboarding_funnel(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """How far new accounts get in their first four weeks; ``as_of`` defaults to the latest creation of a task."""
+    m = _model(spark, data_dir)
+    if as_of is None:
+        micros = m.tasks.agg(F.unix_micros(F.max("created_at_utc"))).first()[0]
+        as_of = m.as_of if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+    return growth.account_onboarding_funnel(m.accounts, m.users, m.projects, m.tasks, as_of)
+
+
+def retention_by_first_week_action(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Week-4 retention with and without each action in the first active week; ``as_of`` defaults to the latest event week's start."""
+    m = _model(spark, data_dir)
+    m = Model(m.raw, as_of or _latest_event_week(m) or m.as_of, m.settings).materialize("user_weeks", "retention_users")
+    return growth.retention_by_first_week_action(m.events, m.retention_users)
+
+
 # Late data --------------------------------------------------------------------------------------
 
 
