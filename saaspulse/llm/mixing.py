@@ -4,6 +4,12 @@ Sizes are words. Each source gets a share of the mix by weight, but never more t
 ``most`` times its own size; what it cannot take is shared among the others. A
 source's target over its size is its repetition rate. A document is taken as often as
 the whole part of the rate, and once more with the remaining fraction as its chance.
+
+A few long documents can hold much of a source, so drawing them on their own would leave
+its words far from the target. They are drawn one after the other, longest first, each
+with the words still missing over the words still left as its chance. That keeps every
+document's chance at the fraction on average, and what the long ones took too much or too
+little moves the chance of all others.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from saaspulse.llm.storage import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
+#: A document with more than this part of its source's words is long, so a source has fewer than 4,096 of them.
+LONG = 1 / 4096
 
 
 def word_count(text: Column) -> Column:
@@ -55,37 +63,79 @@ def _sized(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key"), *columns)
 
 
-def with_copies(sized: DataFrame, seed: int = 17, **shares) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to rows of ``source``, ``size`` and ``key``.
+def _draw(seed: int) -> Column:
+    """A number from 0 to 1 that follows from a document's key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("key")), 11) / F.lit(float(1 << 53))
+
+
+def _of_source(table: DataFrame) -> tuple[DataFrame, Column]:
+    """A table with one row for each source, and how rows of documents are joined to it."""
+    return table.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
 
-    The extra copy is drawn from a hash of the key and the seed, so reruns agree and no
-    row passes the whole part of its source's rate by more than one copy.
+
+def source_draws(sizes: DataFrame, seed: int, **shares) -> DataFrame:
+    """How each source is thinned or repeated: ``source_size``, ``target``, ``times`` that every document is
+    taken, keys of the long documents taken ``once_more``, and the ``chance`` of all others to be.
     """
-    targets = stored(source_targets(sized.select("source", "size"), **shares), "source_targets")
-    targets = targets.withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("key")), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    return joined.withColumn("copies", copies.cast("int"))
+    rates = source_targets(sizes.select("source", "size"), **shares).withColumn("times", F.floor(rate))
+    rates = stored(rates.withColumn("fraction", rate - F.col("times")), "source_rates")
+    by_source, same = _of_source(rates)
+    long = sizes.join(by_source, same).where(F.col("size") > LONG * F.col("source_size"))
+    units = long.groupBy("source", "key").agg(F.sum("size").cast("double").alias("size"), F.first("source_size").alias("all"), F.first("fraction").alias("fraction"))
+    in_turn = F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("order"), "key", "size", _draw(seed).alias("draw"))))
+    lists = units.groupBy("source").agg(in_turn.alias("long"), F.first("all").cast("double").alias("all"), F.first("fraction").alias("fraction"))
+    start = F.struct((F.col("fraction") * F.col("all")).alias("missing"), F.col("all").alias("left"), F.array().cast("array<long>").alias("taken"))
+
+    def step(state: Column, doc: Column) -> Column:
+        hit = doc["draw"] < state["missing"] / state["left"]
+        return F.struct(
+            (state["missing"] - F.when(hit, doc["size"]).otherwise(0.0)).alias("missing"),
+            (state["left"] - doc["size"]).alias("left"),
+            F.when(hit, F.concat(state["taken"], F.array(doc["key"]))).otherwise(state["taken"]).alias("taken"),
+        )
+
+    ends, same = _of_source(lists.select("source", F.aggregate("long", start, step).alias("end")))
+    rest = F.when(F.col("end.left") > 0, F.col("end.missing") / F.col("end.left"))
+    drawn = rates.join(ends, same, "left").select(
+        "source", "source_size", "target", "times",
+        F.coalesce("end.taken", F.array().cast("array<long>")).alias("once_more"),
+        F.coalesce(rest, "fraction").alias("chance"),
+    )
+    return stored(drawn, "source_draws")
+
+
+def _with_copies(sized: DataFrame, draws: DataFrame, seed: int) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to rows of ``source``, ``size`` and ``key``.
+
+    Draws follow from the key and the seed, so reruns agree, and no document passes the
+    whole part of its source's rate by more than one copy.
+    """
+    by_source, same = _of_source(draws)
+    is_long = F.col("size") > LONG * F.col("source_size")
+    again = F.when(is_long, F.array_contains("once_more", F.col("key"))).otherwise(_draw(seed) < F.col("chance"))
+    joined = sized.join(by_source, same, "left").withColumn("copies", (F.col("times") + again.cast("long")).cast("int"))
+    return joined.drop("_source", "times", "once_more", "chance")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with its own columns unchanged.
 
     Documents without words weigh nothing and follow their source's rate. A source
     without any words is left out; an empty table stays empty.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    drawn = with_copies(_sized(docs, whole), **options).where("copies > 0")
+    draws = source_draws(stored(_sized(docs), "document_sizes"), seed, **shares)
+    drawn = _with_copies(_sized(docs, whole), draws, seed).where("copies > 0")
     return drawn.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
-def words_taken(docs: DataFrame, **options) -> DataFrame:
+def words_taken(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     """How many words the mix takes of each document.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (its
     size times its copies) and ``copies``. The texts are read once.
     """
-    drawn = with_copies(stored(_sized(docs, "doc_id"), "document_sizes"), **options)
+    sizes = stored(_sized(docs, "doc_id"), "document_sizes")
+    drawn = _with_copies(sizes, source_draws(sizes, seed, **shares), seed)
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

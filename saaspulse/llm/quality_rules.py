@@ -1,5 +1,8 @@
 """Drop documents that fail quality rules, and those of hosts where most documents fail.
 
+A document fails if it is too short or too repetitive, made of symbols, repeats its lines,
+or has words of a length that no prose has.
+
 A host with few documents says little by itself, so its failure rate is drawn towards
 that of all hosts: a beta distribution fitted to the hosts' rates is the prior, and a
 host is judged by the mean of its posterior.
@@ -22,9 +25,15 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
+#: Most symbols for each character in words.
+MOST_SYMBOLS = 0.1
+#: A document fails if this part of its lines repeats earlier ones.
+SAME_LINES = 0.5
+#: Characters of a word, on average.
+SHORTEST, LONGEST = 2, 20
 #: A host is dropped if more than this part of its documents is expected to fail.
 HOST_LIMIT = 0.5
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def measure(block: Block) -> dict[str, np.ndarray]:
@@ -56,6 +65,7 @@ def measure(block: Block) -> dict[str, np.ndarray]:
         "n_symbols": block.sums(SYMBOLS[data]),
         "n_dup_lines": count(line_row[full][repeated(line)[1]]),
         "n_repeat_words": count(row[in_repeat]),
+        "n_lines": count(line_row[full]),
     }
 
 
@@ -81,7 +91,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
     hosts that differ no more than chance allows get one common rate.
     """
     hosts = stored(
-        measured.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.count_if("base_failed").alias("failures")), "hosts"
+        measured.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.count_if("failed").alias("failures")), "hosts"
     )
     rate = F.col("failures") / F.col("documents")
     m, v, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(F.lit(1) / F.col("documents"))).first()
@@ -97,13 +107,18 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
-    three-word windows found twice or more), ``base_failed`` (too short or too repetitive),
-    ``host_rate`` and ``kept``. Missing and empty texts have no words and fail; documents
-    without a source form one host. Repeated rows are judged alike, other columns ignored.
+    three-word windows found twice or more), ``n_lines`` (lines with a word), ``base_failed`` (too
+    short or too repetitive), ``failed`` (by any rule), ``host_rate`` and ``kept``. Missing and empty
+    texts have no words and fail; documents without a source form one host. Repeated rows
+    are judged alike, other columns ignored.
     """
-    failed = (F.col("n_words") < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = stored(measure_documents(docs).withColumn("base_failed", failed), "document_measures")
+    words, chars = F.col("n_words"), F.col("word_chars")
+    base = (words < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * words)
+    junk = (F.col("n_symbols") > MOST_SYMBOLS * chars) | ((words > 0) & (F.col("n_dup_lines") >= SAME_LINES * F.col("n_lines")))
+    failed = base | junk | ~chars.between(SHORTEST * words, LONGEST * words)
+    measured = measure_documents(docs).withColumn("base_failed", base).withColumn("failed", failed)
+    measured = stored(measured, "document_measures")
     hosts = stored(host_rates(measured), "host_rates").withColumnRenamed("source", "host")
     joined = measured.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-    kept = ~F.col("base_failed") & (F.col("host_rate") <= HOST_LIMIT)
-    return joined.select("doc_id", *MEASURES, "base_failed", "host_rate", kept.alias("kept"))
+    kept = ~F.col("failed") & (F.col("host_rate") <= HOST_LIMIT)
+    return joined.select("doc_id", *MEASURES, "base_failed", "failed", "host_rate", kept.alias("kept"))

@@ -41,6 +41,24 @@ def test_taken_words_come_near_the_target(spark):
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)
 
 
+def test_long_documents_do_not_push_a_source_off_its_target(spark):
+    """Each source has one document with a tenth of its words; single draws would miss by up to that much."""
+    rows = [(i, "w " * (400 if i < 9 else 1 + i % 40), f"s{i % 9}") for i in range(1800)]
+    for seed in (1, 2, 3):
+        got = words_taken(documents(spark, rows), seed=seed).groupBy("source_size", "target").sum("taken").collect()
+        assert all(abs(r["sum(taken)"] - r.target) < 0.01 * r.source_size for r in got)
+
+
+def test_long_and_short_documents_have_the_same_chance(spark):
+    """Over many sources of the same make, each kind of document is taken as often as the rate says."""
+    sizes = (50, 30, 20, 10, 5, 1)
+    rows = [(10 * s + i, "w " * n, f"s{s}") for s in range(500) for i, n in enumerate(sizes)]
+    copies = Counter()
+    for r in words_taken(documents(spark, rows), weights=(1.0,)).collect():
+        copies[r["size"]] += r.copies
+    assert all(abs(copies[n] / 500 - 1.5) < 0.1 for n in sizes)
+
+
 def test_mix_repeats_whole_documents_and_reruns_agree(spark):
     docs = documents(spark, [(i, f"a b {i}", "ab"[i % 2]) for i in range(50)])
     copies = {r.doc_id: r.copies for r in words_taken(docs).collect()}

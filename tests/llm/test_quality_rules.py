@@ -13,7 +13,7 @@ def counted(text):
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
     repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    return len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated), len(lines)
 
 
 def test_measures_equal_plain_counts(spark):
@@ -31,3 +31,18 @@ def test_hosts_where_most_documents_fail_are_dropped(spark):
     kept = {r.doc_id: r.kept for r in judge_documents(documents(spark, rows)).collect()}
     assert all(kept[i] for i in range(40)) and not any(kept[100 + i] for i in range(40)) and kept[200] and not kept[201]
     assert judge_documents(documents(spark, [])).count() == 0
+
+
+def test_junk_is_dropped_and_prose_kept(spark):
+    prose = " ".join(f"word{i}" for i in range(80))
+    texts = {
+        0: prose,
+        1: prose + " price: 5$ & up #1",
+        2: " ".join(f"word{i} ###" for i in range(80)),  # symbols
+        3: "\n".join(f"line {i // 2} of some text that goes on" for i in range(40)),  # every line twice
+        4: "\n".join(f"line {i} of text {i * i} {i + 7} {i * 31}" for i in range(40)),
+        5: " ".join(f"{i:x}" * 20 for i in range(60)),  # no words of a language
+    }
+    got = {r.doc_id: r for r in judge_documents(documents(spark, [(i, t, f"host{i % 2}") for i, t in texts.items()] + [(i, prose, f"host{i % 2}") for i in range(10, 40)])).collect()}
+    assert [i for i in texts if got[i].kept] == [0, 1, 4]
+    assert not got[2].base_failed and not got[5].base_failed and got[5].failed
