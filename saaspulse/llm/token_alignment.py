@@ -110,10 +110,17 @@ class _Run:
     def _align(self, a: list[int], b: list[int]) -> int:
         """Cut a new window into groups and note its links, with how often each occurs."""
         sizes_a, sizes_b, links = self.first.lengths, self.second.lengths, self.links
-        texts, found, i, j, ahead = [], {}, 0, 0, 0
+        texts, found, i, j = [], {}, 0, 0
         while i < len(a):
             left, right = i, j
             i, ahead = i + 1, sizes_a[a[i]]
+            if ahead and ahead == sizes_b[b[j]]:  # one token on each side
+                x, y = a[left], b[j]
+                texts.append(f"{x}|{y}")
+                pair = (x << 32) + y
+                found[pair] = found.get(pair, 0) + 1
+                j += 1
+                continue
             while ahead:
                 if ahead > 0:
                     j, ahead = j + 1, ahead - sizes_b[b[j]]
