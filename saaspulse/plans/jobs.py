@@ -7,6 +7,7 @@ to the driver. ``as_of`` defaults to the moment the job is called.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from saaspulse.operators import (
     activity,
     backlog,
+    delivery_forecast,
     engagement,
     generate,
     growth,
@@ -23,6 +25,7 @@ from saaspulse.operators import (
     monitoring,
     prediction,
     productivity,
+    pseudonyms,
     quality,
     retention,
     scorecard,
@@ -35,12 +38,20 @@ from saaspulse.sources import csv, read_raw_tables
 from saaspulse.streaming import events as streaming
 
 
-def _latest_event_week(m: Model) -> datetime | None:
-    """The Monday of the last week with an event; None without events."""
-    micros = m.events.agg(F.unix_micros(F.max(F.date_trunc("week", "event_at_utc")))).first()[0]
+def _latest_week(df: DataFrame, column: str) -> datetime | None:
+    """The Monday of the last week with a time in the column; None if it has none."""
+    micros = df.agg(F.unix_micros(F.max(F.date_trunc("week", column)))).first()[0]
     return None if micros is None else datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
 
 
+def _latest_event_week(m: Model) -> datetime | None:
+    return _latest_week(m.events, "event_at_utc")
+
+
+def _latest_completion_week(m: Model) -> datetime:
+    return _latest_week(m.tasks, "completed_at_utc") or datetime(1970, 2, 2, tzinfo=timezone.utc)
+
+
 def _model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
     return Model.from_folder(spark, data_dir, as_of)
 
@@ -183,6 +194,26 @@ def blocker_resolution_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.blocker_resolution_weekly(_model(spark, data_dir).events)
 
 
+def predict_late_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """How likely each open task is to miss its due date, so that teams can step in before it is late.
+
+    ``as_of`` is a Monday; without it, four weeks before the latest week in which a task was completed.
+    """
+    m = _model(spark, data_dir)
+    then = _latest_completion_week(m) - timedelta(days=28) if as_of is None else resolve_as_of(as_of)
+    return delivery_forecast.predict_late_tasks(m.tasks, then)
+
+
+def forecast_project_completion(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """How many weeks each project needs to finish its open tasks at its recent pace.
+
+    ``as_of`` is a Monday; without it, the latest week in which a task was completed starts then.
+    """
+    m = _model(spark, data_dir)
+    then = _latest_completion_week(m) if as_of is None else resolve_as_of(as_of)
+    return delivery_forecast.forecast_project_completion(m.tasks, then)
+
+
 # Scorecards -------------------------------------------------------------------------------------
 
 
@@ -440,6 +471,20 @@ def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return csv.export_raw_csv(read_raw_tables(spark, data_dir), out_dir or run_folder(spark, "raw_csv"))
 
 
+def share_pseudonymous_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """Copy the five tables without names or real ids, for outside analysts; returns the copy of the events.
+
+    The copies replace earlier ones in ``out_dir`` (without it, they go to a new folder under the
+    shared work folder) and can be read like the raw tables. The same ``secret`` gives the same
+    pseudonyms; it should be long and random. Without one, the run makes its own and forgets it.
+    The query plan holds the secret, so don't hand out Spark's event logs of this job.
+    """
+    folder, secret = out_dir or run_folder(spark, "shared_tables"), secret or secrets.token_hex(32)
+    for name, staged in _staged(_model(spark, data_dir)).items():
+        pseudonyms.without_identity(staged, secret).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/product_events.parquet")
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 
