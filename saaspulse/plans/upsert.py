@@ -9,8 +9,11 @@ that write also cuts the lineage. Re-applying the same update gives the same
 table, so a retried batch does no harm.
 
 Spark removes a week's old files before it moves the new ones in. A note beside
-the table names the staged content until all weeks are in place, and the next
-update first completes what such a note leaves open, so a crash loses no rows.
+the table names the staged content until all weeks are in place. Meanwhile
+``read_table`` takes the weeks in question from there, so readers find every week
+whole, and all of an update or nothing of it. The next update first completes
+what a note leaves open, so a crash loses no rows. A query that began before an
+update and needs a file replaced since fails, and can be run again.
 """
 
 from __future__ import annotations
@@ -18,14 +21,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a week-partitioned table with its column order and types."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    """Read a week-partitioned table with its column order and types, every week whole even during an update."""
+    columns = [f.name for f in schema.fields]
+    before, seen = _last_replacement(spark, path), False
+    while before != seen:  # files listed while an update began or ended may be of both states
+        table = spark.read.schema(schema).parquet(path).select(*columns)
+        before, seen = _last_replacement(spark, path), before
+    if not before or not before.is_open:
+        return table
+    staged = spark.read.schema(schema).parquet(before.staging_path).select(*columns)
+    replaced = in_weeks(before.week_col, touched_weeks(staged, before.week_col))
+    return table.where(~F.coalesce(replaced, F.lit(False))).union(staged)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +50,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def create_table(df: DataFrame, path: str, week_col: str) -> None:
     """Write ``df`` as the full content of a new (or replaced) week-partitioned table."""
+    last = _last_replacement(df.sparkSession, path)
+    if last and last.is_open:  # of the earlier table, so there is nothing left to complete
+        _note_replacement(df.sparkSession, path, last.staging_path, last.week_col, is_open=False)
     df.hint("rebalance", week_col).write.mode("overwrite").partitionBy(week_col).parquet(path)
 
 
@@ -87,27 +102,32 @@ def touched_weeks(df: DataFrame, week_col: str) -> list:
 
 def replace_weeks(spark: SparkSession, staging_path: str, path: str, week_col: str) -> None:
     """Make the rows of a finished staging folder the whole content of each week they hold; other weeks stay."""
-    _note_open(spark, path, [staging_path])
+    _note_replacement(spark, path, staging_path, week_col, is_open=True)
     complete_replacement(spark, path, week_col)
 
 
 def complete_replacement(spark: SparkSession, path: str, week_col: str) -> None:
     """Put weeks in place whose replacement has begun but not ended; do nothing if there are none."""
-    note = _open_note(path)
-    if not table_exists(spark, note):
-        return
-    for row in spark.read.parquet(note).collect():  # one row at most
-        staged = spark.read.parquet(row.staging_path).hint("rebalance", week_col)
+    last = _last_replacement(spark, path)
+    if last and last.is_open:
+        staged = spark.read.parquet(last.staging_path).hint("rebalance", week_col)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(week_col).parquet(path)
-        _note_open(spark, path, [])
+        _note_replacement(spark, path, last.staging_path, week_col, is_open=False)
+
+
+def _note_path(path: str) -> str:
+    return path.rstrip("/") + "_last_replacement"
 
 
-def _open_note(path: str) -> str:
-    return path.rstrip("/") + "_open_replacement"
+def _last_replacement(spark: SparkSession, path: str) -> Row | None:
+    """The staged content that last replaced weeks of the table, and whether that is still going on."""
+    note = _note_path(path)
+    return spark.read.option("ignoreMissingFiles", True).parquet(note).first() if table_exists(spark, note) else None
 
 
-def _note_open(spark: SparkSession, path: str, staging_paths: list[str]) -> None:
-    spark.createDataFrame([(p,) for p in staging_paths], "staging_path string").write.mode("overwrite").parquet(_open_note(path))
+def _note_replacement(spark: SparkSession, path: str, staging_path: str, week_col: str, is_open: bool) -> None:
+    note = spark.createDataFrame([(staging_path, week_col, is_open)], "staging_path string, week_col string, is_open boolean")
+    note.coalesce(1).write.mode("overwrite").parquet(_note_path(path))
 
 
 def write_marker(spark: SparkSession, path: str, name: str, value) -> None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from saaspulse.plans import upsert
 from saaspulse.plans.upsert import create_table, read_table, upsert_weeks
 from tests.builders import wk
 from tests.conftest import assert_same_rows, spark_rows
@@ -75,10 +76,33 @@ def test_update_cut_off_while_replacing_a_week_loses_no_rows(spark, tmp_path, mo
         m.setattr(DataFrameWriter, "parquet", stopped)
         with pytest.raises(RuntimeError, match="stopped"):
             upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging"))
-    assert read_table(spark, table, updates.schema).count() == 1
-    upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging_again"))
+    assert spark.read.parquet(table).count() == 1
     expected = spark.createDataFrame([("a", wk(0), 1), ("b", wk(0), 20), ("c", wk(1), 3)], SCHEMA)
+    # Readers find the week whole in between, and the next update puts it in place.
+    assert_same_rows(spark_rows(read_table(spark, table, updates.schema)), spark_rows(expected))
+    upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging_again"))
     assert_same_rows(spark_rows(read_table(spark, table, updates.schema)), spark_rows(expected))
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_reader_lists_files_again_if_an_update_ends_meanwhile(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    create_table(spark.createDataFrame([("a", wk(0), 1), ("b", wk(1), 2)], SCHEMA), table, "week")
+    updates = spark.createDataFrame([("a", wk(0), 10)], SCHEMA)
+    last, calls = upsert._last_replacement, []
+
+    def updated_after_first_look(*args):
+        calls.append(last(*args))
+        if len(calls) == 1:
+            with monkeypatch.context() as m:
+                m.setattr(upsert, "_last_replacement", last)
+                # The reader has looked for an open update and found none; now one comes.
+                upsert_weeks(spark, table, updates, ("k", "week"), "week", str(tmp_path / "staging"))
+        return calls[-1]
+
+    monkeypatch.setattr(upsert, "_last_replacement", updated_after_first_look)
+    got = read_table(spark, table, updates.schema)
+    assert len(calls) == 3 and {r.v for r in got.collect()} == {10, 2}
 
 
 def test_rows_without_a_week_survive_an_update_of_one_of_them(spark, tmp_path):
