@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saaspulse.functions import instant, pct
+from saaspulse.functions import instant, pct, week_start
 from saaspulse.operators.activity import (
     activity_aggregates,
     clean_active_user_weeks,
@@ -24,6 +24,7 @@ from saaspulse.operators.activity import (
 )
 from saaspulse.operators.enrich import event_time_columns, row_multiplicity
 from saaspulse.operators.productivity import full_join_on, task_flow
+from saaspulse.settings import KEY_EVENTS
 
 
 def daily_active_users(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -76,18 +77,20 @@ def account_weekly_engagement(user_weeks: DataFrame, accounts: DataFrame) -> Dat
 
 
 def event_name_mix_weekly(events: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Events, distinct users, key flag and share of the week per event week and name."""
-    per = event_time_columns(events).groupBy(
-        "user_id", "account_id", "event_week_start_utc", "event_name", "is_key_event"
-    ).agg(F.count("*").alias("n"))
-    weighted = row_multiplicity(per, users, accounts)
-    mix = weighted.groupBy(F.col("event_week_start_utc").alias("week_start_utc"), "event_name", "is_key_event").agg(
-        F.sum(F.col("n") * F.col("m")).alias("event_count"),
+    """Events, distinct users, key flag and share of the week per event week and name.
+
+    A user rarely has several events of one name in a week, so events are not reduced per user
+    and account first: that would hold nearly every event in memory twice.
+    """
+    rows = events.select("user_id", "account_id", week_start("event_at_utc").alias("week_start_utc"), "event_name")
+    mix = row_multiplicity(rows, users, accounts).groupBy("week_start_utc", "event_name").agg(
+        F.sum("m").alias("event_count"),
         F.count_distinct("user_id").alias("distinct_users"),
     )
     week_total = F.sum("event_count").over(Window.partitionBy("week_start_utc"))
     return mix.select(
-        "week_start_utc", "event_name", "event_count", "distinct_users", "is_key_event",
+        "week_start_utc", "event_name", "event_count", "distinct_users",
+        F.col("event_name").isin(*KEY_EVENTS).alias("is_key_event"),
         pct("event_count", week_total).alias("share_pct"),
     )
 

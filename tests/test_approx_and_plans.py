@@ -90,6 +90,17 @@ def test_plans_stay_on_the_jvm(spark, query):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_event_mix_sorts_no_events_for_unique_keys(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.event_name_mix_weekly(spark, data_dir("sf0.001"))
+        assert df.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_event_scan_reads_only_needed_columns(spark):
     df = activity.user_activity_weekly(Model.from_folder(spark, data_dir("sf0.001")).user_weeks)
     plan = df._jdf.queryExecution().executedPlan().toString()
