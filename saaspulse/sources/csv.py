@@ -77,14 +77,30 @@ def export_raw_csv(tables, out_dir: str) -> DataFrame:
     return out
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the folder's files goes on in the next line.
+
+    Quotes within a field are doubled, so a line with an odd number of them ends inside a field.
+    A carriage return within a line counts too.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = (quotes % 2 == 1) | F.instr(line, "\r").between(1, F.length(line) - 1)
+    return bool(spark.read.text(path, lineSep="\n").agg(F.bool_or(broken)).first()[0])
+
+
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One CSV folder conformed to the table's raw schema by header name.
 
     Spark takes the column order of a folder from one file, so a file whose header
     differs fails the job instead of filling the wrong columns.
+
+    Large files are read in parts by several tasks. Only where a field holds a line
+    break, so that a part could begin inside it, does one task read each whole file.
     """
     header = spark.read.options(**CSV_READ_OPTIONS).csv(path).schema
-    text = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(header).csv(path)
+    options = CSV_READ_OPTIONS | {"enforceSchema": "false", "multiLine": str(has_line_breaks_in_fields(spark, path)).lower()}
+    text = spark.read.options(**options).schema(header).csv(path)
     return conform(text, table, RAW_SCHEMAS[table])
 
 

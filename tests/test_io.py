@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from saaspulse.plans import marts
 from saaspulse.sources import RAW_SCHEMAS, TABLE_NAMES, read_raw_tables
-from saaspulse.sources.csv import export_raw_csv, ingest_raw_csv
+from saaspulse.sources.csv import export_raw_csv, ingest_raw_csv, read_csv_table
 from saaspulse.sources.jdbc import Connection
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
@@ -79,6 +79,24 @@ def test_ingest_matches_columns_by_name_and_parses_offsets(spark, tmp_path):
     assert {r.table_name: r.row_count for r in counts.collect()}["accounts"] == 1
 
 
+@pytest.mark.parametrize(("name", "end"), [('A, "B"', "\n"), ('A, "B"', "\r\n"), ("A\nB", "\n"), ("A\nB", "\r\n")])
+def test_large_files_are_read_in_parts(spark, tmp_path, name, end):
+    # Made-up accounts for the test.
+    header = ",".join(f.name for f in RAW_SCHEMAS["accounts"].fields)
+    quoted = name.replace('"', '""')
+    lines = [f'acc_{i},"{quoted}",growth,NA,{i},active,2025-09-08 00:00:00+00:00' for i in range(5000)]
+    (tmp_path / "part-0.csv").write_text(end.join([header, *lines, ""]), encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        accounts = read_csv_table(spark, str(tmp_path), "accounts")
+        assert (accounts.rdd.getNumPartitions() > 4) == ("\n" not in name)
+        found = accounts.select("account_id", "account_name", "seats_purchased").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found, key=lambda r: r[2]) == [(f"acc_{i}", name, i) for i in range(5000)]
+
+
 def test_ingest_fails_naming_missing_column(spark, tmp_path):
     _valid_folders(tmp_path)
     (tmp_path / "users" / "part-0.csv").write_text("user_id,account_id\nu1,a1\n", encoding="utf-8")
