@@ -1,9 +1,9 @@
 """Which tokens of one tokenizer stand for which tokens of another.
 
-Both tokenizers encode every whole text. Where a token of each ends at the same byte and the
-next ones both begin with a space, the text is cut into windows, which are mostly single
-words. Windows repeat, so each distinct pair of id lists is aligned once: its shared ends cut
-it into groups, and within a group every token of one side is linked to every one of the other.
+Every whole text is cut into parts that both tokenizers treat apart, which are mostly single
+words. Parts repeat, so each distinct one is encoded and aligned once: the bytes where tokens of
+both end cut it into groups, and within a group every token of one side is linked to every one
+of the other.
 
 How many documents hold a link is counted for the whole corpus. A run of documents keeps one
 list of the links it met, numbered in order, and its documents refer to these numbers. So
@@ -14,50 +14,54 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saaspulse.llm.part_codes import PLAIN_SPACED_WORDS, SPACED_WORDS, PartCodes, spans
+from saaspulse.llm.part_codes import AT_ONCE, BREAKS, LATIN, SIGNS, TOGETHER, cut, large_texts, portions, spans, sums
 from saaspulse.llm.storage import stored
 
-#: Bytes of text and distinct windows after which a run of documents ends.
-RUN_BYTES, RUN_WINDOWS = 32 << 20, 1 << 19
-#: Parts of texts that each tokenizer remembers; there are two, so half the usual number.
-REMEMBERED = 1 << 19
+#: Bytes of text and distinct parts after which a run of documents ends.
+RUN_BYTES, RUN_PARTS = 32 << 20, 1 << 19
+#: A word that any part may follow, because texts are cut after it.
+_WORD = " x"
 _NONE = np.zeros(0, np.int64)
-#: Measures, groups, links and times of a text without tokens.
-_NOTHING = (0, 0, 0, 0, "", _NONE, _NONE)
+#: The lower half of a number that holds two.
+_LOW = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """One tokenizer: how it encodes a text, and the bytes that each id stands for."""
+    """One tokenizer: how it encodes a text that starts with a space, the bytes of each id, and signs and white space that begin new parts."""
 
-    codes: PartCodes
+    encode: Callable[[str], list[int]]
     content: list[bytes]
-    lengths: list[int]
     sizes: np.ndarray
-    spaced: np.ndarray
-
-    @classmethod
-    def of(cls, codes: PartCodes, content: list[bytes]) -> Tokens:
-        lengths = [len(c) for c in content]
-        return cls(codes, content, lengths, np.array(lengths), np.array([c[:1] == b" " for c in content]))
-
-    def ids(self, text: str, data: bytes) -> np.ndarray | None:
-        """The ids of a text, or None if their bytes are not the text's."""
-        ids = self.codes.ids(text)
-        return ids if b"".join(map(self.content.__getitem__, ids.tolist())) == data else None
+    breaks: bytes = BREAKS
+    signs: bytes = SIGNS
+
+    def ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts, one after the other, and how many each has: none if their bytes are not the part's."""
+        text = _WORD + _WORD.join(parts)
+        ids = self.encode(text)
+        if b"".join(map(self.content.__getitem__, ids)) != text.encode():
+            if len(parts) == 1:
+                return _NONE, np.zeros(1, np.int64)
+            ids, sizes = zip(*[self.ids([part]) for part in parts])
+            return np.concatenate(ids), np.concatenate(sizes)
+        ids, lengths = np.array(ids), np.array([len(part.encode()) for part in parts])
+        ends, part_ends = np.cumsum(self.sizes[ids]), np.cumsum(lengths + len(_WORD))
+        first, last = (np.searchsorted(ends, at, "right") for at in (part_ends - lengths, part_ends))
+        return ids[spans(first, last - first)], last - first
 
 
 def _byte_letters() -> dict[str, int]:
@@ -76,7 +80,7 @@ def _byte_level(definition: str) -> Tokens:
     special = tokenizer.get_added_tokens_decoder()
     names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
     content = [n.encode() if i in special else bytes(letters[c] for c in n) for i, n in enumerate(names)]
-    return Tokens.of(PartCodes(SPACED_WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids, remembered=REMEMBERED), content)
+    return Tokens(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, content, np.array([len(c) for c in content]))
 
 
 @lru_cache(1)
@@ -86,108 +90,111 @@ def _pieces(model: bytes) -> Tokens:
     tokenizer = SentencePieceProcessor(model_proto=model)
     names = [tokenizer.id_to_piece(i) for i in range(tokenizer.get_piece_size())]
     content = [bytes([int(n[3:5], 16)]) if tokenizer.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    # The tokenizer puts the space before each part itself.
-    return Tokens.of(PartCodes(PLAIN_SPACED_WORDS, lambda part: tokenizer.encode(part[1:]), remembered=REMEMBERED), content)
+    plain = [n.replace("▁", " ") for i, n in enumerate(names) if not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i))]
+    pairs = {pair for n in plain for pair in zip(n, n[1:])}
+    joined = {y.encode() for x, y in pairs if re.match(f"[{LATIN}]", x) or (y.isspace() and not x.isspace())}
+    breaks, signs = (bytes(b for b in some if bytes([b]) not in joined) for some in (BREAKS, SIGNS))
+    # The tokenizer puts the first space before the text itself.
+    return Tokens(lambda text: tokenizer.encode(text[1:]), content, np.array([len(c) for c in content]), breaks, signs)
+
+
+def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else _NONE
 
 
-def _often(ids: list[int]) -> list[tuple[int, int]]:
-    """Distinct ids, and how often each occurs."""
-    return [(ids[0], 1)] if len(ids) == 1 else list(Counter(ids).items())
+def _joined(values: pa.Array, sizes: np.ndarray, sign: str) -> pa.Array:
+    """Join each run of strings into one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), values), sign)
 
 
 class _Run:
-    """The distinct windows and links of a run of documents."""
+    """The distinct parts and links of a run of documents."""
 
     def __init__(self, first: Tokens, second: Tokens):
         self.first, self.second = first, second
-        self.windows: dict[tuple[bytes, bytes], int] = {}
+        self.known: dict[str, int] = {}
         self.links: dict[int, int] = {}
         self.texts: list[str] = []
-        self.groups, self.starts, self.link, self.times = array("q"), array("q", [0]), array("q"), array("q")
-        self.documents = np.zeros(0, np.int64)
+        #: Tokens of both sides and groups of each part, its number of links, and these with how often each occurs.
+        self.measures, self.sizes, self.link, self.times = np.zeros((3, 0), np.int64), _NONE, _NONE, _NONE
+        self.documents = _NONE
         self.bytes = 0
 
-    def _align(self, a: list[int], b: list[int]) -> int:
-        """Cut a new window into groups and note its links, with how often each occurs."""
-        sizes_a, sizes_b, links = self.first.lengths, self.second.lengths, self.links
-        texts, found, i, j = [], {}, 0, 0
-        while i < len(a):
-            left, right = i, j
-            i, ahead = i + 1, sizes_a[a[i]]
-            if ahead and ahead == sizes_b[b[j]]:  # one token on each side
-                x, y = a[left], b[j]
-                texts.append(f"{x}|{y}")
-                pair = (x << 32) + y
-                found[pair] = found.get(pair, 0) + 1
-                j += 1
-                continue
-            while ahead:
-                if ahead > 0:
-                    j, ahead = j + 1, ahead - sizes_b[b[j]]
-                else:
-                    i, ahead = i + 1, ahead + sizes_a[a[i]]
-            texts.append(f"{','.join(map(str, a[left:i]))}|{','.join(map(str, b[right:j]))}")
-            often = _often(b[right:j])
-            for x, n in _often(a[left:i]):
-                for y, times in often:
-                    pair = (x << 32) + y
-                    found[pair] = found.get(pair, 0) + n * times
-        self.texts.append(";".join(texts))
-        self.groups.append(len(texts))
-        self.link.extend([links.setdefault(pair, len(links)) for pair in found])
-        self.times.extend(found.values())
-        self.starts.append(len(self.link))
-        return len(self.texts) - 1
-
-    def _windows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The number of each window of a text."""
-        ends_a, ends_b = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        anchor = np.ones(len(at_a), bool)
-        anchor[:-1] = self.first.spaced[a[at_a[:-1] + 1]] & self.second.spaced[b[at_b[:-1] + 1]]
-        cuts_a, cuts_b = (4 * (at[anchor] + 1) for at in (at_a, at_b))
-        list_a, list_b, data_a, data_b = a.tolist(), b.tolist(), a.tobytes(), b.tobytes()
-        known, numbers, i, j = self.windows, [], 0, 0
-        for k, m in zip(cuts_a.tolist(), cuts_b.tolist()):
-            key = (data_a[i:k], data_b[j:m])
-            number = known.get(key)
-            if number is None:
-                number = known[key] = self._align(list_a[i // 4 : k // 4], list_b[j // 4 : m // 4])
-            numbers.append(number)
-            i, j = k, m
-        return np.array(numbers)
-
-    def add(self, text: str, digest: bool) -> tuple:
-        """Numbers of tokens, groups and links of a document, its groups, its links and how often it holds each."""
-        data = b" " + text.encode()
-        self.bytes += len(data)
-        a = self.first.ids(" " + text, data) if text else None
-        b = None if a is None else self.second.ids(" " + text, data)
-        if b is None:
-            return _NOTHING
-        numbers = self._windows(a, b)
-        window, often = np.unique(numbers, return_counts=True)
-        starts = np.frombuffer(self.starts, np.int64)
-        sizes = starts[window + 1] - starts[window]
-        at = spans(starts[window], sizes)
-        link, place = np.unique(np.frombuffer(self.link, np.int64)[at], return_inverse=True)
-        times = np.bincount(place, np.frombuffer(self.times, np.int64)[at] * np.repeat(often, sizes)).astype(np.int64)
-        if len(self.documents) < len(self.links):
-            self.documents = np.concatenate((self.documents, np.zeros(2 * len(self.links), np.int64)))
-        self.documents[link] += 1
-        groups = ";".join(map(self.texts.__getitem__, numbers.tolist()))
-        n_groups = int(np.frombuffer(self.groups, np.int64)[window] @ often)
-        return len(a), len(b), n_groups, int(times.sum()), hashlib.sha256(groups.encode()).hexdigest() if digest else groups, link, times
+    def _encoded(self, tokens: Tokens, parts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = zip(*map(tokens.ids, parts))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _align(self, parts: list[str]) -> None:
+        """Encode new parts, cut them into groups and note their links, with how often each occurs."""
+        # White space at the end of a text would join the next part.
+        inner, last = [p for p in parts if not p[-1].isspace()], [p for p in parts if p[-1].isspace()]
+        together = [inner[i : i + TOGETHER] for i in range(0, len(inner), TOGETHER)] + [[p] for p in last]
+        self.known.update(zip(inner + last, range(len(self.known), len(self.known) + len(parts))))
+        (a, n_a), (b, n_b) = self._encoded(self.first, together), self._encoded(self.second, together)
+        whole = (n_a > 0) & (n_b > 0)
+        a, b, n_a, n_b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)], n_a * whole, n_b * whole
+
+        _, at_a, at_b = np.intersect1d(np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b]), assume_unique=True, return_indices=True)
+        size_a, size_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        n_groups = np.diff(np.searchsorted(at_a, np.cumsum(n_a)), prepend=0)
+        sides = [_joined(pa.array(ids).cast(pa.string()), sizes, ",") for ids, sizes in ((a, size_a), (b, size_b))]
+        self.texts.extend(_joined(pc.binary_join_element_wise(*sides, "|"), n_groups, ";").to_pylist())
+
+        group = np.arange(len(at_a))
+        (of_a, often_a), (of_b, often_b) = (_totals((np.repeat(group, n) << 32) + ids, np.ones(len(ids), np.int64)) for ids, n in ((a, size_a), (b, size_b)))
+        partners = np.bincount(of_b >> 32, minlength=len(group))
+        partners, starts = partners[of_a >> 32], (np.cumsum(partners) - partners)[of_a >> 32]
+        left, right = np.repeat(np.arange(len(of_a)), partners), spans(starts, partners)
+        pairs, place = np.unique(((of_a[left] & _LOW) << 32) + (of_b[right] & _LOW), return_inverse=True)
+        number = np.array([self.links.setdefault(pair, len(self.links)) for pair in pairs.tolist()], np.int64)
+        part = np.repeat(np.arange(len(parts)), n_groups)[of_a[left] >> 32]
+        held, times = _totals((part << 32) + number[place], often_a[left] * often_b[right])
+
+        self.measures = np.concatenate((self.measures, [n_a, n_b, n_groups]), axis=1)
+        self.sizes = np.concatenate((self.sizes, np.bincount(held >> 32, minlength=len(parts))))
+        self.link, self.times = np.concatenate((self.link, held & _LOW)), np.concatenate((self.times, times))
+        self.documents = np.concatenate((self.documents, np.zeros(len(self.links) - len(self.documents), np.int64)))
+
+    def add(self, texts: pa.LargeStringArray, digest: bool) -> list[pa.Array]:
+        """Numbers of tokens, groups and links of documents, their groups, their links and how often they hold each."""
+        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
+        breaks, signs = (bytes(set(x) & set(y)) for x, y in ((self.first.breaks, self.second.breaks), (self.first.signs, self.second.signs)))
+        parts = cut(pc.if_else(pc.equal(texts, ""), texts, spaced), breaks, signs)
+        self.bytes += pc.sum(pc.binary_length(texts)).as_py() or 0
+        names = parts.distinct.to_pylist()
+        if new := [name for name in names if name not in self.known]:
+            self._align(new)
+        number = np.array([self.known[name] for name in names], np.int64)[parts.number]
+        n_parts = np.diff(parts.starts)
+        whole = sums(self.measures[0][number] == 0, parts.starts) == 0
+        number, n_parts = number[np.repeat(whole, n_parts)], n_parts * whole
+        ends = np.concatenate(([0], np.cumsum(n_parts)))
+
+        rows = np.arange(len(texts))
+        held, often = _totals((np.repeat(rows, n_parts) << 32) + number, np.ones(len(number), np.int64))
+        part, row = held & _LOW, held >> 32
+        sizes = self.sizes[part]
+        at = spans((np.cumsum(self.sizes) - self.sizes)[part], sizes)
+        held, times = _totals((np.repeat(row, sizes) << 32) + self.link[at], self.times[at] * np.repeat(often, sizes))
+        link = held & _LOW
+        self.documents += np.bincount(link, minlength=len(self.documents))
+        starts = np.searchsorted(held, np.arange(len(texts) + 1) << 32)
+
+        groups = [";".join(map(self.texts.__getitem__, number[i:j].tolist())) for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        if digest:
+            groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+        measures = [*[sums(m[number], ends) for m in self.measures], sums(times, starts)]
+        lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, of)) for values, of in ((link, pa.int32()), (times, pa.int64()))]
+        return [*map(pa.array, measures), pa.array(groups, pa.string()), *lists]
 
 
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def _lists(values: list[np.ndarray], of: pa.DataType) -> pa.Array:
-    ends = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([_NONE, *values]), of))
-
-
 def align_documents(docs: DataFrame, byte_level_file: str | None = None, piece_file: str | None = None, digest: bool = False) -> DataFrame:
     """Align the tokens of every whole text under a byte-level tokenizer (A) and a piece tokenizer (B).
 
@@ -210,29 +217,20 @@ def align_documents(docs: DataFrame, byte_level_file: str | None = None, piece_f
         first, second = _byte_level(definition), _pieces(model)
         now, number = _Run(first, second), TaskContext.get().partitionId() << 32
 
-        def emit(keys: pa.Array, rows: list[tuple], pairs: np.ndarray = _NONE, documents: np.ndarray = _NONE) -> pa.RecordBatch:
-            *measures, groups, links, times = zip(*rows)
-            of_run = [_lists([x] * len(rows), pa.int64()) for x in (pairs, documents)]
-            columns = [pa.array([number] * len(rows)), keys, *[pa.array(m, pa.int64()) for m in measures], pa.array(groups, pa.string())]
-            columns += [_lists(links, pa.int32()), _lists(times, pa.int64()), *of_run, pa.array([not len(pairs)] * len(rows))]
-            return pa.RecordBatch.from_arrays(columns, schema.names)
-
         def links_of_run() -> Iterator[pa.RecordBatch]:
             if now.links:
-                pairs = np.array(list(now.links), np.int64)
-                yield emit(pa.nulls(1, kind), [_NOTHING], pairs, now.documents[: len(pairs)])
-
-        for batch in batches:
-            kind, row, texts = batch["doc_id"].type, 0, batch["text"]
-            while row < len(texts):
-                rows, start, size = [], row, now.bytes
-                while row < len(texts) and now.bytes - size < 1 << 20:
-                    rows.append(now.add(texts[row].as_py(), digest))
-                    row += 1
-                yield emit(batch["doc_id"].slice(start, len(rows)), rows)
-                if now.bytes > RUN_BYTES or len(now.windows) > RUN_WINDOWS:
-                    yield from links_of_run()
-                    now, number = _Run(first, second), number + 1
+                values = [number, None, 0, 0, 0, 0, "", [], [], np.array(list(now.links)), now.documents, False]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], schema.names)
+
+        for rows in portions(batches, AT_ONCE):
+            kind, n = rows.schema.field("doc_id").type, len(rows)
+            types = [pa.int64(), kind, *[pa.int64()] * 4, pa.string(), pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3, pa.bool_()]
+            no_links = [pa.array([[]] * n, pa.list_(pa.int64()))] * 2
+            columns = [pa.array([number] * n), rows["doc_id"].combine_chunks(), *now.add(large_texts(rows["text"]), digest), *no_links, pa.array([True] * n)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            if now.bytes > RUN_BYTES or len(now.known) > RUN_PARTS:
+                yield from links_of_run()
+                now, number = _Run(first, second), number + 1
         yield from links_of_run()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -251,7 +249,7 @@ def _run_links(aligned: DataFrame) -> DataFrame:
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """How many documents hold each ``pair`` of ids, and whether no other partner of its first id is in more (``best``)."""
-    counts = _run_links(aligned).groupBy("pair").agg(F.sum("documents").alias("count"))
+    counts = _run_links(aligned).where("documents > 0").groupBy("pair").agg(F.sum("documents").alias("count"))
     of_first = Window.partitionBy(F.shiftright("pair", 32))
     return counts.select("pair", "count", (F.col("count") == F.max("count").over(of_first)).alias("best"))
 
@@ -259,7 +257,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 def _scored(documents: pa.Table, links: pa.Table) -> pa.Table:
     """Sum the counts of a run's links over each of its documents."""
     link = links["link"].to_numpy()
-    count, best = np.zeros((2, len(link)), np.int64)
+    count, best = np.zeros((2, link.max(initial=-1) + 1), np.int64)
     count[link], best[link] = links["count"].to_numpy(), links["best"].to_numpy()
     held, times = documents["links"].combine_chunks(), documents["times"].combine_chunks()
     ends, number, often = held.offsets.to_numpy(), held.values.to_numpy(), times.values.to_numpy()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saaspulse.llm.part_codes import WORDS, PartCodes
+from saaspulse.llm.known_parts import WORDS, PartCodes
 
 STRIPE_BYTES = 16 << 20
 ROWS_INDEXED = 2000

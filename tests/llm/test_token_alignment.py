@@ -2,7 +2,9 @@
 
 import os
 from collections import Counter
+from dataclasses import replace
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -71,5 +73,15 @@ def test_runs_may_end_anywhere(spark, monkeypatch):
     assert token_alignment.RUN_BYTES > 0
 
 
+def test_distinct_words_are_encoded_once_and_together():
+    folder, calls = os.environ["TOKENIZER_DIR"], []
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        both = token_alignment._byte_level(a.read()), token_alignment._pieces(b.read())
+    run = token_alignment._Run(*[replace(tokens, encode=lambda text, t=tokens: calls.append(text) or t.encode(text)) for tokens in both])
+    for _ in range(2):
+        run.add(pa.array([f"some words and {'abcde'[i % 5]}" for i in range(1000)], pa.large_string()), False)
+    assert len(calls) == 2 and len(run.known) == 8
+
+
 def test_empty_table(spark):
     assert align_and_score(documents(spark, [])).count() == 0
