@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saaspulse.llm.known_parts import WORDS, PartCodes
+from saaspulse.llm.part_codes import AT_ONCE, PartCodes, large_texts, portions
 
 STRIPE_BYTES = 16 << 20
 ROWS_INDEXED = 2000
 FALSE_POSITIVES = 0.01
-#: Ids gathered before they are handed on.
-_IDS_AT_ONCE = 1 << 20
 
 
 def default_tokenizer() -> str:
@@ -43,34 +41,35 @@ def _codes(definition: str) -> PartCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return PartCodes(WORDS, lambda part: tokenizer.encode(part, add_special_tokens=False).ids, special)
+
+    def encode(parts: list[str]) -> tuple[list[int], np.ndarray]:
+        # The tokenizer drops white space, so parts set apart by it are encoded together.
+        found = tokenizer.encode(" ".join(parts), add_special_tokens=False)
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        part = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
+        return found.ids, np.bincount(part, minlength=len(parts))
+
+    return PartCodes(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
 def _encoded(definition: str, end_id: int):
     """Turns batches of ``doc_id`` and ``text`` into rows of ids with their places within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _codes(definition)
-        end, part, place = np.array([end_id], np.int32), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            first, texts = 0, batch["text"]
-            while first < len(texts):
-                ids, total, row = [], 0, first
-                while row < len(texts) and total < _IDS_AT_ONCE:
-                    ids.append(np.concatenate((codes.ids(texts[row].as_py()), end)))
-                    total, row = total + len(ids[-1]), row + 1
-                sizes = np.array([len(i) for i in ids])
-                starts = np.concatenate(([0], np.cumsum(sizes)))
-                columns = [
-                    batch["doc_id"].slice(first, len(ids)),
-                    pa.array(np.full(len(ids), part, np.int32)),
-                    pa.array(place + starts[:-1]),
-                    pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(np.concatenate(ids))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "place", "n_tokens", "ids"])
-                first, place = row, place + total
+        codes, part, place = _codes(definition), TaskContext.get().partitionId(), 0
+        for rows in portions(batches, AT_ONCE):
+            ids, sizes = codes.ids(large_texts(rows["text"]))
+            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            columns = [
+                rows["doc_id"].combine_chunks(),
+                pa.array(np.full(len(sizes), part, np.int32)),
+                pa.array(place + ends[:-1]),
+                pa.array(sizes),
+                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "place", "n_tokens", "ids"])
+            place += int(ends[-1])
 
     return run
 
