@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from saaspulse.llm.bloom import likely_in
 from saaspulse.llm.part_codes import spans as places
 from saaspulse.llm.storage import stored
-from saaspulse.llm.text_blocks import Block, SpanHash, repeated, text_blocks
+from saaspulse.llm.text_blocks import Block, SpanHash, mix, repeated, text_blocks
 
 #: Bytes that two passages must share.
 PASSAGE = 100
@@ -41,6 +41,8 @@ SIDE = (PASSAGE - TRIGGER) // 2
 PIECE = 1 << 22
 #: Bytes of phrases whose suffixes a task orders together, unless one group has more.
 ORDERED = 1 << 22
+#: Suffixes that are ordered at a time, to bound memory.
+RANKED = 1 << 17
 _PLACE_BITS = 23
 _RUN_BITS = 7  # a phrase has fewer than 128 starts, and its trigger stands fewer than 128 bytes behind the first
 _RUN_MASK = (1 << _RUN_BITS) - 1
@@ -154,26 +156,45 @@ def _open_phrases(touched: DataFrame) -> DataFrame:
     return touched.mapInArrow(run, T.StructType([*fields, T.StructField("content", T.BinaryType())]))
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.int64]:
-    """The place of each key among the distinct ones, and how many there are."""
-    distinct, rank = np.unique(keys, return_inverse=True)
-    return rank.astype(np.int64), np.int64(len(distinct))
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each byte on as a number that sorts like them, without a copy."""
+    return np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,))
 
 
 def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Order of the suffixes from these starts by their first ``PASSAGE`` bytes; equal ones have the same number.
 
-    The suffix array is built by doubling: the order by twice as many bytes follows from the
-    order of both halves.
+    The suffix array is refined by eight bytes at a time. Only suffixes that still equal
+    another one are read on, and bytes where no suffix starts take no room.
     """
-    key = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | data[i : len(data) - 7 + i]
-    (rank, count), width = _ranks(key), 8
-    while width * 2 <= PASSAGE:
-        rank, count = _ranks(rank[:-width] * count + rank[width:])
-        width *= 2
-    return rank[starts] * count + rank[starts + PASSAGE - width]
+    words, rank, tied = _words(data), np.zeros(len(starts), np.int64), np.arange(len(starts))
+    for ahead in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
+        if not len(tied):
+            break
+        word, before = words[starts[tied] + ahead].astype(np.uint64), rank[tied]
+        order = np.lexsort((word, before))
+        tied, word, before = tied[order], word[order], before[order]
+        old, new = np.ones(len(tied), bool), np.ones(len(tied) + 1, bool)
+        old[1:] = before[1:] != before[:-1]
+        new[1:-1] = old[1:] | (word[1:] != word[:-1])
+        place = np.arange(len(tied))
+        rank[tied] = before + np.maximum.accumulate(place * new[:-1]) - np.maximum.accumulate(place * old)
+        tied = tied[~(new[:-1] & new[1:])]
+    return rank
+
+
+def _stand_earlier(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the passage from each start equals one from a start before it.
+
+    Suffixes are ordered in parts of about ``RANKED``; equal ones are in the same part.
+    """
+    parts = len(starts) // RANKED + 1
+    part = mix(_words(data)[starts].astype(np.uint64)) % np.uint64(parts)
+    earlier = np.zeros(len(starts), bool)
+    for i in range(parts):
+        chosen = np.flatnonzero(part == i)
+        earlier[chosen] = repeated(suffix_ranks(data, starts[chosen]))[1]
+    return earlier
 
 
 def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +207,7 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         n = sizes - PASSAGE + 1
         row = np.repeat(np.arange(len(n)), n)
         at = places(np.cumsum(sizes) - sizes, n)
-        again = np.concatenate(([False], repeated(suffix_ranks(data, at))[1], [False]))
+        again = np.concatenate(([False], _stand_earlier(data, at), [False]))
         joined = again[1:-1] & again[:-2]
         joined[1:] &= row[1:] == row[:-1]
         first = np.flatnonzero(again[1:-1] & ~joined)

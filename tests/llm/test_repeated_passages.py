@@ -2,8 +2,12 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from saaspulse.llm import repeated_passages
 from saaspulse.llm.repeated_passages import measure_repeats, remove_repeats
 from tests.llm.rows import documents
@@ -69,3 +73,42 @@ def test_keys_may_be_texts(spark):
     rows = [(f"k{i}", "some words " * 12 + str(i)) for i in range(4)]
     got = {r.doc_id: r.n_removed for r in measure_repeats(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
     assert set(got) == {"k0", "k1", "k2", "k3"} and got["k1"] == len("some words " * 12)
+
+
+def one_group(draw, n):
+    """Made-up phrases of one group: the same middle between different ends, some of which come again."""
+    middle = draw.randbytes(58)
+    ends = [draw.randbytes(42) for _ in range(n // 2)]
+    content = [draw.choice(ends) + middle + draw.choice(ends) for _ in range(n)]
+    columns = [pa.array([7] * n), pa.array(range(n)), pa.array([0] * n), pa.array(content, pa.binary())]
+    return content, pa.RecordBatch.from_arrays(columns, ["group", "row", "start", "content"])
+
+
+def test_suffixes_are_ordered_by_one_passage():
+    draw = random.Random(6)
+    text = b"".join(draw.choice([b"ab" * 70, b"\xff" * 130, b"\0" * 20, draw.randbytes(9)]) for _ in range(40))
+    starts = draw.sample(range(len(text) - 99), 1500)
+    ranks = repeated_passages.suffix_ranks(np.frombuffer(text, np.uint8), np.array(starts))
+    passages = [text[i : i + 100] for i in starts]
+    place = {passage: i for i, passage in enumerate(sorted(set(passages)))}
+    distinct = {rank: i for i, rank in enumerate(sorted(set(ranks.tolist())))}
+    assert [distinct[r] for r in ranks.tolist()] == [place[p] for p in passages]
+
+
+def test_suffixes_of_one_group_are_ordered_in_little_memory():
+    content, batch = one_group(random.Random(7), 16000)
+    tracemalloc.start()
+    try:
+        found = list(repeated_passages._repeated_starts(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    seen, expected = set(), set()
+    for row, phrase in enumerate(content):
+        for i in range(len(phrase) - 99):
+            if phrase[i : i + 100] in seen:
+                expected.add((row, i))
+            seen.add(phrase[i : i + 100])
+    got = [(row, i) for part in found for row, start, n in zip(*(c.to_pylist() for c in part.columns), strict=True) for i in range(start, start + n)]
+    assert set(got) == expected and len(got) == len(expected) > 0
+    assert peak < 40 * sum(map(len, content))
